@@ -104,6 +104,7 @@ def classify_movements(
     ledger: DataFrame,
     vocab: Vocabulary = DEFAULT,
     cancelled: DataFrame | None = None,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Row-level sales and returns after the cancellation rules.
 
@@ -115,6 +116,8 @@ def classify_movements(
 
     A row meeting both rules yields two rows.  Cancelled orders default to
     those of ``ledger`` itself; a null order number cancels null ones.
+    ``scope`` names extra columns that ``cancelled`` carries and that must
+    also match (for cancellations seen only within a load window).
 
     One scan of the ledger produces both types (``explode``); only the
     pickup and return candidates go through the null-safe anti-join against
@@ -141,12 +144,13 @@ def classify_movements(
         F.when(F.col("movement_type") == vocab.sale_type, F.col("qty_out")).otherwise(F.col("qty_in")),
     )
     needs_check = (F.col("movement_type") == vocab.return_type) | ~F.col("is_pos_sale")
-    cancelled_keys = cancelled.select(F.col("order_no").alias("_cancelled_no"))
-    checked = exploded.where(needs_check).join(
-        cancelled_keys,
-        exploded["order_no"].eqNullSafe(cancelled_keys["_cancelled_no"]),
-        "left_anti",
+    cancelled_keys = cancelled.select(
+        F.col("order_no").alias("_cancelled_no"), *[F.col(c).alias(f"_cancelled_{c}") for c in scope]
     )
+    cond = exploded["order_no"].eqNullSafe(cancelled_keys["_cancelled_no"])
+    for c in scope:
+        cond = cond & (exploded[c] == cancelled_keys[f"_cancelled_{c}"])
+    checked = exploded.where(needs_check).join(cancelled_keys, cond, "left_anti")
     free = exploded.where(~needs_check)
     return free.unionByName(checked).drop("is_pos_sale")
 
