@@ -147,3 +147,17 @@ def period_report(spark: SparkSession, tables_dir: str, start=None, end=None) ->
         ).select("section", "row_no", "label", "m.measure", "m.value")
         out = long if out is None else out.unionByName(long)
     return out
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Exact order count and approximate median and 90th percentile of sale value per seller.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per seller, so
+    no seller's orders are ever gathered into one place; its rank error is
+    about 1/``accuracy``.
+    """
+    o = sales.normalized_orders(inputs.orders(spark, tables_dir))
+    o = o.where((F.col("role") == "sale") & F.col("final_amount").isNotNull())
+    q = F.percentile_approx(F.col("final_amount").cast("double"), [0.5, 0.9], accuracy)
+    g = o.groupBy(F.col("seller_clean").alias("seller")).agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
+    return g.select("seller", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

@@ -51,3 +51,45 @@ def rank_with_running_total(
     if value is not None:
         out = out.withColumn(running_col, F.col("_local_sum") + F.col("_s_off"))
     return out.drop("_pid", "_local_rank", "_local_sum", "_n_off", "_s_off")
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, num_partitions: int | None = None) -> DataFrame:
+    """Add the largest ``value_col`` among rows with a smaller ``order_col`` (null for the first).
+
+    Same layout as :func:`rank_with_running_total`: range partitions on the
+    order (pinned by a checkpoint), a running max inside each partition,
+    and the max of all earlier partitions from a one-row-per-partition table.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartitionByRange(n, F.col(order_col)).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    local = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = laid_out.withColumn("_local_max", F.max(value_col).over(local))
+    stats = laid_out.groupBy("_pid").agg(F.max(value_col).alias("_m"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select("_pid", F.max("_m").over(before).alias("_off"))
+    joined = with_local.join(F.broadcast(offsets), "_pid")
+    prev = F.when(F.col("_local_max").isNull(), F.col("_off")).when(F.col("_off").isNull(), F.col("_local_max")).otherwise(
+        F.greatest("_local_max", "_off")
+    )
+    return joined.withColumn(out_col, prev).drop("_pid", "_local_max", "_off")
+
+
+def first_rows(df: DataFrame, cap: int) -> DataFrame:
+    """At most ``cap`` rows of ``df``, taken in partition order without a single-task funnel.
+
+    Rows are numbered inside their partition (``monotonically_increasing_id``
+    keeps the partition in its upper bits), partition sizes are counted into
+    a one-row-per-partition table, and each partition keeps the rows that
+    fall below ``cap`` after the rows of earlier partitions.  The input must
+    be deterministic (a file scan is).
+    """
+    numbered = df.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    kept = numbered.join(F.broadcast(offsets), "_pid").where(F.col("_off") + F.col("_local") < F.lit(cap))
+    return kept.drop("_pid", "_local", "_off")
