@@ -78,7 +78,7 @@ def ratio_or_null(num: str | Column, den: str | Column) -> Column:
 def weekday_name(day: str | Column, vocab: Vocabulary = DEFAULT) -> Column:
     """Portuguese weekday of a date; Monday first; null for a null day."""
     names = F.array(*[F.lit(n) for n in vocab.weekdays])
-    return F.element_at(names, F.weekday(col(day)) + F.lit(1))
+    return F.when(col(day).isNotNull(), F.element_at(names, F.weekday(col(day)) + F.lit(1)))
 
 
 def week_start(day: str | Column) -> Column:
