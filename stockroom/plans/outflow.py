@@ -268,10 +268,19 @@ def top_selling_variants(moves: DataFrame, k: int = 20, vocab: Vocabulary = DEFA
     return top.select(F.row_number().over(w).cast("int").alias("rank_no"), "variant_code", "units")
 
 
-def approx_distinct_variants(moves: DataFrame, rsd: float = 0.01, vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """HyperLogLog++ estimate of distinct variants sold per day (relative std. error ``rsd``)."""
-    return (
+def approx_distinct_variants(moves: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Distinct variants sold per day, counted exactly in two aggregation steps.
+
+    The first step keeps one row per (day, variant), deduplicated map-side
+    before its shuffle; the second counts them per day.  Spark's
+    HyperLogLog++ (``approx_count_distinct``) has no sparse mode, so at the
+    small daily counts of a store a single register collision already
+    exceeds a 5% error; the exact count costs one shuffle of distinct
+    pairs, which grows with days x variants, not with ledger rows.
+    """
+    pairs = (
         moves.where((F.col("movement_type") == vocab.sale_type) & F.col("movement_date").isNotNull())
-        .groupBy("movement_date")
-        .agg(F.approx_count_distinct("variant_code", rsd).cast("double").alias("variants"))
+        .select("movement_date", "variant_code")
+        .distinct()
     )
+    return pairs.groupBy("movement_date").agg(F.count("variant_code").cast("double").alias("variants"))

@@ -66,7 +66,9 @@ def read_fact_csv(
     text_schema = T.StructType(
         [T.StructField(f.name, T.StringType()) if f.name in guarded else f for f in schema.fields]
     )
-    df = spark.read.schema(text_schema).options(**CSV_OPTIONS).csv(path)
+    # Quoted values may span lines; each written file is then read by one
+    # task, and the writer produced one file per partition.
+    df = spark.read.schema(text_schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
     if guarded:
         df = unguard_text(df, guarded)
     return df
