@@ -31,11 +31,26 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def _attach(dim: DataFrame, lookup: DataFrame | None, code: str, name: str) -> DataFrame:
+def bounded_sizes(frames: list[DataFrame], max_rows: int) -> list[bool]:
+    """For each frame, whether it has at most ``max_rows`` rows, checked in one job.
+
+    Each frame contributes at most ``max_rows + 1`` rows to the count.
+    """
+    if not frames:
+        return []
+    counts = None
+    for i, df in enumerate(frames):
+        c = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    sizes = {r["i"]: r["n"] for r in counts.collect()}
+    return [sizes[i] <= max_rows for i in range(len(frames))]
+
+
+def _attach(dim: DataFrame, lookup: DataFrame | None, code: str, name: str, small: bool) -> DataFrame:
     if lookup is None:
         return dim.withColumn(name, F.lit(None).cast("string"))
-    small = broadcast_if_bounded(lookup.select(code, name), LOOKUP_BROADCAST_MAX_ROWS)
-    return dim.join(small, code, "left")
+    side = lookup.select(code, name)
+    return dim.join(F.broadcast(side) if small else side, code, "left")
 
 
 def product_dimension(
@@ -49,10 +64,13 @@ def product_dimension(
     Leading zeros matter and nothing is trimmed; null or unknown codes give
     null names.  A lookup passed as ``None`` yields a null name column.
     """
+    lookups = [(groups, "group_code", "group_name"), (brands, "brand_code", "brand_name"),
+               (subgroups, "subgroup_code", "subgroup_name")]
+    present = [lk for lk in lookups if lk[0] is not None]
+    small = dict(zip([lk[2] for lk in present], bounded_sizes([lk[0] for lk in present], LOOKUP_BROADCAST_MAX_ROWS)))
     dim = products
-    dim = _attach(dim, groups, "group_code", "group_name")
-    dim = _attach(dim, brands, "brand_code", "brand_name")
-    dim = _attach(dim, subgroups, "subgroup_code", "subgroup_name")
+    for lookup, code, name in lookups:
+        dim = _attach(dim, lookup, code, name, small.get(name, False))
     return dim.select(*DIMENSION_COLUMNS)
 
 
