@@ -33,9 +33,10 @@ def sale_and_return_movements(spark: SparkSession, tables_dir: str) -> DataFrame
 def cancelled_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order numbers with a cancellation movement, with the number of such rows."""
     from stockroom.functions.columns import has_marker
+    from stockroom.settings import DEFAULT
 
     led = inputs.ledger(spark, tables_dir)
-    return led.where(has_marker("history", "CANC")).groupBy("order_no").agg(F.count(F.lit(1)).alias("cancel_rows"))
+    return led.where(has_marker("history", DEFAULT.cancel_marker)).groupBy("order_no").agg(F.count(F.lit(1)).alias("cancel_rows"))
 
 
 def outflow_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,10 +60,15 @@ def decode_legacy_product_names(spark: SparkSession, tables_dir: str, preferred:
     return decode_legacy_text(raw, "name_raw", "name", preferred).select("product_id", "name", "charset")
 
 
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, repeatable when ``order_by`` is given (a per-partition top-n, then a merge)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def ledger_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The ``n`` ledger rows with the smallest seq (a per-partition top-n, then a merge)."""
+    """The ``n`` ledger rows with the smallest seq."""
     led = inputs.ledger(spark, tables_dir)
-    return led.orderBy("seq").limit(n).withColumns(
+    return preview(led, n, ["seq"]).withColumns(
         {"qty_in": F.col("qty_in").cast("double"), "qty_out": F.col("qty_out").cast("double")}
     )
 

@@ -155,6 +155,23 @@ def classify_movements(
     return free.unionByName(checked).drop("is_pos_sale")
 
 
+def select_sales(moves: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """The sale rows of :func:`classify_movements` (type VENDA, qty = qty_out)."""
+    return moves.where(F.col("movement_type") == vocab.sale_type)
+
+
+def select_returns(moves: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """The return rows of :func:`classify_movements` (type DEVOLUCAO, qty = qty_in)."""
+    return moves.where(F.col("movement_type") == vocab.return_type)
+
+
+def drop_empty_placeholders(per_variant: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Remove placeholder variants (code containing the suffix) whose balance is 0."""
+    return per_variant.where(
+        ~(F.col("variant_code").contains(vocab.placeholder_suffix) & (F.col("balance") == 0))
+    )
+
+
 def sale_and_return_movements(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Classified movements with the filled variant, one row per row and rule met."""
     moves = classify_movements(fill_variant_code(ledger, vocab), vocab)

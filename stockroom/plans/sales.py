@@ -60,6 +60,26 @@ def within_days(df: DataFrame, ts_col: str, start: dt.date | None = None, end: d
     return df
 
 
+def filter_period(df: DataFrame, ts_col: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Inclusive bounds on the calendar day of a timestamp; either bound may be open."""
+    return within_days(df, ts_col, start, end)
+
+
+def filter_status(orders: DataFrame, statuses, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Orders whose trimmed, upper-cased status is one of ``statuses``."""
+    return orders.where(normalized("status").isin(*statuses))
+
+
+def normalize_day(c: str) -> F.Column:
+    """A timestamp, date or ``YYYY-MM-DD`` text as a date; invalid text becomes null."""
+    return F.coalesce(F.try_to_date(F.col(c).cast("string"), "yyyy-MM-dd"), F.to_date(F.try_to_timestamp(F.col(c).cast("string"))))
+
+
+def order_report(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Final ascending sort of a report (nulls last); the last step of a job."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
 def role_of(status_norm: F.Column, vocab: Vocabulary = DEFAULT) -> F.Column:
     return (
         F.when(status_norm.isin(*vocab.sale_statuses), F.lit("sale"))

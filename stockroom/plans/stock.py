@@ -17,6 +17,7 @@ from stockroom.operators.dimension import enrich_with_products
 from stockroom.operators.ledger import (
     cancelled_order_numbers,
     classify_movements,
+    drop_empty_placeholders,
     drop_stocktakes,
     fill_variant_code,
     keep_real_movements,
@@ -87,7 +88,7 @@ def variant_balances(ledger: DataFrame, vocab: Vocabulary = DEFAULT, clip_placeh
         "balance", F.greatest(F.col("raw_balance"), F.lit(0.0))
     )
     if clip_placeholders:
-        out = out.where(~(F.col("variant_code").contains(vocab.placeholder_suffix) & (F.col("balance") == 0)))
+        out = drop_empty_placeholders(out, vocab)
     return out
 
 
@@ -175,7 +176,7 @@ def stock_by_store(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
         F.greatest(raw.cast("double"), F.lit(0.0)).alias("balance"),
         "last_date",
     )
-    return out.where(~(F.col("variant_code").contains(vocab.placeholder_suffix) & (F.col("balance") == 0)))
+    return drop_empty_placeholders(out, vocab)
 
 
 def stock_value_rollup(stock: DataFrame, by: str) -> DataFrame:

@@ -65,6 +65,19 @@ def read_jdbc(
     return spark.read.jdbc(url, table_or_query, properties=props)
 
 
-def money(col) -> "F.Column":
-    """Exact decimal money or quantity reported as double."""
-    return F.col(col).cast("double") if isinstance(col, str) else col.cast("double")
+def read_source(
+    spark: SparkSession,
+    source: str,
+    table_or_query: str,
+    columns: Iterable[str] | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a table from a folder of Parquet extracts or a JDBC URL.
+
+    ``table_or_query`` is a table name, or for JDBC also ``(SELECT ...) alias``;
+    ``columns`` selects a subset (pruned at the scan for Parquet).
+    """
+    if source.startswith("jdbc:"):
+        df = read_jdbc(spark, source, table_or_query, properties)
+        return df.select(*columns) if columns is not None else df
+    return read_table(spark, source, table_or_query, columns)
