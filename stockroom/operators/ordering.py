@@ -1,7 +1,8 @@
 """Global ranks and running totals without funnelling rows into one task.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row to a
-single partition.  :func:`rank_with_running_total` instead range-partitions
+single partition; that is kept for inputs whose row count is checked to
+be small.  Beyond that, :func:`rank_with_running_total` range-partitions
 the rows on the ordering, pins that layout with a reliable checkpoint (so
 both passes below see the same partitions), ranks and sums within each
 partition, and adds per-partition offsets computed from a table with one
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 
 from stockroom.session import checkpoint_root
 
+# Inputs with at most this many rows are ranked by one window task: the
+# row-count check bounds what that task holds.
+SINGLE_TASK_MAX_ROWS = 100_000
+
 
 def rank_with_running_total(
     df: DataFrame,
@@ -23,11 +28,19 @@ def rank_with_running_total(
     rank_col: str = "rank_no",
     running_col: str = "running_total",
     num_partitions: int | None = None,
+    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
 ) -> DataFrame:
     """Add a 1-based global rank (and the running sum of ``value``) in ``order_by`` order.
 
-    ``order_by`` must be a total order (end it with a unique key).
+    ``order_by`` must be a total order (end it with a unique key).  Inputs
+    of at most ``single_task_max_rows`` rows (checked) use one window task.
     """
+    if df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
+        w = Window.orderBy(*order_by)
+        out = df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+        if value is not None:
+            out = out.withColumn(running_col, F.sum(F.col(value)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        return out
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

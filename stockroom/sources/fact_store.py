@@ -124,7 +124,10 @@ class VersionedTable:
         run_dir = f"{self.path}/data/{run_id}"
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(PART, self.part_key())
         out.write.partitionBy(PART).parquet(run_dir)
-        written = [r[0] for r in out.select(PART).distinct().collect()]
+        # The partitions written are read back from the folder names (file
+        # listing and footers only), not by recomputing the rows.
+        listing_schema = T.StructType(self.schema.fields + [T.StructField(PART, T.StringType())])
+        written = [r[0] for r in self.spark.read.schema(listing_schema).parquet(run_dir).select(PART).distinct().collect()]
         parts = {} if replace_all else self.current_parts()
         for key in written:
             parts[key] = f"{run_dir}/{PART}={_escape(key)}"

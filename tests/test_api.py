@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockroom.operators.ledger import drop_empty_placeholders, select_returns, select_sales
@@ -51,9 +52,12 @@ def test_sales_and_returns_split(spark):
     assert sorted(r[0] for r in drop_empty_placeholders(per).collect()) == ["A-1", "B_UNICO"]
 
 
-def test_global_rank_and_running_total(spark):
+@pytest.mark.parametrize("single_task_max_rows", [0, 100_000])
+def test_global_rank_and_running_total(spark, single_task_max_rows):
     df = spark.range(0, 500, 1, 7).select(F.col("id"), (F.col("id") % 13).cast("double").alias("v"))
-    ranked = rank_with_running_total(df, [F.col("v").desc(), F.col("id").asc()], value="v").collect()
+    ranked = rank_with_running_total(
+        df, [F.col("v").desc(), F.col("id").asc()], value="v", single_task_max_rows=single_task_max_rows
+    ).collect()
     order = sorted(((r.v, r.id) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     by_rank = {r.rank_no: r for r in ranked}
     running = 0.0
