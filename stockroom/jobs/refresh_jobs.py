@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockroom.jobs import inputs
 from stockroom.plans import refresh
 from stockroom.session import new_work_dir
-from stockroom.sources.fact_store import VersionedTable
+from stockroom.sources.fact_store import VersionedTable, empty_frame
 
 DEFAULT_NOW = dt.datetime(2024, 12, 31, 10, 0)
 DEFAULT_D = dt.date(2024, 12, 1)
@@ -138,5 +138,5 @@ def seller_daily_fact_refresh(
         )
     out = VersionedTable(spark, path, refresh.SELLER_FACT_SCHEMA).read()
     if out is None:
-        return spark.createDataFrame([], refresh.SELLER_FACT_SCHEMA)
+        return empty_frame(spark, refresh.SELLER_FACT_SCHEMA)
     return out

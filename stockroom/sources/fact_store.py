@@ -24,6 +24,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +70,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self._last = None
+        self._last_loaded = False
 
     @property
     def log_path(self) -> str:
@@ -78,15 +81,18 @@ class VersionedTable:
         """All committed runs (empty when the table has never been written)."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-        except Exception as err:  # a missing log folder means no runs yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], LOG_SCHEMA)
-            raise
-
-    def last_run(self):
-        """The newest log row, or ``None``."""
-        rows = self.log().orderBy(F.col("commit_no").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return empty_frame(self.spark, LOG_SCHEMA)
+
+    def last_run(self, reload: bool = False):
+        """The newest log row, or ``None``; read once per object unless ``reload``."""
+        if reload or not self._last_loaded:
+            rows = self.log().orderBy(F.col("commit_no").desc()).limit(1).collect()
+            self._last = rows[0] if rows else None
+            self._last_loaded = True
+        return self._last
 
     def exists(self) -> bool:
         return self.last_run() is not None
@@ -94,7 +100,7 @@ class VersionedTable:
     def _read_parts(self, parts: dict[str, str], only: set[str] | None = None) -> DataFrame:
         paths = [p for k, p in sorted(parts.items()) if only is None or k in only]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self, only_parts: set[str] | None = None) -> DataFrame | None:
@@ -137,25 +143,35 @@ class VersionedTable:
 
     def commit(self, record: RunRecord, run_id: str | None = None) -> None:
         """Append the run-log row that makes a version current."""
-        last = self.last_run()
+        last = self.last_run(reload=True)
         commit_no = (last["commit_no"] + 1) if last is not None else 1
         if record.clock_start is not None:
             record.duration_seconds = time.monotonic() - record.clock_start
         if not record.parts and last is not None and record.mode != "full":
             record.parts = dict(last["parts"] or {})
-        row = (
-            commit_no,
-            run_id or f"{record.started_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}",
-            record.started_at,
-            record.mode,
-            int(record.records_processed),
-            int(record.total_records),
-            float(record.duration_seconds),
-            None if record.updates is None else int(record.updates),
-            None if record.inserts is None else int(record.inserts),
-            record.parts,
-        )
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        values = {
+            "commit_no": commit_no,
+            "run_id": run_id or f"{record.started_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}",
+            "started_at": record.started_at,
+            "mode": record.mode,
+            "records_processed": int(record.records_processed),
+            "total_records": int(record.total_records),
+            "duration_seconds": float(record.duration_seconds),
+            "updates": None if record.updates is None else int(record.updates),
+            "inserts": None if record.inserts is None else int(record.inserts),
+        }
+        cols = [F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields if f.name != "parts"]
+        pairs = [F.lit(x) for kv in sorted(record.parts.items()) for x in kv]
+        parts = (F.create_map(*pairs) if pairs else F.create_map()).cast(LOG_SCHEMA["parts"].dataType)
+        committed = self.spark.range(1).select(*cols, parts.alias("parts"))
+        committed.coalesce(1).write.mode("append").json(self.log_path)
+        self._last = committed.first()
+        self._last_loaded = True
+
+
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame of ``schema``, planned on the JVM (no Python rows)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _escape(value: str) -> str:

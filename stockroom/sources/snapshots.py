@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from stockroom.operators.ordering import first_rows
 from stockroom.sources import schemas
-from stockroom.sources.fact_store import RunRecord, VersionedTable
+from stockroom.sources.fact_store import RunRecord, VersionedTable, empty_frame
 from stockroom.sources.tables import read_table
 
 ALL_TABLES = tuple(schemas.TABLES)
@@ -57,7 +57,15 @@ def snapshot_tables(
         if written != expected:
             raise RuntimeError(f"snapshot of {name} holds {written} rows, expected {expected}")
         rows.append((name, written, len(src.columns)))
-    return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
+    out = empty_frame(spark, SNAPSHOT_SCHEMA)
+    for name, written, ncols in rows:
+        one = spark.range(1).select(
+            F.lit(name).alias("table_name"),
+            F.lit(written).cast("bigint").alias("rows_written"),
+            F.lit(ncols).cast("int").alias("column_count"),
+        )
+        out = out.unionByName(one)
+    return out
 
 
 def read_snapshot(spark: SparkSession, dest: str, name: str) -> DataFrame | None:
@@ -82,5 +90,9 @@ def table_manifest(
         )
         out = one if out is None else out.unionByName(one)
     if out is None:
-        return spark.createDataFrame([], "table_name string, row_count bigint, column_count int")
+        return empty_frame(spark, T.StructType([
+            T.StructField("table_name", T.StringType()),
+            T.StructField("row_count", T.LongType()),
+            T.StructField("column_count", T.IntegerType()),
+        ]))
     return out

@@ -20,7 +20,7 @@ from stockroom.functions.columns import normalized, safe_ratio, weekday_name
 from stockroom.plans import refresh
 from stockroom.plans.sales import DETAIL_COLUMNS, normalized_orders
 from stockroom.settings import DEFAULT, Vocabulary
-from stockroom.sources.fact_store import VersionedTable
+from stockroom.sources.fact_store import VersionedTable, empty_frame
 from stockroom.streaming.sources import run_until_caught_up
 
 DAILY_STATE_SCHEMA = T.StructType(
@@ -116,7 +116,7 @@ def run_daily_sales_stream(
 def read_daily_detail(spark: SparkSession, table_path: str, vocab: Vocabulary = DEFAULT) -> DataFrame:
     state = VersionedTable(spark, table_path, DAILY_STATE_SCHEMA).read()
     if state is None:
-        state = spark.createDataFrame([], DAILY_STATE_SCHEMA)
+        state = empty_frame(spark, DAILY_STATE_SCHEMA)
     return detail_from_state(state, vocab)
 
 
@@ -146,5 +146,5 @@ def read_hourly_windows(spark: SparkSession, table_path: str) -> DataFrame:
     schema = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("day", T.DateType())])
     t = VersionedTable(spark, table_path, schema).read()
     if t is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
+        return empty_frame(spark, HOURLY_SCHEMA)
     return t.select("window_start", "orders", "net")

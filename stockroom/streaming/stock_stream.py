@@ -24,7 +24,7 @@ from stockroom.operators.ledger import with_markers
 from stockroom.plans import refresh
 from stockroom.plans.stock import STOCK_COLUMNS
 from stockroom.settings import DEFAULT, Vocabulary
-from stockroom.sources.fact_store import VersionedTable
+from stockroom.sources.fact_store import VersionedTable, empty_frame
 from stockroom.streaming.sources import run_until_caught_up
 
 FIRSTS = ("store", "description", "color", "size")
@@ -138,5 +138,5 @@ def run_stock_stream(
 def read_stock(spark: SparkSession, table_path: str, dim: DataFrame | None, vocab: Vocabulary = DEFAULT) -> DataFrame:
     groups = VersionedTable(spark, table_path, GROUP_STATE_SCHEMA).read()
     if groups is None:
-        groups = spark.createDataFrame([], GROUP_STATE_SCHEMA)
+        groups = empty_frame(spark, GROUP_STATE_SCHEMA)
     return stock_from_groups(groups, dim, vocab)
