@@ -49,39 +49,50 @@ def watched_rows(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     )
 
 
-def match_cancellations(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pair open pickups of one order with the first cancellation after them."""
-    (order_no,) = key
-    if state.exists:
-        seqs, dates = state.get
-        open_rows = list(zip(list(seqs), list(dates)))
-    else:
-        open_rows = []
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    out = []
-    for seq, day, is_cancel in zip(rows["seq"], rows["movement_date"], rows["is_cancel"]):
-        if is_cancel:
-            still_open = []
-            for p_seq, p_day in open_rows:
-                if p_seq < seq:
-                    out.append((int(p_seq), order_no, p_day, int(seq), day))
-                else:
-                    still_open.append((p_seq, p_day))
-            open_rows = still_open
+def cancellation_matcher():
+    """The per-order state function, built as a closure so executors need only pandas.
+
+    For one order number: open pickups come from the state, the batch rows
+    are taken in ``seq`` order, each cancellation closes every open pickup
+    with a smaller ``seq`` (its first later cancellation), and what stays
+    open goes back to the state.
+    """
+    columns = [f.name for f in WATCH_SCHEMA.fields]
+
+    def match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (order_no,) = key
+        if state.exists:
+            seqs, dates = state.get
+            open_rows = list(zip(list(seqs), list(dates)))
         else:
-            open_rows.append((int(seq), day))
-    if open_rows:
-        state.update(([s for s, _ in open_rows], [d for _, d in open_rows]))
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame(out, columns=[f.name for f in WATCH_SCHEMA.fields])
+            open_rows = []
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        out = []
+        for seq, day, is_cancel in zip(rows["seq"], rows["movement_date"], rows["is_cancel"]):
+            if is_cancel:
+                still_open = []
+                for p_seq, p_day in open_rows:
+                    if p_seq < seq:
+                        out.append((int(p_seq), order_no, p_day, int(seq), day))
+                    else:
+                        still_open.append((p_seq, p_day))
+                open_rows = still_open
+            else:
+                open_rows.append((int(seq), day))
+        if open_rows:
+            state.update(([q for q, _ in open_rows], [d for _, d in open_rows]))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(out, columns=columns)
+
+    return match
 
 
 def run_cancellation_watch(
     spark: SparkSession, ledger_stream: DataFrame, out_path: str, checkpoint: str, vocab: Vocabulary = DEFAULT
 ) -> None:
     matched = watched_rows(ledger_stream, vocab).groupBy("order_no").applyInPandasWithState(
-        match_cancellations, WATCH_SCHEMA, OPEN_PICKUPS_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        cancellation_matcher(), WATCH_SCHEMA, OPEN_PICKUPS_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     run_until_caught_up(matched.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint)
 
