@@ -3,7 +3,7 @@
 A window with ``orderBy`` and no ``partitionBy`` moves every row to a
 single partition; that is kept for inputs whose row count is checked to
 be small.  Beyond that, :func:`rank_with_running_total` range-partitions
-the rows on the ordering, pins that layout with a reliable checkpoint (so
+the rows on the ordering, pins that layout by writing it to the shared checkpoint folder (so
 both passes below see the same partitions), ranks and sums within each
 partition, and adds per-partition offsets computed from a table with one
 row per partition.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.session import checkpoint_root
+from stockroom.session import materialize
 
 # Inputs with at most this many rows are ranked by one window task: the
 # row-count check bounds what that task holds.
@@ -42,9 +42,8 @@ def rank_with_running_total(
             out = out.withColumn(running_col, F.sum(F.col(value)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         return out
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    laid_out = materialize(df.repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id()), "ranked")
     local = Window.partitionBy("_pid").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_local = laid_out.withColumn("_local_rank", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by)))
     stats_aggs = [F.count(F.lit(1)).alias("_n")]
@@ -70,13 +69,12 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, num_
     """Add the largest ``value_col`` among rows with a smaller ``order_col`` (null for the first).
 
     Same layout as :func:`rank_with_running_total`: range partitions on the
-    order (pinned by a checkpoint), a running max inside each partition,
+    order (pinned in the checkpoint folder), a running max inside each partition,
     and the max of all earlier partitions from a one-row-per-partition table.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, F.col(order_col)).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    laid_out = materialize(df.repartitionByRange(n, F.col(order_col)).withColumn("_pid", F.spark_partition_id()), "max-before")
     local = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     with_local = laid_out.withColumn("_local_max", F.max(value_col).over(local))
     stats = laid_out.groupBy("_pid").agg(F.max(value_col).alias("_m"))
@@ -106,3 +104,58 @@ def first_rows(df: DataFrame, cap: int) -> DataFrame:
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     kept = numbered.join(F.broadcast(offsets), "_pid").where(F.col("_off") + F.col("_local") < F.lit(cap))
     return kept.drop("_pid", "_local", "_off")
+
+
+def running_sums_by_key(
+    df: DataFrame,
+    key: str,
+    order_col: str,
+    sums: dict[str, Column],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Running sums per ``key`` in ``order_col`` order, without one task per key.
+
+    Rows are range-partitioned on (key, order), so a key holding a large
+    share of the rows spans several partitions; the layout (partition id as
+    a column) is written to the shared checkpoint folder.  Within a partition a window gives each key's
+    running sum; only the first key of a partition can continue from
+    earlier partitions, and its carry-in comes from a table with one row
+    per partition (first key, last key, sums of the last key's rows),
+    which is small by construction and broadcast.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = list(sums)
+    base = df.withColumns({f"_v_{c}": e for c, e in sums.items()})
+    laid_out = materialize(
+        base.repartitionByRange(n, F.col(key), F.col(order_col)).withColumn("_pid", F.spark_partition_id()),
+        "running-sums",
+    )
+    w = Window.partitionBy("_pid", key).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = laid_out.withColumns({f"_l_{c}": F.sum(f"_v_{c}").over(w) for c in names})
+    # One row per partition: its first and last key, and the sums of its last key's rows.
+    per_key = laid_out.groupBy("_pid", key).agg(*[F.sum(f"_v_{c}").alias(f"_s_{c}") for c in names])
+    # Keys follow the range order inside a partition (ascending, nulls first).
+    ordered = Window.partitionBy("_pid").orderBy(F.col(key).asc_nulls_first())
+    edges = per_key.withColumn("_rank", F.row_number().over(ordered)).withColumn(
+        "_nkeys", F.count(F.lit(1)).over(Window.partitionBy("_pid"))
+    )
+    first_keys = edges.where(F.col("_rank") == 1).select("_pid", F.col(key).alias("_first_key"))
+    last_keys = edges.where(F.col("_rank") == F.col("_nkeys")).select(
+        "_pid", F.col(key).alias("_last_key"), *[F.col(f"_s_{c}") for c in names]
+    )
+    # Carry into partition p for its first key: sums of earlier partitions whose last key it is.
+    carries = first_keys.alias("f").join(
+        last_keys.alias("l"),
+        F.col("l._last_key").eqNullSafe(F.col("f._first_key")) & (F.col("l._pid") < F.col("f._pid")),
+        "left",
+    ).groupBy(F.col("f._pid").alias("_pid"), F.col("f._first_key").alias("_first_key")).agg(
+        *[F.coalesce(F.sum(f"l._s_{c}"), F.lit(0)).alias(f"_c_{c}") for c in names]
+    )
+    joined = local.join(F.broadcast(carries), "_pid", "left")
+    is_first = F.col(key).eqNullSafe(F.col("_first_key"))
+    out = joined.withColumns(
+        {c: F.col(f"_l_{c}") + F.when(is_first, F.col(f"_c_{c}")).otherwise(F.lit(0)) for c in names}
+    )
+    drop = ["_pid", "_first_key"] + [f"_{p}_{c}" for p in ("v", "l", "c") for c in names]
+    return out.drop(*drop)

@@ -181,6 +181,44 @@ SELECT seq, variant AS variant_code, movement_date,
     OVER (PARTITION BY variant ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_balance
 FROM cleaned"""
 
+STOCKOUT_INTERVALS = _with(FLAGGED, CLEANED) + """,
+rb AS (
+  SELECT seq, variant AS variant_code, movement_date,
+    sum(coalesce(CAST(qty_in AS DOUBLE), 0.0) - coalesce(CAST(qty_out AS DOUBLE), 0.0))
+      OVER (PARTITION BY variant ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rb
+  FROM cleaned
+),
+runs AS (
+  SELECT *, sum(CASE WHEN rb <= 0 THEN 0 ELSE 1 END)
+    OVER (PARTITION BY variant_code ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM rb
+)
+SELECT variant_code, min(seq) AS start_seq, max(seq) AS end_seq,
+  (array_agg(movement_date ORDER BY seq))[1] AS start_date,
+  (array_agg(movement_date ORDER BY seq DESC))[1] AS end_date,
+  count(*) AS movements, min(rb) AS min_balance
+FROM runs WHERE rb <= 0 GROUP BY variant_code, run"""
+
+MONTH_END_STOCK_BY_VARIANT = _with(FLAGGED, CLEANED) + """,
+moves AS (
+  SELECT variant AS variant_code, CAST(date_trunc('month', movement_date) AS DATE) AS m,
+    coalesce(CAST(qty_in AS DOUBLE), 0.0) - coalesce(CAST(qty_out AS DOUBLE), 0.0) AS d
+  FROM cleaned WHERE movement_date IS NOT NULL
+),
+monthly AS (SELECT variant_code, m, count(*) AS n, sum(d) AS net FROM moves GROUP BY variant_code, m),
+firsts AS (SELECT variant_code, min(m) AS f FROM monthly GROUP BY variant_code),
+grid AS (
+  SELECT variant_code, CAST(unnest(generate_series(CAST(f AS TIMESTAMP), (SELECT CAST(max(m) AS TIMESTAMP) FROM monthly), INTERVAL 1 MONTH)) AS DATE) AS month_start
+  FROM firsts
+),
+filled AS (
+  SELECT g.variant_code, g.month_start, coalesce(mo.n, 0) AS movements,
+    sum(coalesce(mo.net, 0.0)) OVER (PARTITION BY g.variant_code ORDER BY g.month_start
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS raw_balance
+  FROM grid g LEFT JOIN monthly mo ON g.variant_code = mo.variant_code AND g.month_start = mo.m
+)
+SELECT variant_code, month_start, movements, raw_balance, greatest(raw_balance, 0.0) AS balance FROM filled"""
+
 CANCELLED_ORDERS = _with(FLAGGED) + """
 SELECT order_no, count(*) AS cancel_rows FROM flagged WHERE is_cancel GROUP BY order_no"""
 
@@ -596,6 +634,8 @@ STATEMENTS: dict[str, str] = {
     "stock_value_by_group": STOCK_VALUE_BY_GROUP,
     "stock_value_by_brand": STOCK_VALUE_BY_BRAND,
     "running_balance_by_variant": RUNNING_BALANCE_BY_VARIANT,
+    "stockout_intervals": STOCKOUT_INTERVALS,
+    "month_end_stock_by_variant": MONTH_END_STOCK_BY_VARIANT,
     "ledger_cleaning_audit": LEDGER_CLEANING_AUDIT,
     "cancelled_orders": CANCELLED_ORDERS,
     "sale_and_return_movements": SALE_AND_RETURN_MOVEMENTS,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.columns import first_by_seq, last_by_seq, month_start
 from stockroom.operators.dimension import enrich_with_products
+from stockroom.operators.ordering import running_sums_by_key
 from stockroom.operators.ledger import (
     cancelled_order_numbers,
     classify_movements,
@@ -192,27 +193,26 @@ def stock_value_rollup(stock: DataFrame, by: str) -> DataFrame:
 def running_balances(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Balance of each variant after every counted movement, in arrival order.
 
-    A running sum over a window partitioned by variant and ordered by seq.
-    The frame is ``unboundedPreceding..currentRow`` so each row costs O(1).
+    A keyed running sum that splits hot variants across partitions
+    (:func:`running_sums_by_key`), so the shopping bag's movements are not
+    summed in a single task.
     """
     rows = cleaned_movements(ledger, vocab)
-    w = Window.partitionBy("variant_code").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     delta = F.coalesce(F.col("qty_in"), F.lit(0.0)) - F.coalesce(F.col("qty_out"), F.lit(0.0))
-    return rows.select("seq", "variant_code", "movement_date", F.sum(delta).over(w).alias("running_balance"))
+    out = running_sums_by_key(rows, "variant_code", "seq", {"running_balance": delta})
+    return out.select("seq", "variant_code", "movement_date", "running_balance")
 
 
 def stockout_intervals(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Maximal runs of consecutive movements with running balance <= 0, per variant.
 
-    Gaps-and-islands: a run id is the count of positive rows seen so far in
-    the variant; the runs are then one ``groupBy``.
+    Gaps and islands: a row's run id is the number of positive-balance rows
+    up to it in its variant (a second keyed running sum); the runs are then
+    one aggregate, combined map-side.
     """
-    rb = running_balances(ledger, vocab)
-    w = Window.partitionBy("variant_code").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = rb.withColumn("_out", F.col("running_balance") <= 0).withColumn(
-        "_run", F.sum(F.when(~F.col("_out"), 1).otherwise(0)).over(w)
-    )
-    runs = out.where("_out").groupBy("variant_code", "_run").agg(
+    rb = running_balances(ledger, vocab).withColumn("_out", F.col("running_balance") <= 0)
+    numbered = running_sums_by_key(rb, "variant_code", "seq", {"_run": F.when(F.col("_out"), 0).otherwise(1)})
+    runs = numbered.where("_out").groupBy("variant_code", "_run").agg(
         F.min("seq").alias("start_seq"),
         F.max("seq").alias("end_seq"),
         F.min_by("movement_date", "seq").alias("start_date"),

@@ -79,3 +79,17 @@ def test_max_before(spark):
 def test_read_source_parquet(spark):
     df = read_source(spark, data_dir("sf0.001"), "brands", ["brand_code"])
     assert df.columns == ["brand_code"] and df.count() > 0
+
+
+def test_running_sums_split_hot_keys(spark):
+    from stockroom.operators.ordering import running_sums_by_key
+
+    # One hot key holding most rows, a few small keys and a null key.
+    rows = [("hot", i, float(i % 5 - 2)) for i in range(400)] + [(f"k{i % 7}", 1000 + i, 1.0) for i in range(50)]
+    rows += [(None, 2000 + i, 2.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, seq long, v double")
+    got = {r.seq: r.total for r in running_sums_by_key(df, "k", "seq", {"total": F.col("v")}, num_partitions=6).collect()}
+    totals = {}
+    for k, seq, v in sorted(rows, key=lambda r: r[1]):
+        totals[k] = totals.get(k, 0.0) + v
+        assert got[seq] == totals[k]
