@@ -32,3 +32,17 @@ def dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "brands"),
         read_table(spark, tables_dir, "product_subgroups"),
     )
+
+
+def last_movement_day(spark: SparkSession, tables_dir: str):
+    """The ledger's latest movement day (one aggregate; a single value reaches the driver)."""
+    from pyspark.sql import functions as F
+
+    return ledger(spark, tables_dir).agg(F.max("movement_date")).first()[0]
+
+
+def last_order_day(spark: SparkSession, tables_dir: str):
+    """The latest calendar day of an order header."""
+    from pyspark.sql import functions as F
+
+    return orders(spark, tables_dir).agg(F.max(F.to_date("sold_at"))).first()[0]

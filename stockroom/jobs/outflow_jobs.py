@@ -85,15 +85,17 @@ def cancellation_rate_by_user(spark: SparkSession, tables_dir: str) -> DataFrame
     return outflow.cancellation_rates(inputs.ledger(spark, tables_dir))
 
 
-def days_of_cover(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 12, 31), window_days: int = 30) -> DataFrame:
-    """Days of stock cover per variant from sales in the window ending at ``as_of``."""
+def days_of_cover(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, window_days: int = 30) -> DataFrame:
+    """Days of stock cover per variant from sales in the window ending at ``as_of`` (default: the ledger's last day)."""
     led = inputs.ledger(spark, tables_dir)
+    as_of = as_of or inputs.last_movement_day(spark, tables_dir)
     return outflow.days_of_cover(stock.variant_balances(led), _groups(spark, tables_dir), as_of, window_days)
 
 
-def dead_stock_variants(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 12, 31), days: int = 90) -> DataFrame:
-    """Variants in stock with no sale in the last ``days`` days."""
+def dead_stock_variants(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, days: int = 90) -> DataFrame:
+    """Variants in stock with no sale in the ``days`` days up to ``as_of`` (default: the ledger's last day)."""
     led = inputs.ledger(spark, tables_dir)
+    as_of = as_of or inputs.last_movement_day(spark, tables_dir)
     return outflow.dead_stock(stock.variant_balances(led), _groups(spark, tables_dir), as_of, days)
 
 

@@ -19,9 +19,22 @@ from stockroom.plans import refresh
 from stockroom.session import new_work_dir
 from stockroom.sources.fact_store import VersionedTable, empty_frame
 
-DEFAULT_NOW = dt.datetime(2024, 12, 31, 10, 0)
-DEFAULT_D = dt.date(2024, 12, 1)
-DEFAULT_T = dt.datetime(2024, 12, 1, 1, 0)
+# Default schedule, relative to the ledger's last movement day L: "now" is
+# 10:00 on L, the previous load ran at 01:00 thirty days before L and saw
+# the rows dated before that day.
+NOW_HOUR = 10
+RUN_HOUR = 1
+LOOKBACK_DAYS = 30
+
+
+def _default_now(spark, tables_dir) -> dt.datetime:
+    last = inputs.last_movement_day(spark, tables_dir)
+    return dt.datetime.combine(last, dt.time(NOW_HOUR))
+
+
+def _default_previous_run(spark, tables_dir) -> tuple[dt.date, dt.datetime]:
+    d = inputs.last_movement_day(spark, tables_dir) - dt.timedelta(days=LOOKBACK_DAYS)
+    return d, dt.datetime.combine(d, dt.time(RUN_HOUR))
 
 
 def _paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -29,8 +42,9 @@ def _paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{root}/outflow", f"{root}/dimension"
 
 
-def outflow_refresh_full(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def outflow_refresh_full(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """A full load replacing whatever the target held (here: a prior 7-day load)."""
+    now = now or _default_now(spark, tables_dir)
     target, dim = _paths(spark, "outflow-full")
     led = inputs.ledger(spark, tables_dir)
 
@@ -43,16 +57,20 @@ def outflow_refresh_full(spark: SparkSession, tables_dir: str, now: dt.datetime
 
 
 def outflow_refresh_last_days(
-    spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW, days: int = 30
+    spark: SparkSession, tables_dir: str, now: dt.datetime | None = None, days: int = 30
 ) -> DataFrame:
     """A load of the last ``days`` days, replacing the target."""
+    now = now or _default_now(spark, tables_dir)
     target, dim = _paths(spark, "outflow-days")
     led = inputs.ledger(spark, tables_dir)
     refresh.refresh_outflow(spark, led, lambda: inputs.dimension(spark, tables_dir), target, dim, now, days=days)
     return refresh.outflow_table(spark, target).read()
 
 
-def _incremental_history(spark, tables_dir, d: dt.date, t: dt.datetime):
+def _incremental_history(spark, tables_dir, d: dt.date | None, t: dt.datetime | None):
+    if d is None or t is None:
+        default_d, default_t = _default_previous_run(spark, tables_dir)
+        d, t = d or default_d, t or default_t
     target, dim = _paths(spark, "outflow-incremental")
     led = inputs.ledger(spark, tables_dir)
 
@@ -65,7 +83,7 @@ def _incremental_history(spark, tables_dir, d: dt.date, t: dt.datetime):
 
 
 def outflow_incremental_refresh(
-    spark: SparkSession, tables_dir: str, d: dt.date = DEFAULT_D, t: dt.datetime = DEFAULT_T
+    spark: SparkSession, tables_dir: str, d: dt.date | None = None, t: dt.datetime | None = None
 ) -> DataFrame:
     """Run 1 (full) sees rows before ``d`` at time ``t``; run 2 is incremental from ``t``."""
     target, _ = _incremental_history(spark, tables_dir, d, t)
@@ -73,7 +91,7 @@ def outflow_incremental_refresh(
 
 
 def upsert_change_counts(
-    spark: SparkSession, tables_dir: str, d: dt.date = DEFAULT_D, t: dt.datetime = DEFAULT_T
+    spark: SparkSession, tables_dir: str, d: dt.date | None = None, t: dt.datetime | None = None
 ) -> DataFrame:
     """Updates, inserts, rows processed and total rows logged by the incremental run."""
     target, _ = _incremental_history(spark, tables_dir, d, t)
@@ -84,12 +102,19 @@ def upsert_change_counts(
 def load_window_movements(
     spark: SparkSession,
     tables_dir: str,
-    now: dt.datetime = DEFAULT_NOW,
-    last_run: dt.datetime | None = DEFAULT_T,
+    now: dt.datetime | None = None,
+    last_run: dt.datetime | None = None,
     days: int | None = None,
 ) -> DataFrame:
-    """Ledger rows a load must read, from its last run or its day window."""
+    """Ledger rows a load must read, from its last run or its day window.
+
+    Without arguments: now and the previous run of the default schedule.
+    """
     led = inputs.ledger(spark, tables_dir)
+    if now is None:
+        now = _default_now(spark, tables_dir)
+        if last_run is None and days is None:
+            last_run = _default_previous_run(spark, tables_dir)[1]
     out = refresh.load_window(led, refresh.load_cutoff(now, last_run, days))
     return out.withColumns({"qty_in": F.col("qty_in").cast("double"), "qty_out": F.col("qty_out").cast("double")})
 
@@ -99,14 +124,23 @@ def outflow_daily_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.replay_groups(inputs.ledger(spark, tables_dir), inputs.dimension(spark, tables_dir))
 
 
-DEFAULT_D1 = dt.date(2024, 3, 31)
-DEFAULT_D2 = dt.date(2024, 6, 1)
+# Default fact runs, relative to the last order day: run 1 ends 240 days
+# before it, run 2 starts 180 days before it.
+RUN1_END_DAYS_BACK = 240
+RUN2_START_DAYS_BACK = 180
+
+
+def _default_fact_days(spark, tables_dir) -> tuple[dt.date, dt.date]:
+    last = inputs.last_order_day(spark, tables_dir)
+    return last - dt.timedelta(days=RUN1_END_DAYS_BACK), last - dt.timedelta(days=RUN2_START_DAYS_BACK)
 
 
 def daily_sales_fact_refresh(
-    spark: SparkSession, tables_dir: str, d1: dt.date = DEFAULT_D1, d2: dt.date = DEFAULT_D2
+    spark: SparkSession, tables_dir: str, d1: dt.date | None = None, d2: dt.date | None = None
 ) -> DataFrame:
     """Run 1 (end ``d1``) then run 2 (start ``d2``) merged into the daily fact."""
+    if d1 is None or d2 is None:
+        d1, d2 = _default_fact_days(spark, tables_dir)
     root = new_work_dir(spark, "daily-fact")
     o, c = inputs.orders(spark, tables_dir), inputs.cash(spark, tables_dir)
     path = f"{root}/fact"
@@ -122,9 +156,11 @@ def daily_sales_fact_refresh(
 
 
 def seller_daily_fact_refresh(
-    spark: SparkSession, tables_dir: str, d1: dt.date = DEFAULT_D1, d2: dt.date = DEFAULT_D2
+    spark: SparkSession, tables_dir: str, d1: dt.date | None = None, d2: dt.date | None = None
 ) -> DataFrame:
     """Run 1 (end ``d1``) then run 2 (start ``d2``) merged into the seller-day fact."""
+    if d1 is None or d2 is None:
+        d1, d2 = _default_fact_days(spark, tables_dir)
     root = new_work_dir(spark, "seller-fact")
     o = inputs.orders(spark, tables_dir)
     path = f"{root}/fact"

@@ -16,8 +16,14 @@ def stock_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.stock_report(inputs.ledger(spark, tables_dir), inputs.dimension(spark, tables_dir))
 
 
-def stock_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
-    """The stock report as it stood at the end of ``as_of``."""
+def stock_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The stock report as it stood at the end of ``as_of``.
+
+    By default, the last month-end before the ledger's latest month.
+    """
+    if as_of is None:
+        last = inputs.last_movement_day(spark, tables_dir)
+        as_of = last.replace(day=1) - dt.timedelta(days=1)
     return stock.stock_as_of(inputs.ledger(spark, tables_dir), inputs.dimension(spark, tables_dir), as_of)
 
 

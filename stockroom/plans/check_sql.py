@@ -134,8 +134,12 @@ def _with(*blocks: str, source: str = "ledger") -> str:
 
 STOCK_BY_VARIANT = _with(FLAGGED, CLEANED, VARIANTS, DIM) + STOCK_SELECT
 
+# Default as-of day of the point-in-time stock: the last month-end before the ledger's latest month.
+STOCK_AS_OF_DAY = "(SELECT CAST(date_trunc('month', max(movement_date)) AS DATE) - 1 FROM ledger)"
+LAST_MOVEMENT_DAY = "(SELECT max(movement_date) FROM ledger)"
+
 STOCK_AS_OF = (
-    "WITH cut AS (SELECT * FROM ledger WHERE movement_date <= DATE '2024-06-30'),"
+    f"WITH cut AS (SELECT * FROM ledger WHERE movement_date <= {STOCK_AS_OF_DAY}),"
     + _with(FLAGGED, CLEANED, VARIANTS, DIM, source="cut")[len("WITH ") :]
     + STOCK_SELECT
 )
@@ -313,8 +317,8 @@ FROM per WHERE pickups + cancellations > 0"""
 DAYS_OF_COVER = _with(FLAGGED, CLEANED, VARIANTS, MOVES, GROUPS) + """,
 sold AS (
   SELECT variant_code, sum(qty) AS sold FROM groups
-  WHERE movement_type = 'VENDA' AND movement_date > DATE '2024-12-31' - INTERVAL 30 DAY
-    AND movement_date <= DATE '2024-12-31'
+  WHERE movement_type = 'VENDA' AND movement_date > """ + LAST_MOVEMENT_DAY + """ - 30
+    AND movement_date <= """ + LAST_MOVEMENT_DAY + """
   GROUP BY variant_code
 )
 SELECT s.variant_code, s.balance, coalesce(d.sold, 0.0) AS sold, coalesce(d.sold, 0.0) / 30.0 AS daily_rate,
@@ -324,14 +328,14 @@ FROM stock_rows s LEFT JOIN sold d ON s.variant_code = d.variant_code"""
 DEAD_STOCK_VARIANTS = _with(FLAGGED, CLEANED, VARIANTS, MOVES, GROUPS) + """,
 sales AS (
   SELECT variant_code, movement_date FROM groups
-  WHERE movement_type = 'VENDA' AND qty > 0 AND movement_date <= DATE '2024-12-31'
+  WHERE movement_type = 'VENDA' AND qty > 0 AND movement_date <= """ + LAST_MOVEMENT_DAY + """
 )
 SELECT s.variant_code, s.product_code, s.balance,
   (SELECT max(movement_date) FROM sales x WHERE x.variant_code = s.variant_code) AS last_sale_date
 FROM stock_rows s
 WHERE s.balance > 0 AND NOT EXISTS (
   SELECT 1 FROM sales x WHERE x.variant_code = s.variant_code
-    AND x.movement_date > DATE '2024-12-31' - INTERVAL 90 DAY)"""
+    AND x.movement_date > """ + LAST_MOVEMENT_DAY + """ - 90)"""
 
 LEDGER_CLEANING_AUDIT = _with(FLAGGED, CLEANED, VARIANTS, MOVES) + """
 SELECT * FROM (VALUES
@@ -593,7 +597,9 @@ FROM d GROUP BY movement_date HAVING count(*) FILTER (WHERE before > movement_da
 
 LEDGER_PREVIEW = "SELECT " + LEDGER_COLUMNS + " FROM ledger ORDER BY seq LIMIT 5"
 
-LOAD_WINDOW_MOVEMENTS = "SELECT " + LEDGER_COLUMNS + " FROM ledger WHERE movement_date >= DATE '2024-11-30'"
+# Default load window: the previous run at 01:00 thirty days before the last movement day,
+# minus the two-hour overlap, starts the day before that run.
+LOAD_WINDOW_MOVEMENTS = "SELECT " + LEDGER_COLUMNS + " FROM ledger WHERE movement_date >= " + LAST_MOVEMENT_DAY + " - 31"
 
 LEDGER_STREAM_ARCHIVE = (
     "SELECT " + LEDGER_COLUMNS + ", CAST(date_trunc('month', movement_date) AS DATE) AS month_start FROM ledger"
