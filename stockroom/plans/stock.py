@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.columns import first_by_seq, last_by_seq, month_start
+from stockroom.functions.columns import filled_variant, first_by_seq, month_start
 from stockroom.operators.dimension import enrich_with_products
 from stockroom.operators.ordering import running_sums_by_key
 from stockroom.operators.ledger import (
@@ -63,29 +63,68 @@ def cleaned_movements(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFra
     )
 
 
-def variant_balances(ledger: DataFrame, vocab: Vocabulary = DEFAULT, clip_placeholders: bool = True) -> DataFrame:
-    """Per-variant stock before the catalog join.
+# Columns whose first (arrival order) and last non-null value a variant reports.
+FIRSTS = ("store", "description", "color", "size")
+LASTS = (("user_name", "last_user"), ("movement_time", "last_time"))
 
-    Sums in exact decimals; first store/product/description/colour/size and
-    last user/time follow arrival order (``seq``), skipping nulls per
-    column.  ``balance`` is clipped at zero once, on the total; placeholder
-    variants at zero are dropped.
+
+def _seq_if(c: str) -> F.Column:
+    return F.when(F.col(c).isNotNull(), F.col("seq"))
+
+
+def variant_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """One aggregate of the counted rows per (variant, product, class).
+
+    The class separates product-inclusion rows from all others, so the
+    superseded-inclusion rule can be applied to groups afterwards instead
+    of re-reading the ledger.  First and last values keep the ``seq`` they
+    came from, so groups combine in arrival order.  Works on batch and
+    streaming DataFrames alike.
     """
-    rows = stock_movements(ledger, vocab)
-    agg = rows.groupBy("variant_code").agg(
-        F.sum("qty_in").alias("sum_in"),
-        F.sum("qty_out").alias("sum_out"),
-        F.max("movement_date").alias("last_date"),
-        first_by_seq("store").alias("store"),
-        first_by_seq("product_code").alias("product_code"),
-        first_by_seq("description").alias("description"),
-        first_by_seq("color").alias("color"),
-        first_by_seq("size").alias("size"),
-        last_by_seq("user_name").alias("last_user"),
-        last_by_seq("movement_time").alias("last_time"),
+    f = with_markers(ledger, vocab)
+    f = f.where(~F.col("is_stocktake") & ((F.col("qty_in") > 0) | (F.col("qty_out") > 0)))
+    f = f.withColumns(
+        {
+            "variant_code": filled_variant("variant_code", "product_code", vocab),
+            "cls": F.when(F.col("is_product_inclusion"), F.lit("product_inclusion")).otherwise(F.lit("other")),
+            "grade_row": F.col("is_variant_inclusion") & F.col("product_code").isNotNull(),
+        }
     )
+    aggs = [
+        F.sum("qty_in").cast("decimal(28,3)").alias("sum_in"),
+        F.sum("qty_out").cast("decimal(28,3)").alias("sum_out"),
+        F.max("movement_date").alias("last_date"),
+        F.max("grade_row").alias("has_grade"),
+        F.min("seq").alias("product_seq"),
+    ]
+    for c in FIRSTS:
+        aggs += [F.min_by(c, _seq_if(c)).alias(c), F.min(_seq_if(c)).alias(f"{c}_seq")]
+    for c, out in LASTS:
+        aggs += [F.max_by(c, _seq_if(c)).alias(out), F.max(_seq_if(c)).alias(f"{out}_seq")]
+    return f.groupBy("variant_code", "product_code", "cls").agg(*aggs)
+
+
+def combine_variant_groups(groups: DataFrame, vocab: Vocabulary = DEFAULT, clip_placeholders: bool = True) -> DataFrame:
+    """Per-variant stock from :func:`variant_groups`, with the inclusion rule applied.
+
+    Product-inclusion groups of products that have a variant inclusion are
+    dropped (an anti-join of small aggregated tables), then each variant's
+    groups combine: sums add up, first values follow the smallest ``seq``.
+    """
+    graded = groups.where(F.col("has_grade")).select("product_code").distinct()
+    inclusions = groups.where(F.col("cls") == "product_inclusion").join(graded, "product_code", "left_anti")
+    live = groups.where(F.col("cls") != "product_inclusion").unionByName(inclusions)
+    aggs = [
+        F.sum("sum_in").alias("sum_in"),
+        F.sum("sum_out").alias("sum_out"),
+        F.max("last_date").alias("last_date"),
+        F.min_by("product_code", F.when(F.col("product_code").isNotNull(), F.col("product_seq"))).alias("product_code"),
+    ]
+    aggs += [F.min_by(c, F.col(f"{c}_seq")).alias(c) for c in FIRSTS]
+    aggs += [F.max_by(out, F.col(f"{out}_seq")).alias(out) for _, out in LASTS]
+    v = live.groupBy("variant_code").agg(*aggs)
     raw = F.coalesce(F.col("sum_in"), F.lit(0)) - F.coalesce(F.col("sum_out"), F.lit(0))
-    out = agg.withColumn("raw_balance", raw.cast("double")).withColumn(
+    out = v.withColumn("raw_balance", raw.cast("double")).withColumn(
         "balance", F.greatest(F.col("raw_balance"), F.lit(0.0))
     )
     if clip_placeholders:
@@ -93,13 +132,20 @@ def variant_balances(ledger: DataFrame, vocab: Vocabulary = DEFAULT, clip_placeh
     return out
 
 
-def stock_report(ledger: DataFrame, dim: DataFrame | None, vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """Stock on hand and its cost and retail value per variant, with catalog attributes.
+def variant_balances(ledger: DataFrame, vocab: Vocabulary = DEFAULT, clip_placeholders: bool = True) -> DataFrame:
+    """Per-variant stock before the catalog join, from one scan of the ledger.
 
-    ``dim`` is the product dimension (``catalog.product_dimension``); with
-    ``None`` the catalog columns are null and the values are 0.
+    Sums in exact decimals; first store/product/description/colour/size and
+    last user/time follow arrival order (``seq``), skipping nulls per
+    column.  ``balance`` is clipped at zero once, on the total; placeholder
+    variants at zero are dropped.  The heavy aggregate is one shuffle with
+    map-side partial aggregation; the inclusion rule runs on its output.
     """
-    per_variant = variant_balances(ledger, vocab)
+    return combine_variant_groups(variant_groups(ledger, vocab), vocab, clip_placeholders)
+
+
+def stock_report_from_balances(per_variant: DataFrame, dim: DataFrame | None) -> DataFrame:
+    """Join catalog attributes to per-variant balances and value them."""
     attrs = ["unit", "group_name", "subgroup_name", "brand_name", "cost", "price"]
     if dim is None:
         enriched = per_variant.select("*", *[F.lit(None).cast("string").alias(a) for a in attrs])
@@ -129,6 +175,15 @@ def stock_report(ledger: DataFrame, dim: DataFrame | None, vocab: Vocabulary = D
     )
 
 
+def stock_report(ledger: DataFrame, dim: DataFrame | None, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Stock on hand and its cost and retail value per variant, with catalog attributes.
+
+    ``dim`` is the product dimension (``catalog.product_dimension``); with
+    ``None`` the catalog columns are null and the values are 0.
+    """
+    return stock_report_from_balances(variant_balances(ledger, vocab), dim)
+
+
 def stock_as_of(ledger: DataFrame, dim: DataFrame | None, as_of, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """The stock report as it stood at the end of ``as_of`` (null dates excluded).
 

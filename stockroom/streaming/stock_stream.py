@@ -18,17 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockroom.functions.columns import filled_variant
-from stockroom.operators.dimension import enrich_with_products
-from stockroom.operators.ledger import with_markers
 from stockroom.plans import refresh
-from stockroom.plans.stock import STOCK_COLUMNS
+from stockroom.plans.stock import FIRSTS, LASTS, combine_variant_groups, stock_report_from_balances, variant_groups
 from stockroom.settings import DEFAULT, Vocabulary
 from stockroom.sources.fact_store import VersionedTable, empty_frame
 from stockroom.streaming.sources import run_until_caught_up
 
-FIRSTS = ("store", "description", "color", "size")
-LASTS = (("user_name", "last_user"), ("movement_time", "last_time"))
 BUCKETS = 64
 
 GROUP_STATE_SCHEMA = T.StructType(
@@ -48,33 +43,9 @@ GROUP_STATE_SCHEMA = T.StructType(
 )
 
 
-def _seq_if(c: str) -> F.Column:
-    return F.when(F.col(c).isNotNull(), F.col("seq"))
-
-
 def group_state(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Streaming aggregation of stock-relevant rows per (variant, product, class)."""
-    f = with_markers(ledger, vocab)
-    f = f.where(~F.col("is_stocktake") & ((F.col("qty_in") > 0) | (F.col("qty_out") > 0)))
-    f = f.withColumns(
-        {
-            "variant_code": filled_variant("variant_code", "product_code", vocab),
-            "cls": F.when(F.col("is_product_inclusion"), F.lit("product_inclusion")).otherwise(F.lit("other")),
-            "grade_row": F.col("is_variant_inclusion") & F.col("product_code").isNotNull(),
-        }
-    )
-    aggs = [
-        F.sum("qty_in").cast("decimal(28,3)").alias("sum_in"),
-        F.sum("qty_out").cast("decimal(28,3)").alias("sum_out"),
-        F.max("movement_date").alias("last_date"),
-        F.max("grade_row").alias("has_grade"),
-        F.min("seq").alias("product_seq"),
-    ]
-    for c in FIRSTS:
-        aggs += [F.min_by(c, _seq_if(c)).alias(c), F.min(_seq_if(c)).alias(f"{c}_seq")]
-    for c, out in LASTS:
-        aggs += [F.max_by(c, _seq_if(c)).alias(out), F.max(_seq_if(c)).alias(f"{out}_seq")]
-    return f.groupBy("variant_code", "product_code", "cls").agg(*aggs)
+    return variant_groups(ledger, vocab)
 
 
 def with_bucket(groups: DataFrame) -> DataFrame:
@@ -83,36 +54,8 @@ def with_bucket(groups: DataFrame) -> DataFrame:
 
 
 def stock_from_groups(groups: DataFrame, dim: DataFrame | None, vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """The stock report from stored group sums (inclusion rule applied here)."""
-    graded = groups.where(F.col("has_grade")).select("product_code").distinct()
-    pi = groups.where(F.col("cls") == "product_inclusion").join(graded, "product_code", "left_anti")
-    live = groups.where(F.col("cls") != "product_inclusion").unionByName(pi)
-    aggs = [
-        F.sum("sum_in").alias("sum_in"),
-        F.sum("sum_out").alias("sum_out"),
-        F.max("last_date").alias("last_date"),
-        F.min_by("product_code", F.when(F.col("product_code").isNotNull(), F.col("product_seq"))).alias("product_code"),
-    ]
-    aggs += [F.min_by(c, F.col(f"{c}_seq")).alias(c) for c in FIRSTS]
-    aggs += [F.max_by(out, F.col(f"{out}_seq")).alias(out) for _, out in LASTS]
-    v = live.groupBy("variant_code").agg(*aggs)
-    raw = F.coalesce(F.col("sum_in"), F.lit(0)) - F.coalesce(F.col("sum_out"), F.lit(0))
-    v = v.withColumn("balance", F.greatest(raw.cast("double"), F.lit(0.0)))
-    v = v.where(~(F.col("variant_code").contains(vocab.placeholder_suffix) & (F.col("balance") == 0)))
-    attrs = ["unit", "group_name", "subgroup_name", "brand_name", "cost", "price"]
-    e = enrich_with_products(v, dim, attrs) if dim is not None else v.select(
-        "*", *[F.lit(None).cast("string").alias(a) for a in attrs]
-    )
-    cost, price = F.col("cost").cast("double"), F.col("price").cast("double")
-    e = e.withColumns(
-        {
-            "cost": cost,
-            "price": price,
-            "cost_value": F.col("balance") * F.coalesce(cost, F.lit(0.0)),
-            "retail_value": F.col("balance") * F.coalesce(price, F.lit(0.0)),
-        }
-    )
-    return e.select(*[F.col(c).cast("string").alias(c) if c in ("unit", "group_name", "subgroup_name", "brand_name") else F.col(c) for c in STOCK_COLUMNS])
+    """The stock report from stored group aggregates (inclusion rule applied here)."""
+    return stock_report_from_balances(combine_variant_groups(groups.drop("bucket"), vocab), dim)
 
 
 def run_stock_stream(
