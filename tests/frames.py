@@ -87,6 +87,7 @@ STOCK_CASE = [
     dict(seq=13, product_code="P3", variant_code="", history="CANCELAMENTO VENDA PDV", qty_in=1, qty_out=0, order_no="7", user_name="u2", movement_date=day("2024-01-03")),
 ]
 
+# Made-up catalog rows for the stock case.
 STOCK_CASE_PRODUCTS = [
     dict(product_id=1, product_code="P1", name="Body", unit="UN", cost=8, price=17),
     dict(product_id=2, product_code="P2", name="Saia", unit="UN", cost=0, price=5),

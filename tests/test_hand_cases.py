@@ -72,6 +72,7 @@ def test_decomposed_accents_do_not_match(spark):
     assert outflow.movements(led).count() == 0
 
 
+# Made-up orders and till entries for the period report; the seller names are invented.
 PERIOD_ORDERS = [
     dict(sold_at=ts("2024-01-01 09:00"), status="VENDA SEPD", seller="Ana", final_amount=100, gross_amount=110, discount=10, surcharge=0, shipped_qty=2, item_count=9),
     dict(sold_at=ts("2024-01-01 23:59"), status=" pedido de venda ", seller=" ", final_amount=55, gross_amount=50, discount=0, surcharge=5, shipped_qty=9, item_count=3),
