@@ -112,3 +112,8 @@ def approx_distinct_variants_by_day(spark: SparkSession, tables_dir: str) -> Dat
 def cancelled_order_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cancelled order numbers (the set the outflow rules exclude)."""
     return cancelled_order_numbers(inputs.ledger(spark, tables_dir))
+
+
+def brand_net_sales_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly units, revenue and gross profit per brand, net of returns."""
+    return outflow.brand_net_sales_month(outflow_by_variant(spark, tables_dir))

@@ -252,6 +252,20 @@ SELECT CAST(date_trunc('month', movement_date) AS DATE) AS month_start, user_nam
   count(*) AS group_count, sum(qty) AS qty, sum(revenue) AS revenue
 FROM outflow GROUP BY ALL"""
 
+BRAND_NET_SALES_MONTH = _with(FLAGGED, MOVES, GROUPS, DIM, OUTFLOW_ROWS) + """,
+per AS (
+  SELECT CAST(date_trunc('month', movement_date) AS DATE) AS month_start, brand_name,
+    coalesce(sum(qty) FILTER (WHERE movement_type = 'VENDA'), 0.0) AS sold_units,
+    coalesce(sum(qty) FILTER (WHERE movement_type = 'DEVOLUCAO'), 0.0) AS returned_units,
+    coalesce(sum(revenue) FILTER (WHERE movement_type = 'VENDA'), 0.0)
+      - coalesce(sum(revenue) FILTER (WHERE movement_type = 'DEVOLUCAO'), 0.0) AS net_revenue,
+    coalesce(sum(gross_profit) FILTER (WHERE movement_type = 'VENDA'), 0.0)
+      - coalesce(sum(gross_profit) FILTER (WHERE movement_type = 'DEVOLUCAO'), 0.0) AS net_gross_profit
+  FROM outflow GROUP BY 1, 2
+)
+SELECT month_start, brand_name, sold_units, returned_units, sold_units - returned_units AS net_units,
+  net_revenue, net_gross_profit FROM per"""
+
 TOP_VARIANTS_BY_UNITS_MONTH = _with(FLAGGED, MOVES, GROUPS) + """,
 units AS (
   SELECT CAST(date_trunc('month', movement_date) AS DATE) AS month_start, variant_code, sum(qty) AS units
@@ -651,6 +665,7 @@ STATEMENTS: dict[str, str] = {
     "outflow_summary_stats": OUTFLOW_SUMMARY_STATS,
     "outflow_margin_by_group_month": OUTFLOW_MARGIN_BY_GROUP_MONTH,
     "outflow_by_user_month": OUTFLOW_BY_USER_MONTH,
+    "brand_net_sales_month": BRAND_NET_SALES_MONTH,
     "top_variants_by_units_month": TOP_VARIANTS_BY_UNITS_MONTH,
     "variant_return_rate": VARIANT_RETURN_RATE,
     "size_sales_curve": SIZE_SALES_CURVE,

@@ -284,3 +284,23 @@ def approx_distinct_variants(moves: DataFrame, vocab: Vocabulary = DEFAULT) -> D
         .distinct()
     )
     return pairs.groupBy("movement_date").agg(F.count("variant_code").cast("double").alias("variants"))
+
+
+def brand_net_sales_month(outflow: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Monthly units, revenue and gross profit per brand, returns netted against sales."""
+    sale = F.col("movement_type") == vocab.sale_type
+    ret = F.col("movement_type") == vocab.return_type
+
+    def net(c: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(sale, F.col(c))), F.lit(0.0)) - F.coalesce(F.sum(F.when(ret, F.col(c))), F.lit(0.0))
+
+    g = outflow.groupBy(month_start("movement_date").alias("month_start"), "brand_name").agg(
+        F.coalesce(F.sum(F.when(sale, F.col("qty"))), F.lit(0.0)).alias("sold_units"),
+        F.coalesce(F.sum(F.when(ret, F.col("qty"))), F.lit(0.0)).alias("returned_units"),
+        net("revenue").alias("net_revenue"),
+        net("gross_profit").alias("net_gross_profit"),
+    )
+    return g.select(
+        "month_start", "brand_name", "sold_units", "returned_units",
+        (F.col("sold_units") - F.col("returned_units")).alias("net_units"), "net_revenue", "net_gross_profit",
+    )
