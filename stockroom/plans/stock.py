@@ -72,7 +72,12 @@ def _seq_if(c: str) -> F.Column:
     return F.when(F.col(c).isNotNull(), F.col("seq"))
 
 
-def variant_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+def variant_groups(
+    ledger: DataFrame,
+    vocab: Vocabulary = DEFAULT,
+    extra_keys: tuple[str, ...] = (),
+    firsts: tuple[str, ...] = FIRSTS,
+) -> DataFrame:
     """One aggregate of the counted rows per (variant, product, class).
 
     The class separates product-inclusion rows from all others, so the
@@ -97,14 +102,20 @@ def variant_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
         F.max("grade_row").alias("has_grade"),
         F.min("seq").alias("product_seq"),
     ]
-    for c in FIRSTS:
+    for c in firsts:
         aggs += [F.min_by(c, _seq_if(c)).alias(c), F.min(_seq_if(c)).alias(f"{c}_seq")]
     for c, out in LASTS:
         aggs += [F.max_by(c, _seq_if(c)).alias(out), F.max(_seq_if(c)).alias(f"{out}_seq")]
-    return f.groupBy("variant_code", "product_code", "cls").agg(*aggs)
+    return f.groupBy(*extra_keys, "variant_code", "product_code", "cls").agg(*aggs)
 
 
-def combine_variant_groups(groups: DataFrame, vocab: Vocabulary = DEFAULT, clip_placeholders: bool = True) -> DataFrame:
+def combine_variant_groups(
+    groups: DataFrame,
+    vocab: Vocabulary = DEFAULT,
+    clip_placeholders: bool = True,
+    extra_keys: tuple[str, ...] = (),
+    firsts: tuple[str, ...] = FIRSTS,
+) -> DataFrame:
     """Per-variant stock from :func:`variant_groups`, with the inclusion rule applied.
 
     Product-inclusion groups of products that have a variant inclusion are
@@ -120,9 +131,9 @@ def combine_variant_groups(groups: DataFrame, vocab: Vocabulary = DEFAULT, clip_
         F.max("last_date").alias("last_date"),
         F.min_by("product_code", F.when(F.col("product_code").isNotNull(), F.col("product_seq"))).alias("product_code"),
     ]
-    aggs += [F.min_by(c, F.col(f"{c}_seq")).alias(c) for c in FIRSTS]
+    aggs += [F.min_by(c, F.col(f"{c}_seq")).alias(c) for c in firsts]
     aggs += [F.max_by(out, F.col(f"{out}_seq")).alias(out) for _, out in LASTS]
-    v = live.groupBy("variant_code").agg(*aggs)
+    v = live.groupBy(*extra_keys, "variant_code").agg(*aggs)
     raw = F.coalesce(F.col("sum_in"), F.lit(0)) - F.coalesce(F.col("sum_out"), F.lit(0))
     out = v.withColumn("raw_balance", raw.cast("double")).withColumn(
         "balance", F.greatest(F.col("raw_balance"), F.lit(0.0))
@@ -216,23 +227,15 @@ def negative_stock(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
 
 
 def stock_by_store(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """Stock per (store, variant), stores kept apart (null store is its own group)."""
-    rows = stock_movements(ledger, vocab)
-    agg = rows.groupBy("store", "variant_code").agg(
-        F.sum("qty_in").alias("sum_in"),
-        F.sum("qty_out").alias("sum_out"),
-        F.max("movement_date").alias("last_date"),
-        first_by_seq("product_code").alias("product_code"),
-    )
-    raw = F.coalesce(F.col("sum_in"), F.lit(0)) - F.coalesce(F.col("sum_out"), F.lit(0))
-    out = agg.select(
-        "store",
-        "variant_code",
-        "product_code",
-        F.greatest(raw.cast("double"), F.lit(0.0)).alias("balance"),
-        "last_date",
-    )
-    return drop_empty_placeholders(out, vocab)
+    """Stock per (store, variant), stores kept apart (null store is its own group).
+
+    The same one-scan group aggregate as the stock report, keyed by store
+    too; the inclusion rule still looks at a product's rows in every store.
+    """
+    firsts = tuple(c for c in FIRSTS if c != "store")
+    groups = variant_groups(ledger, vocab, extra_keys=("store",), firsts=firsts)
+    per = combine_variant_groups(groups, vocab, extra_keys=("store",), firsts=firsts)
+    return per.select("store", "variant_code", "product_code", "balance", "last_date")
 
 
 def stock_value_rollup(stock: DataFrame, by: str) -> DataFrame:
