@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import decontaminate, language, quality, tokens
+from stockroom.llm import decontaminate, language, mixing, near_duplicates, quality, sharding, tokens
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,23 @@ def token_length_report(spark: SparkSession, tables_dir: str, vocabulary: str |
     """Documents and tokens for every context limit; ``vocabulary`` is a rank file, by default one in TOKENIZER_DIR."""
     ranks = tokens.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return tokens.length_report(tokens.document_lengths(table(spark, tables_dir, "documents"), ranks))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies of every document and which one is kept."""
+    return near_duplicates.duplicate_classes(table(spark, tables_dir, "documents"))
+
+
+def shards_by_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of 24, near equal in bytes, and its place there; equal texts stay together."""
+    placed = sharding.shard_report(table(spark, tables_dir, "documents"), 24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+    )
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mixture of the sources takes, and the output shards they go to."""
+    plan = mixing.planned(table(spark, tables_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "times", "output_shards")
