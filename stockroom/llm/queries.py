@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import decontaminate, language, mixing, near_duplicates, quality, sharding, tokens
+from stockroom.llm import decontaminate, language, mixing, near_duplicates, near_vectors, quality, sharding, tokens
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mixture of the sources takes, and the output shards they go to."""
     plan = mixing.planned(table(spark, tables_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "times", "output_shards")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding among those of its label."""
+    return near_vectors.vector_links(table(spark, tables_dir, "embeddings"))
