@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.textbuffer import mix, pieces, shingles, with_line_end, words
+from stockroom.llm.textbuffer import ShingleSet, mix, pieces, shingles, with_line_end, words
 
 WORDS = 5  # words in a shingle
 BLOCKS = 16  # of 8 bits each
 RADIUS = 2 * BLOCKS - 1
-FILTER_BITS = 22
 
 
 def simhashes(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -53,23 +52,11 @@ class ItemIndex:
                 if first[i + 1] - first[i] >= WORDS:
                     own = values[at[i] : at[i + 1]]
                     self.by_size.setdefault(len(own), []).append((item, own))
-        known = [v for items in self.by_size.values() for _, v in items]
-        self.shingles = np.unique(np.concatenate(known)) if known else np.empty(0, np.uint64)
-        self.filter = np.zeros(1 << FILTER_BITS, bool)
-        self.filter[self.shingles >> np.uint64(64 - FILTER_BITS)] = True
+        self.known = ShingleSet([v for items in self.by_size.values() for _, v in items])
         near = np.array([[bin(a ^ b).count("1") <= 1 for b in range(256)] for a in range(256)])
         self.prints = {n: np.concatenate([simhashes(v, np.zeros(1, np.int64), n) for _, v in items]) for n, items in self.by_size.items()}
         self.blocks = {n: near[p].transpose(1, 2, 0) for n, p in self.prints.items()}  # block, byte seen, item
 
-    def known(self, values: np.ndarray) -> np.ndarray:
-        """Which shingles occur in any item."""
-        out = self.filter[values >> np.uint64(64 - FILTER_BITS)]
-        maybe = np.flatnonzero(out)
-        if len(maybe):
-            at = np.minimum(np.searchsorted(self.shingles, values[maybe]), len(self.shingles) - 1)
-            out[maybe] = self.shingles[at] == values[maybe]
-        return out
-
     def matches(self, values: np.ndarray, known: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, float]]:
         """(item, first word, shingles, similarity) of the best window for each item that a document holds.
 
@@ -122,7 +109,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
                 found = []
                 for rows, data, offsets in pieces(batch, "text"):
                     values, at = shingles(*words(data, offsets), WORDS)
-                    known = index.known(values)
+                    known = index.known.holds(values)
                     hits = np.concatenate(([0], np.cumsum(known)))
                     for d in np.flatnonzero(hits[at[1:]] > hits[at[:-1]]):
                         own = slice(at[d], at[d + 1])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import decontaminate, language, mixing, near_duplicates, near_vectors, quality, sharding, tokens
+from stockroom.llm import decontaminate, language, licenses, mixing, near_duplicates, near_vectors, quality, repeats, sharding, tokens
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,13 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and component of every embedding among those of its label."""
     return near_vectors.vector_links(table(spark, tables_dir, "embeddings"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document, with their place."""
+    return licenses.license_notices(table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats strings of 100 bytes from earlier ones, and a digest of the rest."""
+    return repeats.without_repeats(table(spark, tables_dir, "documents")).drop("kept")

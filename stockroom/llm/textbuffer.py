@@ -90,3 +90,23 @@ def shingles(hashes: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray,
     for d in np.flatnonzero((n > 0) & (n < k)):
         out[at[d]] = (hashes[first[d] : first[d + 1]] * weights[: n[d]]).sum(dtype=np.uint64) + np.uint64(n[d])
     return mix(out), at
+
+
+class ShingleSet:
+    """A sorted set of shingles behind a bit table that answers most lookups."""
+
+    BITS = 22
+
+    def __init__(self, parts: list[np.ndarray]):
+        self.values = np.unique(np.concatenate(parts)) if parts else np.empty(0, np.uint64)
+        self.table = np.zeros(1 << self.BITS, bool)
+        self.table[self.values >> np.uint64(64 - self.BITS)] = True
+
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        """Which of ``values`` are in the set."""
+        out = self.table[values >> np.uint64(64 - self.BITS)]
+        maybe = np.flatnonzero(out)
+        if len(maybe):
+            at = np.minimum(np.searchsorted(self.values, values[maybe]), len(self.values) - 1)
+            out[maybe] = self.values[at] == values[maybe]
+        return out
