@@ -5,9 +5,10 @@ Finding such strings takes three steps:
 
 1. Anchors.  In every string of ``LENGTH`` bytes, the ``GRAM`` bytes with the
    smallest hash are its anchor, wherever the string stands.  Only anchors
-   that occur twice or more can belong to repeated strings.
-2. Passages.  The text around each such anchor, as far as a string with this
-   anchor can reach, is one row of a collection of aligned passages.
+   that occur twice or more can belong to repeated strings.  If all the text
+   that a string with this anchor can reach occurs earlier, it is repeated.
+2. Passages.  For the other anchors, that text is one row of a collection of
+   aligned passages.
 3. Suffix order.  The collection is sorted column by column from the right:
    each round puts one more symbol before all suffixes, which updates their
    order (the Burrows-Wheeler permutation) and the common prefixes of
@@ -36,6 +37,7 @@ LENGTH = 100
 GRAM = 32
 REACH = LENGTH - GRAM  # bytes of a string before or after its anchor
 WIDTH = LENGTH + REACH  # bytes of a passage
+NO_ID = -(2**63)
 
 
 def sliding(x: np.ndarray, n: int, smaller: bool) -> np.ndarray:
@@ -49,13 +51,14 @@ def sliding(x: np.ndarray, n: int, smaller: bool) -> np.ndarray:
     return x
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every anchor in a buffer of texts."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and hash of every anchor in a buffer of texts, the number of its text and a hash of its passage."""
     if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(len(data)), out=total[1:])
-    hashes = mix((total[GRAM:] - total[:-GRAM]) * powers(len(data) + 1, pow(BASE, -1, 2**64))[: len(data) - GRAM + 1]) | np.uint64(1)
+    shift = powers(len(data) + 1, pow(BASE, -1, 2**64))
+    hashes = mix((total[GRAM:] - total[:-GRAM]) * shift[: len(data) - GRAM + 1]) | np.uint64(1)
     least = sliding(hashes, REACH + 1, True)
     # Strings don't cross from one text to the next; no hash is 0.
     ends = offsets[1:]
@@ -65,7 +68,10 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     least[np.cumsum(across[:-1]) > 0] = 0
     padded = np.concatenate((np.zeros(REACH, np.uint64), least, np.zeros(REACH, np.uint64)))
     at = np.flatnonzero(sliding(padded, REACH + 1, False) == hashes)
-    return at, hashes[at]
+    doc = np.searchsorted(offsets, at, "right") - 1
+    start, end = np.maximum(at - REACH, offsets[doc]), np.minimum(at + LENGTH, offsets[doc + 1])
+    around = mix((total[end] - total[start]) * shift[start] + (at - start).astype(np.uint64))
+    return at, hashes[at], doc, around
 
 
 def repeated_strings(columns: Iterator[np.ndarray], age: np.ndarray, first: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -100,21 +106,27 @@ def repeated_strings(columns: Iterator[np.ndarray], age: np.ndarray, first: np.n
             yield column, order[later]
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """doc_id and the byte ranges (from, to) covered by strings that also start earlier, overlapping and unordered."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+def repeated_passages(texts: DataFrame) -> DataFrame:
+    """doc_id and the byte ranges (from, to) covered by strings that also start earlier, overlapping and unordered.
+
+    A range may end beyond its text.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for rows, data, offsets in pieces(batch, "text"):
-                at, gram = anchors(data, offsets)
-                doc = np.searchsorted(offsets, at, "right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(ids[rows][doc]), pa.array((at - offsets[doc]).astype(np.int32))], ["gram", "doc_id", "at"])
-
-    found = texts.mapInArrow(find, "gram long, doc_id long, at int")
-    found = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("n > 1")
-    marked = materialize(found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "gram")).alias("marks")), "anchors")
+                at, gram, doc, around = anchors(data, offsets)
+                columns = [gram.view(np.int64), (around >> np.uint64(32)).astype(np.uint32).view(np.int32), ids[rows][doc], (at - offsets[doc]).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "around", "doc_id", "at"])
+
+    found = texts.mapInArrow(find, "gram long, around int, doc_id long, at int")
+    # Where the whole passage occurs earlier, nothing is left to compare.
+    earlier = F.row_number().over(Window.partitionBy("gram", "around").orderBy("doc_id", "at")) > 1
+    found = found.withColumn("known", earlier).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("n > 1")
+    found = materialize(found.select(F.when(~F.col("known"), F.col("gram")).alias("gram"), "doc_id", "at"), "anchors")
+    known = found.where("gram is null").select("doc_id", F.greatest(F.col("at") - REACH, F.lit(0)).alias("from"), (F.col("at") + LENGTH).alias("to"))
+    marked = found.where("gram is not null").groupBy("doc_id").agg(F.collect_list(F.struct("at", "gram")).alias("marks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +143,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([marks.field("gram").slice(i, 4096), doc, pa.array(some.astype(np.int32)), pa.array(np.full(len(some), len(text), np.int32)), whole], ["gram", "doc_id", "at", "size", "passage"])
 
     passages = texts.join(marked, "doc_id").mapInArrow(cut, "gram long, doc_id long, at int, size int, passage binary")
-    return passages.repartition("gram").mapInArrow(sort_passages, "doc_id long, from int, to int")
+    return known.union(passages.repartition("gram").mapInArrow(sort_passages, "doc_id long, from int, to int"))
 
 
 def sort_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +200,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     and are judged on the input.  A null text counts as empty.  Ids must be
     unique.
     """
-    ranges = repeated_passages(docs).groupBy("doc_id").agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).join(ranges, "doc_id", "left")
+    # Neither column can be null, so both joins with the texts read one shuffle of them.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    ranges = repeated_passages(texts).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,7 +214,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     if ranges.is_valid:
                         edges = np.zeros(len(text) + 1, np.int64)
                         np.add.at(edges, ranges.values.field("from").to_numpy(), 1)
-                        np.add.at(edges, ranges.values.field("to").to_numpy(), -1)
+                        np.add.at(edges, np.minimum(ranges.values.field("to").to_numpy(), len(text)), -1)
                         gone = np.cumsum(edges[:-1]) > 0
                         kept, spans = text[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                     else:
@@ -209,4 +222,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     out.append((len(text), len(text) - len(kept), spans, kept, hashlib.sha256(kept).hexdigest()))
                 yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c) for c in zip(*out))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return texts.mapInArrow(drop, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    cleaned = texts.join(ranges, "doc_id", "left").mapInArrow(drop, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
