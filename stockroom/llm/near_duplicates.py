@@ -22,6 +22,7 @@ from stockroom.session import materialize
 WORDS = 5
 TABLES = 14  # sketches of a document
 KEPT = 3  # shingles in a sketch
+STEPS = 4  # second sketches tried with each first
 SEEDS = mix(np.arange(1, TABLES + 1, dtype=np.uint64))[:, None]
 
 
@@ -119,9 +120,13 @@ def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
 
 
 def led(rows: DataFrame, *key: str) -> DataFrame:
-    """Pairs (a, b) of each row's document with one document of its bucket, picked by a hash of bucket and document."""
-    leader = rows.groupBy(*key).agg(F.min(F.struct(F.xxhash64("doc_id", *key).alias("h"), "doc_id")).alias("first"), F.count(F.lit(1)).alias("n"))
-    pairs = rows.join(leader.where("n > 1"), [*key]).where("doc_id != first.doc_id")
+    """Pairs (a, b) of each row's document with one document of its bucket, picked by a hash of bucket and document.
+
+    Documents of one component aren't paired.
+    """
+    first = F.min(F.struct(F.xxhash64("doc_id", *key).alias("h"), "doc_id", "component")).alias("first")
+    leader = rows.groupBy(*key).agg(first, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    pairs = rows.join(leader, [*key]).where("component != first.component")
     return pairs.select(F.least("doc_id", "first.doc_id").alias("a"), F.greatest("doc_id", "first.doc_id").alias("b")).distinct()
 
 
@@ -136,24 +141,24 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     equal rows.
 
     A document is compared with one document of each bucket, another in each
-    table, so a large group of copies costs no more than its size.  Documents
-    of one bucket that this leaves apart meet again under pairs of sketches,
-    which unrelated texts hardly share.
+    table, so a large group of copies costs no more than its size.  Where that
+    leaves a bucket in several components, its documents are compared with
+    those of other components that share a second sketch.
     """
     own = materialize(sketched(docs), "sketches")
     with_words = own.where(F.size("keys") > 0)
     same = with_words.groupBy("same").agg(F.min(F.struct("doc_id", "keys")).alias("x"))
-    tables = materialize(same.select("x.doc_id", F.posexplode("x.keys").alias("place", "key")), "buckets")
+    tables = materialize(same.select("x.doc_id", F.col("x.doc_id").alias("component"), F.posexplode("x.keys").alias("place", "key")), "buckets")
     links = materialize(verified(led(tables, "place", "key"), docs, threshold), "links")
     found = components(links)
-    # What a bucket still holds of other components than its leader's.
-    named = tables.join(found, F.col("doc_id") == F.col("node"), "left").select("doc_id", "place", "key", F.coalesce("component", "doc_id").alias("component"))
-    open_ = named.groupBy("place", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high and n > 2")
-    left = tables.join(open_.select("place", "key"), ["place", "key"], "left_semi")
-    finer = left.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "key"))).alias("k"))
-    finer = finer.select("doc_id", F.explode("k").alias("x"), "k").select("doc_id", "x", F.explode(F.filter("k", lambda y: y["place"] > F.col("x.place"))).alias("y"))
-    finer = finer.select("doc_id", F.xxhash64("x", "y").alias("pair")).distinct()
-    again = led(finer, "pair").join(links, ["a", "b"], "left_anti")
+    # Documents of one bucket but different components meet again where two sketches agree.
+    named = same.select("x.doc_id", "x.keys").join(found, F.col("doc_id") == F.col("node"), "left")
+    named = named.select("doc_id", "keys", F.coalesce("component", "doc_id").alias("component"), F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("place"))
+    named = named.withColumn("key", F.get("keys", "place"))
+    mixed = named.groupBy("place", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high and n > 2")
+    finer = named.join(mixed.select("place", "key"), ["place", "key"], "left_semi").withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(STEPS))))
+    finer = finer.select("doc_id", "component", F.xxhash64("place", "key", "step", F.get("keys", (F.col("place") + F.col("step")) % TABLES)).alias("both"))
+    again = led(finer, "both").join(links, ["a", "b"], "left_anti")
     tree = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
     found = components(tree.union(verified(again, docs, threshold)))
     member = with_words.select("doc_id", "same").join(same.select("same", F.col("x.doc_id").alias("node")), "same").join(found, "node", "left")

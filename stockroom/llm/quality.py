@@ -111,19 +111,35 @@ def train(labelled: DataFrame, per_label: int = 2000) -> QualityModel:
     return QualityModel(np.frombuffer(bytes(model["weights"][0]), "<f4"), float(model["bias"][0]))
 
 
+def probabilities(batch: pa.RecordBatch, column: str, weights: np.ndarray, bias: float) -> np.ndarray:
+    """Probability of label 1 for each text of a batch."""
+    out = [np.empty(0)]
+    for _, data, offsets in pieces(batch, column, 1 << 19):
+        entry, doc = features(data, offsets)
+        n = len(offsets) - 1
+        total = np.bincount(doc, weights[entry], n) / np.maximum(1, np.bincount(doc, minlength=n))
+        out.append(1 / (1 + np.exp(-np.clip(total + bias, -30, 30))))
+    return np.concatenate(out)
+
+
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and score (0 to 1, higher: label 1 likelier) of each text; null and empty texts score by the bias alone."""
     sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = sent.value
         for batch in batches:
-            out = [np.empty(0)]
-            for _, data, offsets in pieces(batch, "text", 1 << 19):
-                entry, doc = features(data, offsets)
-                n = len(offsets) - 1
-                total = np.bincount(doc, weights[entry], n) / np.maximum(1, np.bincount(doc, minlength=n))
-                out.append(1 / (1 + np.exp(-np.clip(total + bias, -30, 30))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(out))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(probabilities(batch, "text", *sent.value))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), with_line_end("text").alias("text")).mapInArrow(predict, "doc_id long, score double")
+
+
+def keep(docs: DataFrame, model: QualityModel, least: float = 0.7) -> DataFrame:
+    """The documents whose score is ``least`` or more, with all their columns and without a shuffle."""
+    sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.select(range(batch.num_columns - 1))
+            yield own.filter(pa.array(probabilities(batch, "_line", *sent.value) >= least))
+
+    return docs.withColumn("_line", with_line_end("text")).mapInArrow(good, docs.schema)
