@@ -9,7 +9,6 @@ before the next one reads it, so a lost executor repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockroom.llm import decontaminate, mixing, near_duplicates, quality, queries, sharding
 from stockroom.session import materialize
@@ -17,8 +16,7 @@ from stockroom.session import materialize
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose quality score is below 0.7."""
-    bad = quality.score(docs, queries.quality_model(spark, tables_dir)).where("score < 0.7")
-    return docs.join(bad.select(F.col("doc_id").alias("_bad")).distinct(), F.col("doc_id") == F.col("_bad"), "left_anti")
+    return quality.keep(docs, queries.quality_model(spark, tables_dir))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
