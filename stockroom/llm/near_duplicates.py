@@ -20,8 +20,8 @@ from stockroom.llm.textbuffer import mix, pieces, powers, shingles, with_line_en
 from stockroom.session import materialize
 
 WORDS = 5
-TABLES = 14  # sketches of a document
-KEPT = 3  # shingles in a sketch
+TABLES = 18  # sketches of a document
+KEPT = 4  # shingles in a sketch
 STEPS = 4  # second sketches tried with each first
 SEEDS = mix(np.arange(1, TABLES + 1, dtype=np.uint64))[:, None]
 
@@ -81,11 +81,11 @@ def similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """doc_id, a key of all the words, and the sketches (none for a text without words)."""
+    """doc_id, a key of all the words, the sketches (none for a text without words) and 16 bits of each word's hash."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same, keys = [], []
+            same, keys, short = [], [], []
             for _, data, offsets in pieces(batch, "text"):
                 hashes, first = words(data, offsets)
                 values, at = shingles(hashes, first, WORDS)
@@ -93,40 +93,42 @@ def sketched(docs: DataFrame) -> DataFrame:
                     word = hashes[first[d] : first[d + 1]]
                     whole = [(word * powers(len(word), base)).sum(dtype=np.uint64) for base in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)]
                     same.append(np.array([*whole, len(word)], np.uint64).tobytes())
+                    short.append((word >> np.uint64(48)).astype("<u2").tobytes())
                     keys.append(sketches(values[at[d] : at[d + 1]]).view(np.int64) if len(word) else [])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "same", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(short, pa.binary())], ["doc_id", "same", "keys", "words"])
 
     texts = docs.select(F.col("doc_id").cast("long"), with_line_end("text", lower=True).alias("text"))
-    return texts.mapInArrow(sketch, "doc_id long, same binary, keys array<long>")
+    return texts.mapInArrow(sketch, "doc_id long, same binary, keys array<long>, words binary")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of documents whose texts are similar."""
+def verified(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of documents that are similar by their words (doc_id, words)."""
+
+    def sequence(word: bytes) -> np.ndarray:
+        own = mix(np.frombuffer(word, "<u2").astype(np.uint64))
+        return shingles(own, np.array([0, len(own)]), WORDS)[0]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                sides = []
-                for name in ("text_a", "text_b"):
-                    sides.append([v[p[d] : p[d + 1]] for _, data, offsets in pieces(part, name) for v, p in [shingles(*words(data, offsets), WORDS)] for d in range(len(offsets) - 1)])
-                good = pa.array([similarity(x, y, threshold) >= threshold for x, y in zip(*sides)])
-                yield part.select(["a", "b"]).filter(good)
+            good = [similarity(sequence(x.as_py()), sequence(y.as_py()), threshold) >= threshold for x, y in zip(batch.column(2), batch.column(3))]
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").cast("long"), with_line_end("text", lower=True).alias("text"))
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(align, "a long, b long")
+    both = pairs.join(words.select(F.col("doc_id").alias("a"), F.col("words").alias("words_a")), "a")
+    both = both.join(words.select(F.col("doc_id").alias("b"), F.col("words").alias("words_b")), "b")
+    return both.select("a", "b", "words_a", "words_b").mapInArrow(align, "a long, b long")
 
 
-def led(rows: DataFrame, *key: str) -> DataFrame:
+def led(rows: DataFrame, threshold: float, *key: str) -> DataFrame:
     """Pairs (a, b) of each row's document with one document of its bucket, picked by a hash of bucket and document.
 
-    Documents of one component aren't paired.
+    Documents of one component aren't paired, nor those whose numbers of
+    words ``n`` rule out the similarity.
     """
-    first = F.min(F.struct(F.xxhash64("doc_id", *key).alias("h"), "doc_id", "component")).alias("first")
+    first = F.min(F.struct(F.xxhash64("doc_id", *key).alias("h"), "doc_id", "component", "n")).alias("first")
     leader = rows.groupBy(*key).agg(first, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     pairs = rows.join(leader, [*key]).where("component != first.component")
+    # Shingles are four fewer than words.
+    pairs = pairs.where(F.least("n", "first.n") >= threshold * F.greatest("n", "first.n") - WORDS)
     return pairs.select(F.least("doc_id", "first.doc_id").alias("a"), F.greatest("doc_id", "first.doc_id").alias("b")).distinct()
 
 
@@ -147,20 +149,21 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     own = materialize(sketched(docs), "sketches")
     with_words = own.where(F.size("keys") > 0)
-    same = with_words.groupBy("same").agg(F.min(F.struct("doc_id", "keys")).alias("x"))
-    tables = materialize(same.select("x.doc_id", F.col("x.doc_id").alias("component"), F.posexplode("x.keys").alias("place", "key")), "buckets")
-    links = materialize(verified(led(tables, "place", "key"), docs, threshold), "links")
+    bodies = with_words.select("doc_id", "words")
+    same = with_words.groupBy("same").agg(F.min(F.struct("doc_id", "keys", (F.length("words") / 2).cast("int").alias("n"))).alias("x"))
+    tables = materialize(same.select("x.doc_id", F.col("x.doc_id").alias("component"), "x.n", F.posexplode("x.keys").alias("place", "key")), "buckets")
+    links = materialize(verified(led(tables, threshold, "place", "key"), bodies, threshold), "links")
     found = components(links)
     # Documents of one bucket but different components meet again where two sketches agree.
-    named = same.select("x.doc_id", "x.keys").join(found, F.col("doc_id") == F.col("node"), "left")
-    named = named.select("doc_id", "keys", F.coalesce("component", "doc_id").alias("component"), F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("place"))
+    named = same.select("x.doc_id", "x.keys", "x.n").join(found, F.col("doc_id") == F.col("node"), "left")
+    named = named.select("doc_id", "n", "keys", F.coalesce("component", "doc_id").alias("component"), F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("place"))
     named = named.withColumn("key", F.get("keys", "place"))
-    mixed = named.groupBy("place", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high and n > 2")
+    mixed = named.groupBy("place", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows")).where("low < high and rows > 2")
     finer = named.join(mixed.select("place", "key"), ["place", "key"], "left_semi").withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(STEPS))))
-    finer = finer.select("doc_id", "component", F.xxhash64("place", "key", "step", F.get("keys", (F.col("place") + F.col("step")) % TABLES)).alias("both"))
-    again = led(finer, "both").join(links, ["a", "b"], "left_anti")
+    finer = finer.select("doc_id", "component", "n", F.xxhash64("place", "key", "step", F.get("keys", (F.col("place") + F.col("step")) % TABLES)).alias("both"))
+    again = led(finer, threshold, "both").join(links, ["a", "b"], "left_anti")
     tree = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    found = components(tree.union(verified(again, docs, threshold)))
+    found = components(tree.union(verified(again, bodies, threshold)))
     member = with_words.select("doc_id", "same").join(same.select("same", F.col("x.doc_id").alias("node")), "same").join(found, "node", "left")
     member = member.select("doc_id", F.coalesce("component", "node").alias("class_id"))
     alone = own.where(F.size("keys") == 0).select("doc_id", F.col("doc_id").alias("class_id"))

@@ -80,8 +80,12 @@ def rebalance(old: SlotMap, sizes: dict[int, tuple[int, int]], shards: int, slac
     held: dict[int, list[tuple[float, int, int]]] = {shard: [] for shard in range(shards)}
     moving = []
     for slot, own in parts.items():
-        for part, shard in enumerate(own):
-            held.get(shard, moving).append((sizes.get(slot, (0, 0))[0] / len(own), slot, part))
+        size = sizes.get(slot, (0, 0))[0]
+        if len(set(own)) == 1:  # parts on one shard stay together
+            held.get(own[0], moving).append((size, slot, -1))
+        else:
+            for part, shard in enumerate(own):
+                held.get(shard, moving).append((size / len(own), slot, part))
     fair = sum(s for s, _ in sizes.values()) / shards
     loads = []
     for shard, items in held.items():
@@ -95,7 +99,10 @@ def rebalance(old: SlotMap, sizes: dict[int, tuple[int, int]], shards: int, slac
     for size, slot, part in sorted(moving, reverse=True):
         load, shard = heapq.heappop(loads)
         heapq.heappush(loads, (load + size, shard))
-        parts[slot][part] = shard
+        if part < 0:
+            parts[slot] = [shard] * len(parts[slot])
+        else:
+            parts[slot][part] = shard
     return SlotMap(old.version + 1, shards, parts)
 
 
