@@ -1,8 +1,7 @@
 """Global ranks and running totals without funnelling rows into one task.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row to a
-single partition; that is kept for inputs whose row count is checked to
-be small.  Beyond that, :func:`rank_with_running_total` range-partitions
+single partition.  :func:`rank_with_running_total` range-partitions
 the rows on the ordering, pins that layout by writing it to the shared checkpoint folder (so
 both passes below see the same partitions), ranks and sums within each
 partition, and adds per-partition offsets computed from a table with one
@@ -16,11 +15,6 @@ from pyspark.sql import functions as F
 
 from stockroom.session import materialize
 
-# Inputs with at most this many rows are ranked by one window task: the
-# row-count check bounds what that task holds.
-SINGLE_TASK_MAX_ROWS = 100_000
-
-
 def rank_with_running_total(
     df: DataFrame,
     order_by: list[Column],
@@ -28,19 +22,11 @@ def rank_with_running_total(
     rank_col: str = "rank_no",
     running_col: str = "running_total",
     num_partitions: int | None = None,
-    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
 ) -> DataFrame:
     """Add a 1-based global rank (and the running sum of ``value``) in ``order_by`` order.
 
-    ``order_by`` must be a total order (end it with a unique key).  Inputs
-    of at most ``single_task_max_rows`` rows (checked) use one window task.
+    ``order_by`` must be a total order (end it with a unique key).
     """
-    if df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
-        w = Window.orderBy(*order_by)
-        out = df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
-        if value is not None:
-            out = out.withColumn(running_col, F.sum(F.col(value)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        return out
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = materialize(df.repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id()), "ranked")
@@ -65,28 +51,6 @@ def rank_with_running_total(
     return out.drop("_pid", "_local_rank", "_local_sum", "_n_off", "_s_off")
 
 
-def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, num_partitions: int | None = None) -> DataFrame:
-    """Add the largest ``value_col`` among rows with a smaller ``order_col`` (null for the first).
-
-    Same layout as :func:`rank_with_running_total`: range partitions on the
-    order (pinned in the checkpoint folder), a running max inside each partition,
-    and the max of all earlier partitions from a one-row-per-partition table.
-    """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = materialize(df.repartitionByRange(n, F.col(order_col)).withColumn("_pid", F.spark_partition_id()), "max-before")
-    local = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    with_local = laid_out.withColumn("_local_max", F.max(value_col).over(local))
-    stats = laid_out.groupBy("_pid").agg(F.max(value_col).alias("_m"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select("_pid", F.max("_m").over(before).alias("_off"))
-    joined = with_local.join(F.broadcast(offsets), "_pid")
-    prev = F.when(F.col("_local_max").isNull(), F.col("_off")).when(F.col("_off").isNull(), F.col("_local_max")).otherwise(
-        F.greatest("_local_max", "_off")
-    )
-    return joined.withColumn(out_col, prev).drop("_pid", "_local_max", "_off")
-
-
 def first_rows(df: DataFrame, cap: int) -> DataFrame:
     """At most ``cap`` rows of ``df``, taken in partition order without a single-task funnel.
 

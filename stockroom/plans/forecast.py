@@ -1,7 +1,7 @@
 """Daily net-sales forecast from the daily sales history.
 
 An additive model fitted with SQL aggregates over the (small) daily
-series: a linear trend over the recent history (``regr_slope`` /
+series: a linear trend over the whole history (``regr_slope`` /
 ``regr_intercept``), plus a weekday effect (mean residual per weekday),
 with a normal prediction band from the residual spread.  Days without
 orders count as zero sales.
@@ -19,20 +19,19 @@ from stockroom.settings import DEFAULT, Vocabulary
 def forecast_daily_net(
     detail: DataFrame,
     horizon_days: int = 28,
-    history_days: int = 364,
     z: float = 1.96,
     vocab: Vocabulary = DEFAULT,
 ) -> DataFrame:
     """Forecast ``net`` for the ``horizon_days`` days after the last day of ``detail``.
 
     Columns: day, weekday, horizon (1 = the day after the history), forecast_net,
-    lower, upper (``z`` residual standard deviations around the forecast).
+    lower, upper (``z`` residual standard deviations around the forecast).  The
+    ERP's zero date is no day of the history.
     """
-    d = detail.where(F.col("day").isNotNull()).select("day", F.col("net").cast("double").alias("net"))
-    last = d.agg(F.max("day")).scalar()
-    start = F.date_sub(last, history_days - 1)
+    d = detail.where(F.col("day") > F.lit("1899-12-30").cast("date")).select("day", F.col("net").cast("double").alias("net"))
+    last, start = d.agg(F.max("day")).scalar(), d.agg(F.min("day")).scalar()
     calendar = d.sparkSession.range(1).select(F.explode(F.sequence(start, last)).alias("day"))
-    hist = calendar.join(d.where(F.col("day") >= start), "day", "left").select(
+    hist = calendar.join(d, "day", "left").select(
         "day", F.coalesce(F.col("net"), F.lit(0.0)).alias("net"), F.datediff("day", start).alias("t")
     )
     slope = hist.agg(F.regr_slope("net", "t")).scalar()

@@ -152,13 +152,13 @@ def top_variants_by_month(groups: DataFrame, k: int = 10, vocab: Vocabulary = DE
     units = (
         groups.where(F.col("movement_type") == vocab.sale_type)
         .groupBy(month_start("movement_date").alias("month_start"), "variant_code")
-        .agg(F.sum("qty").alias("units"))
+        .agg(F.sum(F.col("qty").cast("decimal(18,3)")).alias("units"))
     )
     w = Window.partitionBy("month_start").orderBy(F.col("units").desc(), F.col("variant_code").asc())
     return (
         units.withColumn("rank_no", F.row_number().over(w).cast("int"))
         .where(F.col("rank_no") <= k)
-        .select("month_start", "rank_no", "variant_code", "units")
+        .select("month_start", "rank_no", "variant_code", F.col("units").cast("double").alias("units"))
     )
 
 

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def double_entered(ledger: DataFrame) -> DataFrame:
     """Groups of rows equal in every column but ``seq`` (nulls equal), with two or more rows.
 
@@ -30,47 +27,24 @@ def double_entered(ledger: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(ledger: DataFrame, max_days: int = 200_000) -> DataFrame:
+def late_arrivals(ledger: DataFrame) -> DataFrame:
     """Per movement day: rows, rows that arrived after a later day was recorded, and the largest lag.
 
-    A row is late when a row with a smaller ``seq`` has a later date; the
-    latest such date is the latest day whose *first* row arrived before
-    it.  So one aggregate gives each day's first ``seq`` (one row per
-    calendar day, checked against ``max_days``), its running latest day in
-    arrival order is a small lookup table, and every ledger row finds its
-    entry with a binary search inside its own task (Arrow batches), with no
-    global sort of the ledger.
+    A row is late if its ``seq`` exceeds the first ``seq`` of any later day,
+    and the day's last row lags most.  Both follow from a table with the
+    first and last ``seq`` of each day, which is as long as the calendar.
     """
     dated = ledger.where(F.col("movement_date").isNotNull()).select("seq", "movement_date")
-    firsts = dated.groupBy("movement_date").agg(F.min("seq").alias("first_seq"))
-    rows = firsts.limit(max_days + 1).collect()
-    if len(rows) > max_days:
-        raise ValueError(f"more than {max_days} distinct movement days")
-    epoch = dt.date(1970, 1, 1)
-    table = sorted((r.first_seq, (r.movement_date - epoch).days) for r in rows)
-    first_seqs = [s for s, _ in table]
-    latest = []
-    for _, day in table:
-        latest.append(day if not latest else max(latest[-1], day))
-    lookup = dated.sparkSession.sparkContext.broadcast((first_seqs, latest))
-
-    def lags(batches):
-        import numpy as np
-        import pandas as pd
-
-        seqs_sorted, latest_days = (np.asarray(x, dtype="int64") for x in lookup.value)
-        for pdf in batches:
-            seq = pdf["seq"].to_numpy(dtype="int64")
-            own = pd.to_datetime(pdf["movement_date"]).to_numpy().astype("datetime64[D]").astype("int64")
-            idx = np.searchsorted(seqs_sorted, seq, side="left") - 1
-            found = idx >= 0
-            lag = np.where(found, latest_days[np.where(found, idx, 0)] - own, 0)
-            yield pd.DataFrame({"movement_date": pdf["movement_date"], "lag": np.maximum(lag, 0)})
-
-    per_row = dated.mapInPandas(lags, "movement_date date, lag long")
-    g = per_row.groupBy("movement_date").agg(
-        F.count(F.lit(1)).alias("date_rows"),
-        F.count_if(F.col("lag") > 0).alias("late_rows"),
-        F.max("lag").cast("int").alias("max_lag_days"),
+    days = dated.groupBy("movement_date").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    later = Window.orderBy("movement_date").rowsBetween(1, Window.unboundedFollowing)
+    limits = days.select("movement_date", F.min("first_seq").over(later).alias("later_seq"))
+    # In arrival order, the latest day that began before each day's last row.
+    begun = days.select(F.col("first_seq").alias("seq"), F.col("movement_date").alias("begins"), F.lit(None).cast("date").alias("movement_date"))
+    ended = days.select(F.col("last_seq").alias("seq"), F.lit(None).cast("date").alias("begins"), "movement_date")
+    latest = F.max("begins").over(Window.orderBy("seq"))
+    lags = begun.union(ended).withColumn("latest", latest).where("movement_date is not null")
+    lags = lags.select("movement_date", F.datediff("latest", "movement_date").alias("max_lag_days"))
+    rows = dated.join(limits, "movement_date").groupBy("movement_date").agg(
+        F.count(F.lit(1)).alias("date_rows"), F.count_if(F.col("seq") > F.col("later_seq")).alias("late_rows")
     )
-    return g.where(F.col("late_rows") > 0).select("movement_date", "date_rows", "late_rows", "max_lag_days")
+    return rows.where("late_rows > 0").join(lags, "movement_date").select("movement_date", "date_rows", "late_rows", "max_lag_days")

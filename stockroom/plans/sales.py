@@ -27,6 +27,7 @@ from stockroom.functions.columns import (
     weekday_name,
 )
 from stockroom.operators.ordering import rank_with_running_total
+from stockroom.session import materialize
 from stockroom.settings import DEFAULT, Vocabulary
 
 DETAIL_COLUMNS = (
@@ -306,8 +307,8 @@ def order_counters(totals: DataFrame) -> DataFrame:
 def seller_totals(measures: DataFrame) -> DataFrame:
     """Sales and returns per cleaned seller, with the number of sale orders."""
     return measures.groupBy(F.col("seller_clean").alias("seller")).agg(
-        _z("net").cast("double").alias("sales"),
-        _z("returns").cast("double").alias("returns"),
+        _z("net").alias("sales"),
+        _z("returns").alias("returns"),
         _z("orders").alias("sale_orders"),
         _z("return_orders").alias("return_orders"),
     )
@@ -318,14 +319,14 @@ def seller_ranking(measures: DataFrame) -> DataFrame:
     s = seller_totals(measures).where(F.col("sale_orders") > 0)
     s = s.select("seller", (F.col("sales") - F.col("returns")).alias("net_sales"))
     ranked = rank_with_running_total(s, [F.col("net_sales").desc(), F.col("seller").asc()])
-    return ranked.select("seller", "net_sales", "rank_no")
+    return ranked.select("seller", F.col("net_sales").cast("double").alias("net_sales"), "rank_no")
 
 
 def dropped_seller_returns(measures: DataFrame) -> DataFrame:
     """Returns of sellers without any sale in the period (the ranking drops them)."""
     s = seller_totals(measures)
     return s.where((F.col("sale_orders") == 0) & (F.col("return_orders") > 0)).select(
-        "seller", F.col("return_orders").cast("bigint").alias("return_orders"), "returns"
+        "seller", F.col("return_orders").cast("bigint").alias("return_orders"), F.col("returns").cast("double").alias("returns")
     )
 
 
@@ -343,8 +344,8 @@ def monthly_seller_net(measures: DataFrame) -> DataFrame:
     """Sales, returns and net per (month, seller) with a sale that month."""
     m = measures.where(F.col("day").isNotNull())
     g = m.groupBy(month_start("day").alias("month_start"), F.col("seller_clean").alias("seller")).agg(
-        _z("net").cast("double").alias("sales"),
-        _z("returns").cast("double").alias("returns"),
+        _z("net").alias("sales"),
+        _z("returns").alias("returns"),
         _z("orders").alias("sale_orders"),
     )
     return g.where(F.col("sale_orders") > 0).select(
@@ -405,10 +406,10 @@ def period_report(
 ) -> dict[str, DataFrame]:
     """The six report sections from one read of each input.
 
-    The (day, seller) aggregate is persisted and shared by all sections.
+    The (day, seller) aggregate is written once and shared by all sections.
     """
-    measures = day_seller_measures(orders, start, end, vocab).persist()
-    by_day = daily_measures(orders, cash, start, end, vocab, measures).persist()
+    measures = materialize(day_seller_measures(orders, start, end, vocab), "day-seller")
+    by_day = materialize(daily_measures(orders, cash, start, end, vocab, measures), "days")
     detail = daily_detail(orders, cash, start, end, vocab, measures)
     totals = period_totals(by_day)
     return {

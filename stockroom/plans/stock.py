@@ -248,19 +248,24 @@ def stock_value_rollup(stock: DataFrame, by: str) -> DataFrame:
     )
 
 
-def running_balances(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+def exact_balances(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Balance of each variant after every counted movement, in arrival order.
 
     A keyed running sum that splits hot variants across partitions
     (:func:`running_sums_by_key`), so the shopping bag's movements are not
     summed in a single task.
     """
-    rows = cleaned_movements(ledger, vocab)
-    delta = F.coalesce(F.col("qty_in"), F.lit(0.0)) - F.coalesce(F.col("qty_out"), F.lit(0.0))
+    rows = stock_movements(ledger, vocab).select("seq", "variant_code", "movement_date", "qty_in", "qty_out")
+    delta = F.coalesce(F.col("qty_in"), F.lit(0)) - F.coalesce(F.col("qty_out"), F.lit(0))
     out = running_sums_by_key(rows, "variant_code", "seq", {"running_balance": delta})
     return out.select("seq", "variant_code", "movement_date", "running_balance")
 
 
+def running_balances(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """:func:`exact_balances` with the balance as a double."""
+    return exact_balances(ledger, vocab).withColumn("running_balance", F.col("running_balance").cast("double"))
+
+
 def stockout_intervals(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Maximal runs of consecutive movements with running balance <= 0, per variant.
 
@@ -268,7 +273,7 @@ def stockout_intervals(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFr
     up to it in its variant (a second keyed running sum); the runs are then
     one aggregate, combined map-side.
     """
-    rb = running_balances(ledger, vocab).withColumn("_out", F.col("running_balance") <= 0)
+    rb = exact_balances(ledger, vocab).withColumn("_out", F.col("running_balance") <= 0)
     numbered = running_sums_by_key(rb, "variant_code", "seq", {"_run": F.when(F.col("_out"), 0).otherwise(1)})
     runs = numbered.where("_out").groupBy("variant_code", "_run").agg(
         F.min("seq").alias("start_seq"),
@@ -276,7 +281,7 @@ def stockout_intervals(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFr
         F.min_by("movement_date", "seq").alias("start_date"),
         F.max_by("movement_date", "seq").alias("end_date"),
         F.count(F.lit(1)).alias("movements"),
-        F.min("running_balance").alias("min_balance"),
+        F.min("running_balance").cast("double").alias("min_balance"),
     )
     return runs.select("variant_code", "start_seq", "end_seq", "start_date", "end_date", "movements", "min_balance")
 

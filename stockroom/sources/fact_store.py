@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,7 @@ class RunRecord:
     duration_seconds: float = 0.0
     updates: int | None = None
     inserts: int | None = None
-    parts: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, str] | None = None  # None: those of the version before; empty: no rows
     # time.monotonic() at the run's start; the duration is taken at commit.
     clock_start: float | None = None
 
@@ -147,8 +147,8 @@ class VersionedTable:
         commit_no = (last["commit_no"] + 1) if last is not None else 1
         if record.clock_start is not None:
             record.duration_seconds = time.monotonic() - record.clock_start
-        if not record.parts and last is not None and record.mode != "full":
-            record.parts = dict(last["parts"] or {})
+        if record.parts is None:
+            record.parts = dict(last["parts"] or {}) if last is not None else {}
         values = {
             "commit_no": commit_no,
             "run_id": run_id or f"{record.started_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}",

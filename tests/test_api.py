@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from stockroom.operators.ledger import drop_empty_placeholders, select_returns, select_sales
-from stockroom.operators.ordering import max_before, rank_with_running_total
+from stockroom.operators.ordering import rank_with_running_total
 from stockroom.plans import sales
 from stockroom.sources.labels import STOCK_LABELS, select_labelled
 from stockroom.sources.tables import read_source
@@ -52,11 +51,10 @@ def test_sales_and_returns_split(spark):
     assert sorted(r[0] for r in drop_empty_placeholders(per).collect()) == ["A-1", "B_UNICO"]
 
 
-@pytest.mark.parametrize("single_task_max_rows", [0, 100_000])
-def test_global_rank_and_running_total(spark, single_task_max_rows):
+def test_global_rank_and_running_total(spark):
     df = spark.range(0, 500, 1, 7).select(F.col("id"), (F.col("id") % 13).cast("double").alias("v"))
     ranked = rank_with_running_total(
-        df, [F.col("v").desc(), F.col("id").asc()], value="v", single_task_max_rows=single_task_max_rows
+        df, [F.col("v").desc(), F.col("id").asc()], value="v"
     ).collect()
     order = sorted(((r.v, r.id) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     by_rank = {r.rank_no: r for r in ranked}
@@ -66,16 +64,6 @@ def test_global_rank_and_running_total(spark, single_task_max_rows):
         assert by_rank[i].id == idx and abs(by_rank[i].running_total - running) < 1e-9
 
 
-def test_max_before(spark):
-    rows = [(i, (i * 37) % 11) for i in range(200)]
-    df = spark.createDataFrame(rows, "seq long, v long").repartition(5)
-    got = {r.seq: r.m for r in max_before(df, "seq", "v", "m").collect()}
-    best = None
-    for s, v in rows:
-        assert got[s] == best
-        best = v if best is None else max(best, v)
-
-
 def test_read_source_parquet(spark):
     df = read_source(spark, data_dir("sf0.001"), "brands", ["brand_code"])
     assert df.columns == ["brand_code"] and df.count() > 0
