@@ -189,14 +189,14 @@ def abc_classes(outflow: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     rev = (
         outflow.where((F.col("movement_type") == vocab.sale_type) & F.col("product_code").isNotNull())
         .groupBy("product_code")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum(F.col("revenue").cast("decimal(18,2)")).alias("revenue"))  # exact, in any order of rows
     )
     total = rev.agg(F.sum("revenue")).scalar()
     ranked = rank_with_running_total(rev, [F.col("revenue").desc(), F.col("product_code").asc()], value="revenue")
-    share = F.when(total > 0, F.col("running_total") / total)
+    share = F.when(total > 0, F.col("running_total").cast("double") / total.cast("double"))
     cls = F.when(F.col("cumulative_share") <= 0.80, "A").when(F.col("cumulative_share") <= 0.95, "B").otherwise("C")
     return ranked.withColumn("cumulative_share", share).select(
-        "product_code", "revenue", "rank_no", "cumulative_share", cls.alias("abc_class")
+        "product_code", F.col("revenue").cast("double").alias("revenue"), "rank_no", "cumulative_share", cls.alias("abc_class")
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -21,6 +22,7 @@ from stockroom.functions.columns import has_marker, month_start, round2
 from stockroom.operators.dimension import DIMENSION_COLUMNS
 from stockroom.plans import outflow as outflow_plan
 from stockroom.plans import sales as sales_plan
+from stockroom.session import materialize
 from stockroom.settings import DEFAULT, Vocabulary
 from stockroom.sources.fact_store import RunRecord, VersionedTable
 
@@ -223,7 +225,7 @@ def refresh_outflow(
     cutoff = load_cutoff(now, last["started_at"] if last is not None else None, days)
     dim = dimension_snapshot(spark, dimension_path, build_dimension, mode == "incremental", now)
     window = load_window(ledger, cutoff)
-    new = outflow_plan.outflow_report(window, dim, vocab).persist()
+    new = materialize(outflow_plan.outflow_report(window, dim, vocab), "outflow-window")
     processed = new.count()
     record = RunRecord(started_at=now, mode=mode, records_processed=processed, clock_start=clock)
     if mode != "incremental":
@@ -235,15 +237,12 @@ def refresh_outflow(
         target.commit(record)
     else:
         months = {r[0] for r in new.select(month_start("movement_date").cast("string")).distinct().collect()}
-        old = target.read(only_parts=months).persist()
+        old = target.read(only_parts=months)
         counts = upsert_counts(old, new, OUTFLOW_KEYS).collect()[0]
-        merged = upsert_by_key(old, new, OUTFLOW_KEYS).persist()
+        merged = materialize(upsert_by_key(old, new, OUTFLOW_KEYS), "outflow-merged")
         record.updates, record.inserts = int(counts["updates"]), int(counts["inserts"])
         record.total_records = last["total_records"] - old.count() + merged.count()
         target.write(merged, record, replace_all=False)
-        merged.unpersist()
-        old.unpersist()
-    new.unpersist()
     return record
 
 
@@ -360,10 +359,9 @@ def merge_fact(
     """
     clock = time.monotonic()
     store = VersionedTable(spark, path, schema, partition_by=month_start("day"))
-    rows = rows.persist()
+    rows = materialize(rows, "fact-rows")
     n = rows.count()
     if n == 0 and skip_empty:
-        rows.unpersist()
         return None
     months = {r[0] for r in rows.select(month_start("day").cast("string")).distinct().collect()}
     old = store.read(only_parts=months)
@@ -373,9 +371,8 @@ def merge_fact(
     merged = keep_last(new, keys, "_batch").drop("_batch")
     record = RunRecord(started_at=now, mode="merge", records_processed=n, clock_start=clock)
     store.write(merged, record, replace_all=False)
-    rows.unpersist()
     if csv_path is not None:
         from stockroom.sources.csv_io import write_fact_csv
 
-        write_fact_csv(store.read(), csv_path, decimals=2)
+        write_fact_csv(store.read(), f"{csv_path.rstrip('/')}/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}", decimals=2)
     return record

@@ -177,3 +177,29 @@ def test_late_cancellation_cases(spark, tmp_path):
         target = refresh.outflow_table(spark, f"{base}/t").read()
         row = target.where((F.col("variant_code") == "P1-M") & (F.col("movement_date") == F.lit(day("2024-01-02"))) & (F.col("movement_type") == "VENDA")).collect()
         assert [r.qty for r in row] == [expected_qty]
+
+
+def test_balance_of_fractions_reaches_zero_exactly(spark):
+    from stockroom.plans.stock import stockout_intervals
+
+    moves = [("0.1", "0"), ("0.2", "0"), ("0", "0.3")]
+    rows = [{"seq": i, "product_code": "1", "variant_code": "1-01", "history": "VENDA PDV", "qty_in": a, "qty_out": b} for i, (a, b) in enumerate(moves)]
+    assert [(r.start_seq, r.min_balance) for r in stockout_intervals(frames.ledger(spark, rows)).collect()] == [(2, 0.0)]
+
+
+def test_sellers_tie_exactly(spark):
+    from stockroom.plans.sales import day_seller_measures, seller_ranking
+
+    rows = [("VENDA SEPD", "B", "0.3"), ("TROCA_MERC", "B", "0.1"), ("VENDA SEPD", "A", "0.2")]
+    orders = frames.orders(spark, [{"order_id": i, "status": s, "seller": who, "final_amount": x, "sold_at": frames.ts("2024-01-02 10:00:00")} for i, (s, who, x) in enumerate(rows)])
+    ranked = seller_ranking(day_seller_measures(orders)).collect()
+    assert [(r.rank_no, r.seller) for r in sorted(ranked, key=lambda r: r.rank_no)] == [(1, "A"), (2, "B")]
+
+
+def test_late_rows_by_first_arrivals(spark):
+    from stockroom.plans.quality import late_arrivals
+
+    days = ["2024-01-01", "2024-01-03", "2024-01-02", "2024-01-01", "2024-01-03"]
+    rows = [{"seq": i, "movement_date": frames.day(d)} for i, d in enumerate(days)]
+    found = {str(r.movement_date): (r.date_rows, r.late_rows, r.max_lag_days) for r in late_arrivals(frames.ledger(spark, rows)).collect()}
+    assert found == {"2024-01-01": (2, 1, 2), "2024-01-02": (1, 1, 1)}

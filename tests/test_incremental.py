@@ -114,13 +114,13 @@ def test_daily_fact_refresh(spark, tables, tmp_path):
     o, c = inputs.orders(spark, tables), inputs.cash(spark, tables)
     d1, d2 = dt.date(2023, 6, 30), dt.date(2024, 3, 1)
     path, schema = str(tmp_path / "fact"), refresh.DAILY_FACT_SCHEMA
-    refresh.merge_fact(spark, path, schema, refresh.daily_fact_rows(o, c, end=d1), ["day"], dt.datetime(2023, 7, 1), csv_path=str(tmp_path / "c1"))
-    refresh.merge_fact(spark, path, schema, refresh.daily_fact_rows(o, c, start=d2), ["day"], dt.datetime(2024, 3, 2), csv_path=str(tmp_path / "c2"))
+    refresh.merge_fact(spark, path, schema, refresh.daily_fact_rows(o, c, end=d1), ["day"], dt.datetime(2023, 7, 1), csv_path=str(tmp_path / "csv"))
+    refresh.merge_fact(spark, path, schema, refresh.daily_fact_rows(o, c, start=d2), ["day"], dt.datetime(2024, 3, 2), csv_path=str(tmp_path / "csv"))
     fact = VersionedTable(spark, path, schema).read()
     expected = refresh.daily_fact_rows(o, c, end=d1).unionByName(refresh.daily_fact_rows(o, c, start=d2))
     assert _bag(fact) == _bag(expected)
     assert fact.groupBy("day").count().where("count > 1").count() == 0
-    csv = spark.read.option("header", True).csv(str(tmp_path / "c2"))
+    csv = spark.read.option("header", True).csv(str(tmp_path / "csv" / "20240302T*"))
     sample = csv.where(F.col("net") != "0.00").first()
     assert len(sample.day) == 10 and len(sample.net.split(".")[1]) == 2
     # Replacing days: a rerun of run 2 over a wider window wins for every day it recomputes.
