@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.textbuffer import mix, pieces, with_line_end
@@ -102,12 +102,19 @@ def train(labelled: DataFrame, per_language: int = 500, centroids: int = 4, outl
     return LanguageModel(idf, list(found["lang"]), matrix, found["least"].to_numpy(np.float64))
 
 
-def sampled(rows: DataFrame, label: str, most: int) -> DataFrame:
-    """At most ``most`` rows of each label, chosen by a hash of the text."""
-    from pyspark.sql import Window
+def sampled(rows: DataFrame, label: str, most: int, of: str = "text") -> DataFrame:
+    """At most ``most`` different values of column ``of`` for each label, those with the smallest hashes.
 
-    order = Window.partitionBy(label).orderBy(F.xxhash64("text"), "text")
-    return rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most).drop("_n")
+    Labels are not null.  Values whose hash is too large to be chosen are left
+    out before any shuffle, so no task receives more than about twice ``most``.
+    """
+    own = rows.select(label, of, F.xxhash64(of).alias("_hash"))
+    counts = own.groupBy(label).agg(F.approx_count_distinct("_hash").alias("_values"))
+    # One row per label, of which a model learns a few.
+    near = own.join(F.broadcast(counts), label).where((F.col("_hash").cast("double") + 2.0**63) / 2.0**64 * F.col("_values") < 1.5 * most)
+    near = near.groupBy(label, "_hash").agg(F.first(of).alias(of))
+    order = Window.partitionBy(label).orderBy("_hash")
+    return near.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most).select(label, of)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -57,17 +57,26 @@ def planned(docs: DataFrame, shards: int = 32, seed: int = 11, weights: tuple[in
     targets = targets.withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.lit(BLOCKS) * F.col("source_size") / F.greatest(every, F.lit(1)))))
     passes = F.when(F.col("source_size") > 0, F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(MOST))).otherwise(0)
     targets = materialize(targets.withColumn("passes", passes.cast("int")).withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long")), "targets")
-    dealt = rows.join(targets, rows["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-    dealt = dealt.withColumn("block", F.pmod("key", "blocks"))
+
+    def dealt_by(table: DataFrame) -> DataFrame:
+        """All rows with what ``table`` says of their source; it is read from files, so Spark knows it to be small."""
+        return rows.join(table, rows["source"].eqNullSafe(table["source"])).drop(table["source"]).withColumn("block", F.pmod("key", "blocks"))
 
     # Whole blocks up to the rest of the target, then documents of the next block, then small ones that still fit.
-    sums = dealt.groupBy("no", "block", "rest").agg(F.sum("size").alias("words"))
+    sums = dealt_by(targets).groupBy("no", "block", "rest").agg(F.sum("size").alias("words"))
     sums = sums.withColumn("start", F.sum("words").over(Window.partitionBy("no").orderBy("block")) - F.col("words"))
     cut = sums.where("start <= rest and start + words > rest").select("no", F.col("block").alias("last"), "start")
-    dealt = materialize(dealt.join(cut, "no", "left").withColumn("last", F.coalesce("last", "blocks")), "dealt")
-    edge = dealt.where("block = last and size > 0").withColumn("sum", F.col("start") + F.sum("size").over(Window.partitionBy("no").orderBy("key")))
+    limits = materialize(targets.join(cut, "no", "left").withColumn("last", F.coalesce("last", "blocks")), "limits")
+    dealt = materialize(dealt_by(limits), "dealt")
+    # A block grows with the corpus, so its running sum is taken in cells.
+    edge = dealt.where("block = last and size > 0").withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(BLOCKS)))
+    cells = edge.groupBy("no", "cell").agg(F.sum("size").alias("words"))
+    cells = cells.select("no", "cell", (F.sum("words").over(Window.partitionBy("no").orderBy("cell")) - F.col("words")).alias("before"))
+    within = F.sum("size").over(Window.partitionBy("no", "cell").orderBy("key"))
+    edge = edge.join(cells, ["no", "cell"]).withColumn("sum", F.col("start") + F.col("before") + within)
     chosen = edge.where("sum <= rest").select("no", "key", "size")
     reached = edge.groupBy("no").agg(F.coalesce(F.max(F.when(F.col("sum") <= F.col("rest"), F.col("sum"))), F.first("start")).alias("sum"))
+    reached = materialize(reached, "reached")
     open_ = dealt.where("size > 0 and block >= last").join(chosen.select("no", "key"), ["no", "key"], "left_anti").join(reached, "no").where("size <= rest - sum")
     classes = open_.groupBy("no", "rest", "sum", F.floor(F.log2("size") * 4).alias("class")).agg(F.min(F.struct("key", "size")).alias("x"))
     classes = classes.groupBy("no", "rest", "sum").agg(F.sort_array(F.collect_list(F.struct("x.size", "x.key")), asc=False).alias("xs"))

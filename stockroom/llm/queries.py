@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import decontaminate, language, licenses, mixing, near_duplicates, near_vectors, quality, repeats, sharding, tokens
+from stockroom.session import materialize
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,10 +36,10 @@ def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_model(spark: SparkSession, tables_dir: str, per_label: int = 2000) -> quality.QualityModel:
     """Trained on at most ``per_label`` labelled documents of each label outside the held-out fold."""
     labels = table(spark, tables_dir, "labels").where(fold("doc_id", 4) != 2).where("quality in (0, 1)")
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).select("doc_id", "quality")
+    chosen = language.sampled(labels, "quality", per_label, "doc_id")
     # Two labels of per_label rows at most: small enough to send to every task.
-    return quality.train(table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), per_label)
+    texts = table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return quality.train(materialize(texts, "labelled"), per_label)
 
 
 def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
