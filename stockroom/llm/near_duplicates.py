@@ -118,17 +118,21 @@ def verified(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
     return both.select("a", "b", "words_a", "words_b").mapInArrow(align, "a long, b long")
 
 
-def led(rows: DataFrame, threshold: float, *key: str) -> DataFrame:
+def led(rows: DataFrame, threshold: float, *key: str, once: bool = False) -> DataFrame:
     """Pairs (a, b) of each row's document with one document of its bucket, picked by a hash of bucket and document.
 
-    Documents of one component aren't paired, nor those whose numbers of
+    With ``once``, the hash is that of the document alone and each document
+    is paired only with the smallest of those that lead its buckets, which
+    tends to be the same one all over a group.  Documents of one component aren't paired, nor those whose numbers of
     words ``n`` rule out the similarity.
     """
-    first = F.min(F.struct(F.xxhash64("doc_id", *key).alias("h"), "doc_id", "component", "n")).alias("first")
+    first = F.min(F.struct(F.xxhash64("doc_id", *(() if once else key)).alias("h"), "doc_id", "component", "n")).alias("first")
     leader = rows.groupBy(*key).agg(first, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     pairs = rows.join(leader, [*key]).where("component != first.component")
     # Shingles are four fewer than words.
     pairs = pairs.where(F.least("n", "first.n") >= threshold * F.greatest("n", "first.n") - WORDS)
+    if once:
+        pairs = pairs.groupBy("doc_id").agg(F.min("first").alias("first"))
     return pairs.select(F.least("doc_id", "first.doc_id").alias("a"), F.greatest("doc_id", "first.doc_id").alias("b")).distinct()
 
 
@@ -142,18 +146,22 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Null texts and texts without words stand alone.  Rows with equal ids give
     equal rows.
 
-    A document is compared with one document of each bucket, another in each
-    table, so a large group of copies costs no more than its size.  Where that
-    leaves a bucket in several components, its documents are compared with
-    those of other components that share a second sketch.
+    A document is first compared with one other, the same for most of a group,
+    so a large group of copies costs no more than its size.  Where that leaves
+    a bucket in several components, its documents are compared with one of the
+    bucket, another in each table, and then with those of other components
+    that share a second sketch.
     """
     own = materialize(sketched(docs), "sketches")
     with_words = own.where(F.size("keys") > 0)
     bodies = with_words.select("doc_id", "words")
     same = with_words.groupBy("same").agg(F.min(F.struct("doc_id", "keys", (F.length("words") / 2).cast("int").alias("n"))).alias("x"))
-    tables = materialize(same.select("x.doc_id", F.col("x.doc_id").alias("component"), "x.n", F.posexplode("x.keys").alias("place", "key")), "buckets")
-    links = materialize(verified(led(tables, threshold, "place", "key"), bodies, threshold), "links")
-    found = components(links)
+    tables = materialize(same.select("x.doc_id", "x.n", F.posexplode("x.keys").alias("place", "key")), "buckets")
+    links = verified(led(tables.withColumn("component", F.col("doc_id")), threshold, "place", "key", once=True), bodies, threshold)
+    found = components(materialize(links, "links"))
+    apart = tables.join(found, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
+    links = verified(led(apart, threshold, "place", "key"), bodies, threshold)
+    found = components(materialize(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links), "links"))
     # Documents of one bucket but different components meet again where two sketches agree.
     named = same.select("x.doc_id", "x.keys", "x.n").join(found, F.col("doc_id") == F.col("node"), "left")
     named = named.select("doc_id", "n", "keys", F.coalesce("component", "doc_id").alias("component"), F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("place"))
@@ -161,7 +169,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     mixed = named.groupBy("place", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows")).where("low < high and rows > 2")
     finer = named.join(mixed.select("place", "key"), ["place", "key"], "left_semi").withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(STEPS))))
     finer = finer.select("doc_id", "component", "n", F.xxhash64("place", "key", "step", F.get("keys", (F.col("place") + F.col("step")) % TABLES)).alias("both"))
-    again = led(finer, threshold, "both").join(links, ["a", "b"], "left_anti")
+    again = led(finer, threshold, "both")
     tree = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
     found = components(tree.union(verified(again, bodies, threshold)))
     member = with_words.select("doc_id", "same").join(same.select("same", F.col("x.doc_id").alias("node")), "same").join(found, "node", "left")
