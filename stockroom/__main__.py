@@ -20,10 +20,11 @@ from stockroom.jobs import (
     sales_jobs,
     source_jobs,
     stock_jobs,
+    store_jobs,
     stream_jobs,
 )
 
-MODULES = (stock_jobs, outflow_jobs, sales_jobs, catalog_jobs, refresh_jobs, source_jobs, quality_jobs, stream_jobs)
+MODULES = (stock_jobs, outflow_jobs, sales_jobs, catalog_jobs, refresh_jobs, source_jobs, quality_jobs, stream_jobs, store_jobs)
 
 
 def available_jobs() -> dict:

@@ -245,9 +245,9 @@ def dead_stock(balances: DataFrame, groups: DataFrame, as_of: dt.date, days: int
         (F.col("movement_type") == vocab.sale_type) & (F.col("qty") > 0) & (F.col("movement_date") <= F.lit(as_of))
     )
     last = sales.groupBy("variant_code").agg(F.max("movement_date").alias("last_sale_date"))
-    recent = sales.where(_window_days("movement_date", as_of, days)).select("variant_code").distinct()
     stocked = balances.where(F.col("balance") > 0).select("variant_code", "product_code", "balance")
-    return stocked.join(recent, "variant_code", "left_anti").join(last, "variant_code", "left")
+    idle = F.col("last_sale_date").isNull() | (F.col("last_sale_date") <= F.date_sub(F.lit(as_of).cast("date"), days))
+    return stocked.join(last, "variant_code", "left").where(idle)
 
 
 def top_selling_variants(moves: DataFrame, k: int = 20, vocab: Vocabulary = DEFAULT) -> DataFrame:

@@ -119,12 +119,14 @@ def combine_variant_groups(
     """Per-variant stock from :func:`variant_groups`, with the inclusion rule applied.
 
     Product-inclusion groups of products that have a variant inclusion are
-    dropped (an anti-join of small aggregated tables), then each variant's
-    groups combine: sums add up, first values follow the smallest ``seq``.
+    dropped (a window over each product's groups, so the ledger is read
+    once), then each variant's groups combine: sums add up, first values
+    follow the smallest ``seq``.
     """
-    graded = groups.where(F.col("has_grade")).select("product_code").distinct()
-    inclusions = groups.where(F.col("cls") == "product_inclusion").join(graded, "product_code", "left_anti")
-    live = groups.where(F.col("cls") != "product_inclusion").unionByName(inclusions)
+    # Groups without a product are spread by variant; the rule never drops them.
+    product = Window.partitionBy(F.col("product_code").isNull(), F.coalesce("product_code", "variant_code"))
+    superseded = (F.col("cls") == "product_inclusion") & F.col("product_code").isNotNull() & F.col("_graded")
+    live = groups.withColumn("_graded", F.max("has_grade").over(product)).where(~superseded).drop("_graded")
     aggs = [
         F.sum("sum_in").alias("sum_in"),
         F.sum("sum_out").alias("sum_out"),
@@ -318,8 +320,7 @@ def month_end_balances(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFr
 def ledger_audit(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Rows affected by each cleaning and classification rule, in pipeline order.
 
-    Each rule is one aggregate over a ledger scan; the eight one-row results
-    are stacked with ``unionByName``.
+    Rules that look at the same rows share one aggregate.
     """
     flagged = with_markers(ledger, vocab)
     moving = F.coalesce((F.col("qty_in") > 0) | (F.col("qty_out") > 0), F.lit(False))
@@ -327,23 +328,27 @@ def ledger_audit(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     kept = fill_variant_code(keep_real_movements(drop_stocktakes(ledger, vocab)), vocab)
     placeholder_zero = F.col("variant_code").contains(vocab.placeholder_suffix) & (F.col("balance") == 0)
     moves = classify_movements(ledger, vocab)
-    counts = [
-        ("stocktakes", flagged.agg(F.count_if("is_stocktake").alias("n"))),
-        ("empty_rows", flagged.agg(F.count_if(~F.col("is_stocktake") & ~moving).alias("n"))),
-        ("blank_variants", flagged.agg(F.count_if(~F.col("is_stocktake") & moving & blank).alias("n"))),
-        ("superseded_inclusions", superseded_inclusions(kept, vocab).agg(F.count(F.lit(1)).alias("n"))),
-        (
-            "empty_placeholders",
-            variant_balances(ledger, vocab, clip_placeholders=False).agg(F.count_if(placeholder_zero).alias("n")),
+    kept_row = ~F.col("is_stocktake") & moving
+    shared = [
+        flagged.agg(
+            F.count_if("is_stocktake").alias("stocktakes"),
+            F.count_if(~F.col("is_stocktake") & ~moving).alias("empty_rows"),
+            F.count_if(kept_row & blank).alias("blank_variants"),
+        ),
+        superseded_inclusions(kept, vocab).agg(F.count(F.lit(1)).alias("superseded_inclusions")),
+        variant_balances(ledger, vocab, clip_placeholders=False).agg(F.count_if(placeholder_zero).alias("empty_placeholders")),
+        cancelled_order_numbers(ledger, vocab).agg(F.count(F.lit(1)).alias("cancelled_orders")),
+        moves.agg(
+            F.count_if(F.col("movement_type") == vocab.sale_type).alias("sale_rows"),
+            F.count_if(F.col("movement_type") == vocab.return_type).alias("return_rows"),
         ),
-        ("cancelled_orders", cancelled_order_numbers(ledger, vocab).agg(F.count(F.lit(1)).alias("n"))),
-        ("sale_rows", moves.agg(F.count_if(F.col("movement_type") == vocab.sale_type).alias("n"))),
-        ("return_rows", moves.agg(F.count_if(F.col("movement_type") == vocab.return_type).alias("n"))),
     ]
-    out = None
-    for i, (rule, df) in enumerate(counts):
-        row = df.select(
-            F.lit(rule).alias("rule"), F.lit(i + 1).cast("int").alias("rule_no"), F.col("n").cast("bigint").alias("row_count")
-        )
-        out = row if out is None else out.unionByName(row)
+    out, rule_no = None, 0
+    for counts in shared:
+        rows = []
+        for rule in counts.columns:
+            rule_no += 1
+            rows.append(F.struct(F.lit(rule).alias("rule"), F.lit(rule_no).alias("rule_no"), F.col(rule).alias("row_count")))
+        part = counts.select(F.inline(F.array(*rows)))
+        out = part if out is None else out.unionByName(part)
     return out

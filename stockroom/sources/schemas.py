@@ -86,6 +86,23 @@ TABLES: dict[str, T.StructType] = {
     "product_subgroups": PRODUCT_SUBGROUPS,
 }
 
+STORE_TRANSFERS = _struct(
+    ("booking_id", T.LongType()),
+    ("transfer_no", T.LongType()),
+    ("booked_at", T.TimestampNTZType()),
+    ("store", S),
+    ("other_store", S),
+    ("direction", S),
+    ("product_code", S),
+    ("variant_code", S),
+    ("qty", QUANTITY),
+)
+
+PICKUP_HANDOVERS = _struct(("handover_id", T.LongType()), ("order_no", S), ("store", S), ("handed_at", T.TimestampNTZType()))
+
+# Logs that the stores keep beside the ERP; snapshots and manifests leave them out.
+STORE_LOGS: dict[str, T.StructType] = {"store_transfers": STORE_TRANSFERS, "pickup_handovers": PICKUP_HANDOVERS}
+
 # Row caps under which a lookup may be broadcast to every executor.  The
 # three code lookups are fixed-size; anything that grows with the data is
 # left to the optimizer's size statistics and AQE.

@@ -26,7 +26,7 @@ def read_table(
     columns: Iterable[str] | None = None,
 ) -> DataFrame:
     """Read one extract with its declared schema, optionally a column subset."""
-    schema = schemas.TABLES.get(name)
+    schema = schemas.TABLES.get(name) or schemas.STORE_LOGS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
