@@ -35,3 +35,8 @@ def stocktake_shrinkage_by_store_month(spark: SparkSession, tables_dir: str) ->
 def restock_from_other_stores(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
     """Variants that a store sells but has run out of while another store has stock."""
     return stores.restock_proposals(inputs.ledger(spark, tables_dir), inputs.last_movement_day(spark, tables_dir), days)
+
+
+def order_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders without goods leaving, goods leaving without a sale order, and differing units."""
+    return stores.order_differences(inputs.orders(spark, tables_dir), inputs.ledger(spark, tables_dir))

@@ -120,7 +120,7 @@ def classify_movements(
     also match (for cancellations seen only within a load window).
 
     One scan of the ledger produces both types (``explode``); only the
-    pickup and return candidates go through the null-safe anti-join against
+    pickup and return candidates go through the anti-join against
     the cancelled orders, so point-of-sale sales are never shuffled.
     """
     if cancelled is None:
@@ -147,10 +147,19 @@ def classify_movements(
     cancelled_keys = cancelled.select(
         F.col("order_no").alias("_cancelled_no"), *[F.col(c).alias(f"_cancelled_{c}") for c in scope]
     )
-    cond = exploded["order_no"].eqNullSafe(cancelled_keys["_cancelled_no"])
-    for c in scope:
-        cond = cond & (exploded[c] == cancelled_keys[f"_cancelled_{c}"])
-    checked = exploded.where(needs_check).join(cancelled_keys, cond, "left_anti")
+    checked = exploded.where(needs_check)
+    if scope:
+        cond = checked["order_no"].eqNullSafe(cancelled_keys["_cancelled_no"])
+        for c in scope:
+            cond = cond & (checked[c] == cancelled_keys[f"_cancelled_{c}"])
+        checked = checked.join(cancelled_keys, cond, "left_anti")
+    else:
+        # One value decides about all null order numbers; in the join they are
+        # spread by a key that matches nothing instead of meeting in one task.
+        null_cancelled = cancelled_keys.agg(F.count_if(F.col("_cancelled_no").isNull()).alias("n")).scalar() > 0
+        spread = F.coalesce(F.col("order_no"), F.concat(F.lit("\0"), F.col("seq").cast("string")))
+        checked = checked.where(F.col("order_no").isNotNull() | ~null_cancelled).withColumn("_order", spread)
+        checked = checked.join(cancelled_keys, F.col("_order") == F.col("_cancelled_no"), "left_anti").drop("_order")
     free = exploded.where(~needs_check)
     return free.unionByName(checked).drop("is_pos_sale")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.columns import has_marker, month_start, normalized, ratio_or_null
 from stockroom.operators.ledger import with_markers
 from stockroom.plans import outflow, stock
+from stockroom.plans.sales import role_of
 from stockroom.settings import DEFAULT, Vocabulary
 
 
@@ -126,3 +127,24 @@ def restock_proposals(ledger: DataFrame, last_day: dt.date, days: int = 90, voca
     )
     need = sold.join(givers, "variant_code").where(~F.array_contains("stores", F.col("store")))
     return need.select("store", "variant_code", "sold", F.col("most.store").alias("from_store"), (-F.col("most.less")).alias("available"), "other_stores")
+
+
+def order_differences(orders: DataFrame, ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Order numbers where sale orders and the goods that left disagree, compared in exact decimals."""
+    status = normalized("status")
+    shipped = F.when(status == vocab.shipped_qty_status, F.col("shipped_qty")).otherwise(F.col("item_count"))
+    sale = F.coalesce(role_of(status, vocab) == "sale", F.lit(False))
+    headers = orders.select(
+        F.col("order_id").cast("string").alias("order_no"), status.alias("status_norm"), sale.alias("is_sale"),
+        F.when(sale, F.coalesce(shipped, F.lit(0))).otherwise(0).alias("ordered"),
+    )
+    moves = outflow.movements(ledger, vocab).where((F.col("movement_type") == vocab.sale_type) & F.col("order_no").isNotNull())
+    left = moves.groupBy("order_no").agg(total("qty").alias("moved"))
+    both = headers.join(left, "order_no", "full")
+    is_sale, ordered, moved = F.coalesce("is_sale", F.lit(False)), F.coalesce("ordered", F.lit(0)), F.coalesce("moved", F.lit(0))
+    finding = F.when(is_sale & F.col("moved").isNull(), "no_movement").when(~is_sale & F.col("moved").isNotNull(), "no_sale_order")
+    finding = finding.when(is_sale & (ordered != moved), "units_differ")
+    return both.select(
+        "order_no", finding.alias("finding"), "status_norm", ordered.cast("double").alias("order_units"),
+        moved.cast("double").alias("ledger_units"), (ordered - moved).cast("double").alias("difference"),
+    ).where("finding is not null")

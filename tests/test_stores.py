@@ -2,7 +2,7 @@
 
 from stockroom.plans import stores
 from stockroom.sources import schemas
-from tests.frames import D, day, ledger, products, ts
+from tests.frames import D, day, ledger, orders, products, ts
 
 
 def rows(df):
@@ -68,3 +68,19 @@ def test_restock_proposals(spark):
         dict(own, seq=5, store="4", history="VENDA PDV", qty_out=1, movement_date=day("2023-01-01")),
     ]
     assert rows(stores.restock_proposals(ledger(spark, moves), day("2024-03-09"))) == [("1", "P-1", 2.0, "2", 5.0, 2)]
+
+
+def test_order_differences(spark):
+    heads = [
+        dict(order_id=1, status=" venda sepd", shipped_qty="0.3", item_count=9), dict(order_id=2, status="VDA HOMOLOG", item_count=2),
+        dict(order_id=3, status="ORCAMENTO", item_count=2), dict(order_id=4, status="PEDIDO DE VENDA"), dict(order_id=5, status=None),
+    ]
+    sale = dict(history="VENDA PDV")
+    moves = [
+        dict(sale, seq=1, order_no="1", qty_out="0.1"), dict(sale, seq=2, order_no="1", qty_out="0.2"), dict(sale, seq=3, order_no="2", qty_out=3),
+        dict(sale, seq=4, order_no="3", qty_out=1), dict(sale, seq=5, order_no="04", qty_out=1), dict(sale, seq=6, order_no=None, qty_out=1),
+    ]
+    assert rows(stores.order_differences(orders(spark, heads), ledger(spark, moves))) == [
+        ("04", "no_sale_order", None, 0.0, 1.0, -1.0), ("2", "units_differ", "VDA HOMOLOG", 2.0, 3.0, -1.0),
+        ("3", "no_sale_order", "ORCAMENTO", 0.0, 1.0, -1.0), ("4", "no_movement", "PEDIDO DE VENDA", 0.0, 0.0, 0.0),
+    ]
