@@ -1,10 +1,10 @@
 """Stock on hand per size/colour variant, and the reports built on it.
 
-Plan shape (``stock_report``): ledger scan -> narrow cleaning filters ->
-anti-join of the few product-inclusion rows -> one hash-partitioned
-aggregate per variant (partial aggregation map-side, so a hot variant
-such as the shopping bag is combined before the shuffle) -> left join of
-the much smaller per-variant result with the product dimension.
+Plan shape (``stock_report``): one ledger scan -> narrow cleaning filters ->
+one aggregate per variant and kind of row (partial aggregation map-side,
+so a hot variant such as the shopping bag is combined before the shuffle)
+-> the inclusion rule as a window over those groups -> left join of the
+much smaller per-variant result with the product dimension.
 """
 
 from __future__ import annotations

@@ -66,3 +66,10 @@ def test_ledger_scan_is_pruned(spark):
 def test_lookups_are_broadcast(spark):
     text = plan(stock_jobs.stock_by_variant(spark, data_dir("sf0.001")))
     assert text.count("BroadcastHashJoin") >= 3
+
+
+def test_stock_reads_the_ledger_once(spark):
+    df = stock_jobs.stock_by_variant(spark, data_dir("sf0.001"))
+    df.collect()
+    final = plan(df).split("Initial Plan")[0]
+    assert final.count("/ledger.parquet]") == 1
