@@ -121,12 +121,13 @@ def verified(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
 def led(rows: DataFrame, threshold: float, *key: str, once: bool = False) -> DataFrame:
     """Pairs (a, b) of each row's document with one document of its bucket, picked by a hash of bucket and document.
 
-    With ``once``, the hash is that of the document alone and each document
-    is paired only with the smallest of those that lead its buckets, which
-    tends to be the same one all over a group.  Documents of one component aren't paired, nor those whose numbers of
-    words ``n`` rule out the similarity.
+    With ``once``, the smallest document leads a bucket and each document is
+    paired only with the smallest of those that lead its buckets, which tends
+    to be the same one all over a group.  Documents of one component aren't
+    paired, nor those whose numbers of words ``n`` rule out the similarity.
     """
-    first = F.min(F.struct(F.xxhash64("doc_id", *(() if once else key)).alias("h"), "doc_id", "component", "n")).alias("first")
+    order = F.col("doc_id") if once else F.xxhash64("doc_id", *key)
+    first = F.min(F.struct(order.alias("h"), "doc_id", "component", "n")).alias("first")
     leader = rows.groupBy(*key).agg(first, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     pairs = rows.join(leader, [*key]).where("component != first.component")
     # Shingles are four fewer than words.
@@ -158,10 +159,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     same = with_words.groupBy("same").agg(F.min(F.struct("doc_id", "keys", (F.length("words") / 2).cast("int").alias("n"))).alias("x"))
     tables = materialize(same.select("x.doc_id", "x.n", F.posexplode("x.keys").alias("place", "key")), "buckets")
     links = verified(led(tables.withColumn("component", F.col("doc_id")), threshold, "place", "key", once=True), bodies, threshold)
-    found = components(materialize(links, "links"))
-    apart = tables.join(found, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
-    links = verified(led(apart, threshold, "place", "key"), bodies, threshold)
-    found = components(materialize(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links), "links"))
+    # Each document has one link to a smaller one at most: close enough to its component to tell most copies apart.
+    links = materialize(links, "links")
+    apart = tables.join(links, F.col("doc_id") == F.col("b"), "left").withColumn("component", F.coalesce("a", "doc_id")).drop("a", "b")
+    found = components(links.union(verified(led(apart, threshold, "place", "key"), bodies, threshold)))
     # Documents of one bucket but different components meet again where two sketches agree.
     named = same.select("x.doc_id", "x.keys", "x.n").join(found, F.col("doc_id") == F.col("node"), "left")
     named = named.select("doc_id", "n", "keys", F.coalesce("component", "doc_id").alias("component"), F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("place"))
