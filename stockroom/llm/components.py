@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from stockroom.session import materialize
 
 
+def near_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, a small node that it reaches over a few ``links`` (a, b).
+
+    Nodes with one ``component`` are connected; connected ones may still
+    differ.  Enough to skip most comparisons inside a component without the
+    rounds of :func:`components`.
+    """
+    both = links.select("a", "b").union(links.select("b", "a"))
+    least = both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("m"))
+    onward = least.select(F.col("node").alias("m"), F.col("m").alias("component"))
+    return least.join(onward, "m").select("node", "component")
+
+
 def settled(links: DataFrame) -> bool:
     """Whether every larger node ``a`` hangs under one ``b`` only, and no ``b`` under another."""
     larger = links.select(F.col("a").alias("node"), F.lit(1).alias("hangs"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.components import components
+from stockroom.llm.components import components, near_components
 from stockroom.llm.textbuffer import mix, pieces, powers, shingles, with_line_end, words
 from stockroom.session import materialize
 
@@ -162,7 +162,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # Each document has one link to a smaller one at most: close enough to its component to tell most copies apart.
     links = materialize(links, "links")
     apart = tables.join(links, F.col("doc_id") == F.col("b"), "left").withColumn("component", F.coalesce("a", "doc_id")).drop("a", "b")
-    found = components(links.union(verified(led(apart, threshold, "place", "key"), bodies, threshold)))
+    links = materialize(links.union(verified(led(apart, threshold, "place", "key"), bodies, threshold)), "links")
+    found = near_components(links)
     # Documents of one bucket but different components meet again where two sketches agree.
     named = same.select("x.doc_id", "x.keys", "x.n").join(found, F.col("doc_id") == F.col("node"), "left")
     named = named.select("doc_id", "n", "keys", F.coalesce("component", "doc_id").alias("component"), F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("place"))
@@ -170,9 +171,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     mixed = named.groupBy("place", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows")).where("low < high and rows > 2")
     finer = named.join(mixed.select("place", "key"), ["place", "key"], "left_semi").withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(STEPS))))
     finer = finer.select("doc_id", "component", "n", F.xxhash64("place", "key", "step", F.get("keys", (F.col("place") + F.col("step")) % TABLES)).alias("both"))
-    again = led(finer, threshold, "both")
-    tree = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    found = components(tree.union(verified(again, bodies, threshold)))
+    found = components(links.union(verified(led(finer, threshold, "both"), bodies, threshold)))
     member = with_words.select("doc_id", "same").join(same.select("same", F.col("x.doc_id").alias("node")), "same").join(found, "node", "left")
     member = member.select("doc_id", F.coalesce("component", "node").alias("class_id"))
     alone = own.where(F.size("keys") == 0).select("doc_id", F.col("doc_id").alias("class_id"))
