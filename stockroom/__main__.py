@@ -70,7 +70,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.out is None:
         df.show(20, truncate=False)
     elif args.format == "csv":
-        write_fact_csv(df, args.out)
+        # Spreadsheets would read sizes such as 38/40 as dates.
+        write_fact_csv(df, args.out, guarded=[c for c in df.columns if c == "size"])
     else:
         df.write.parquet(args.out)
 

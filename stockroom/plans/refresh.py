@@ -317,10 +317,10 @@ def replay_nightly_loads(
 
 
 def sanitize_numbers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Null, NaN and infinite become 0; the rest is rounded half to even at 2 decimals."""
+    """Null, NaN, infinite and text that is no number become 0; the rest is rounded half to even at 2 decimals."""
     out = {}
     for c in cols:
-        x = F.col(c).cast("double")
+        x = F.col(c).try_cast("double")
         bad = x.isNull() | F.isnan(x) | (x == float("inf")) | (x == float("-inf"))
         out[c] = F.when(bad, F.lit(0.0)).otherwise(round2(x))
     return df.withColumns(out)

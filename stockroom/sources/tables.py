@@ -71,13 +71,16 @@ def read_source(
     table_or_query: str,
     columns: Iterable[str] | None = None,
     properties: dict[str, str] | None = None,
+    **partitioning,
 ) -> DataFrame:
     """Read a table from a folder of Parquet extracts or a JDBC URL.
 
     ``table_or_query`` is a table name, or for JDBC also ``(SELECT ...) alias``;
     ``columns`` selects a subset (pruned at the scan for Parquet).
+    ``partitioning`` holds the arguments with which :func:`read_jdbc` splits a
+    table over tasks; Parquet is split by itself.
     """
     if source.startswith("jdbc:"):
-        df = read_jdbc(spark, source, table_or_query, properties)
+        df = read_jdbc(spark, source, table_or_query, properties, **partitioning)
         return df.select(*columns) if columns is not None else df
     return read_table(spark, source, table_or_query, columns)

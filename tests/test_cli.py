@@ -18,3 +18,10 @@ def test_runs_a_job_to_csv(spark, tmp_path):
     main(["product_valuation", data_dir("sf0.001"), "--out", out, "--format", "csv"])
     back = spark.read.option("header", True).csv(out)
     assert back.count() == spark.read.parquet(f"{data_dir('sf0.001')}/products.parquet").count()
+
+
+def test_csv_keeps_sizes_as_text(spark, tmp_path):
+    out = str(tmp_path / "stock")
+    main(["stock_by_variant", data_dir("sf0.001"), "--out", out, "--format", "csv"])
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() and back.where("size is null or size not like \"'%\"").isEmpty()

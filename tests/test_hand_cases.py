@@ -203,3 +203,8 @@ def test_late_rows_by_first_arrivals(spark):
     rows = [{"seq": i, "movement_date": frames.day(d)} for i, d in enumerate(days)]
     found = {str(r.movement_date): (r.date_rows, r.late_rows, r.max_lag_days) for r in late_arrivals(frames.ledger(spark, rows)).collect()}
     assert found == {"2024-01-01": (2, 1, 2), "2024-01-02": (1, 1, 1)}
+
+
+def test_text_that_is_no_number_counts_as_zero(spark):
+    rows = spark.createDataFrame([("1.239",), ("n/a",), ("NaN",), (None,)], "x string")
+    assert [r.x for r in refresh.sanitize_numbers(rows, ["x"]).collect()] == [1.24, 0.0, 0.0, 0.0]
