@@ -9,10 +9,11 @@ banded alignment of their shingles decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.components import components, near_components
@@ -22,7 +23,7 @@ from stockroom.session import materialize
 WORDS = 5
 TABLES = 18  # sketches of a document
 KEPT = 4  # shingles in a sketch
-STEPS = 4  # second sketches tried with each first
+BLOCK, BLOCK_WORDS = 1024, 1 << 19  # documents of a bucket compared at once, and their words
 SEEDS = mix(np.arange(1, TABLES + 1, dtype=np.uint64))[:, None]
 
 
@@ -101,13 +102,15 @@ def sketched(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, same binary, keys array<long>, words binary")
 
 
+def sequence(word: bytes) -> np.ndarray:
+    """The shingles of a text from 16 bits of each word's hash."""
+    own = mix(np.frombuffer(word, "<u2").astype(np.uint64))
+    return shingles(own, np.array([0, len(own)]), WORDS)[0]
+
+
 def verified(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of documents that are similar by their words (doc_id, words)."""
 
-    def sequence(word: bytes) -> np.ndarray:
-        own = mix(np.frombuffer(word, "<u2").astype(np.uint64))
-        return shingles(own, np.array([0, len(own)]), WORDS)[0]
-
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = [similarity(sequence(x.as_py()), sequence(y.as_py()), threshold) >= threshold for x, y in zip(batch.column(2), batch.column(3))]
@@ -137,6 +140,80 @@ def led(rows: DataFrame, threshold: float, *key: str, once: bool = False) -> Dat
     return pairs.select(F.least("doc_id", "first.doc_id").alias("a"), F.greatest("doc_id", "first.doc_id").alias("b")).distinct()
 
 
+def joining_pairs(texts: list[np.ndarray], keys: np.ndarray, table: int, component: np.ndarray, block: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Similar pairs that join the components of one bucket's documents, given by their shingles.
+
+    All pairs of different components count, except those that an earlier
+    table has in one bucket.  With documents of two blocks, only pairs across
+    them do.
+    """
+    root = np.unique(component, return_inverse=True)[1]
+    size = np.array([len(x) for x in texts])
+    start = np.concatenate(([0], np.cumsum(size)))
+    values, at = np.unique(np.concatenate([labelled(x) for x in texts]), return_inverse=True)
+    across = block[0] != block[-1]
+    mine, found = np.zeros(len(values), bool), []
+    for i in range(int((block == block[0]).sum()) if across else len(texts) - 1):
+        open_ = root[i + 1 :] != root[i]
+        if across:
+            open_ &= block[i + 1 :] != block[i]
+        if table:
+            open_ &= (keys[i + 1 :, :table] != keys[i, :table]).all(1)
+        if not open_.any():
+            continue
+        own = at[start[i] : start[i + 1]]
+        mine[own] = True
+        common = np.add.reduceat(mine[at[start[i + 1] :]], start[i + 1 : -1] - start[i + 1], dtype=np.int64)
+        mine[own] = False
+        for j in np.flatnonzero(open_ & (common >= threshold * (size[i] + size[i + 1 :] - common))) + i + 1:
+            if root[i] != root[j] and similarity(texts[i], texts[j], threshold) >= threshold:
+                root[root == root[j]] = root[i]
+                found.append((i, int(j)))
+    return found
+
+
+def bucket_links(named: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    """Similar pairs (a, b) that join what is still apart in the buckets (place, key) of documents with their component.
+
+    A large bucket is cut into blocks, and each pair of blocks meets in a task
+    of its own.  The bucket's largest component has separate blocks, which
+    only meet those of the others.
+    """
+
+    def blocks(rows: str, n: str) -> Column:
+        return F.greatest(F.ceil(F.col(rows) / BLOCK), F.ceil(F.col(n) / BLOCK_WORDS)).cast("int")
+
+    sizes = named.groupBy("place", "key", "component").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n"))
+    sizes = sizes.groupBy("place", "key").agg(F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.max(F.struct("rows", "n", "component")).alias("most"))
+    # Two documents alone in a bucket have been compared.
+    sizes = sizes.where("rows > 2 and rows > most.rows").withColumn("large", F.when(blocks("rows", "n") > 1, blocks("most.rows", "most.n")).otherwise(0))
+    sizes = sizes.withColumn("rows", F.col("rows") - F.col("most.rows")).withColumn("n", F.col("n") - F.col("most.n"))
+    sizes = sizes.select("place", "key", "large", F.when(F.col("large") > 0, blocks("rows", "n")).otherwise(1).alias("small"), F.col("most.component").alias("most"))
+    met = named.join(sizes, ["place", "key"]).withColumn("main", (F.col("large") > 0) & (F.col("component") == F.col("most")))
+    dealt = F.xxhash64("doc_id")
+    met = met.withColumn("block", F.when(F.col("main"), F.col("small") + F.pmod(dealt, F.greatest("large", F.lit(1)))).otherwise(F.pmod(dealt, "small")).cast("int"))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("small") - 1 + F.when(F.col("main"), 0).otherwise(F.col("large")))))
+    cell = F.xxhash64("place", "key", F.least("block", "other"), F.greatest("block", "other"))
+    met = met.select("doc_id", cell.alias("cell"), "block", "place", "component", "keys").join(words, "doc_id")
+    met = met.repartition("cell").sortWithinPartitions("cell", "block", "doc_id")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            keys = batch.column(5).flatten().to_numpy().reshape(-1, TABLES)
+            yield from zip(*(batch.column(c).to_pylist() for c in range(5)), keys, batch.column(6).to_pylist())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby(rows(batches), key=lambda row: row[1]):
+            ids, _, block, place, component, keys, word = zip(*group)
+            if len(set(component)) > 1:
+                pairs = joining_pairs([sequence(x) for x in word], np.array(keys), place[0], np.array(component), np.array(block), threshold)
+                if pairs:
+                    a, b = np.array(ids)[np.array(pairs)].T
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return met.mapInArrow(compare, "a long, b long")
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of near copies of each document (doc_id, text).
 
@@ -150,8 +227,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     A document is first compared with one other, the same for most of a group,
     so a large group of copies costs no more than its size.  Where that leaves
     a bucket in several components, its documents are compared with one of the
-    bucket, another in each table, and then with those of other components
-    that share a second sketch.
+    bucket, another in each table, and then with all those of the bucket that
+    are still in other components.
     """
     own = materialize(sketched(docs), "sketches")
     with_words = own.where(F.size("keys") > 0)
@@ -164,14 +241,9 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     apart = tables.join(links, F.col("doc_id") == F.col("b"), "left").withColumn("component", F.coalesce("a", "doc_id")).drop("a", "b")
     links = materialize(links.union(verified(led(apart, threshold, "place", "key"), bodies, threshold)), "links")
     found = near_components(links)
-    # Documents of one bucket but different components meet again where two sketches agree.
     named = same.select("x.doc_id", "x.keys", "x.n").join(found, F.col("doc_id") == F.col("node"), "left")
-    named = named.select("doc_id", "n", "keys", F.coalesce("component", "doc_id").alias("component"), F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("place"))
-    named = named.withColumn("key", F.get("keys", "place"))
-    mixed = named.groupBy("place", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows")).where("low < high and rows > 2")
-    finer = named.join(mixed.select("place", "key"), ["place", "key"], "left_semi").withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(STEPS))))
-    finer = finer.select("doc_id", "component", "n", F.xxhash64("place", "key", "step", F.get("keys", (F.col("place") + F.col("step")) % TABLES)).alias("both"))
-    found = components(links.union(verified(led(finer, threshold, "both"), bodies, threshold)))
+    named = named.select("doc_id", "n", "keys", F.coalesce("component", "doc_id").alias("component"), F.posexplode("keys").alias("place", "key"))
+    found = components(links.union(bucket_links(named, bodies, threshold)))
     member = with_words.select("doc_id", "same").join(same.select("same", F.col("x.doc_id").alias("node")), "same").join(found, "node", "left")
     member = member.select("doc_id", F.coalesce("component", "node").alias("class_id"))
     alone = own.where(F.size("keys") == 0).select("doc_id", F.col("doc_id").alias("class_id"))

@@ -36,6 +36,31 @@ def test_near_copies_share_a_class(docs, empty):
     assert {r.doc_id for r in near_duplicates.without_near_copies(docs).collect()} == {0, 3, 4, 5, 6, 7, 8}
 
 
+def test_edited_copies_meet_through_an_original_in_their_midst(spark):
+    base, rng = prose(12, 304).split(), random.Random(12)
+    rows = []
+    for i in range(400):
+        own = list(base)
+        for at in rng.sample(range(10, 290), 5 if i != 200 else 0):
+            own[at] = f"edit{i}"
+        rows.append((i, " ".join(own), None, None))
+    # Any two copies are less than 0.8 similar; each is more than that to the original.
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == 400 and {r.class_id for r in found} == {0}
+
+
+@pytest.mark.parametrize("sizes", [(1024, 1 << 19), (16, 1 << 19), (1024, 4000)])
+def test_every_pair_of_a_bucket_is_compared_whatever_its_blocks(spark, monkeypatch, sizes):
+    monkeypatch.setattr(near_duplicates, "BLOCK", sizes[0])
+    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", sizes[1])
+    # One bucket of 50 pairs of equal texts; the first 30 documents are one component already.
+    named = [(i, 100, [7] * near_duplicates.TABLES, 0 if i < 30 else i, 0, 7) for i in range(100)]
+    named = spark.createDataFrame(named, "doc_id long, n int, keys array<long>, component long, place int, key long")
+    words = spark.createDataFrame([(i, bytearray(random.Random(i // 2).randbytes(200))) for i in range(100)], "doc_id long, words binary")
+    found = near_duplicates.bucket_links(named, words, 0.8).collect()
+    assert sorted(map(tuple, found)) == [(i, i + 1) for i in range(30, 100, 2)]
+
+
 def test_repeated_strings_match_brute_force(spark, docs, empty):
     own = docs.union(spark.createDataFrame([(9, prose(3, 60)[50:] + "x" * 250 + prose(2, 90), None, None)], DOCS))
     found = {r.doc_id: r for r in repeats.without_repeats(own).collect()}
