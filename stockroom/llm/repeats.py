@@ -117,10 +117,10 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
             ids = batch.column(0).to_numpy()
             for rows, data, offsets in pieces(batch, "text"):
                 at, gram, doc, around = anchors(data, offsets)
-                columns = [gram.view(np.int64), (around >> np.uint64(32)).astype(np.uint32).view(np.int32), ids[rows][doc], (at - offsets[doc]).astype(np.int32)]
+                columns = [gram.view(np.int64), around.view(np.int64), ids[rows][doc], (at - offsets[doc]).astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "around", "doc_id", "at"])
 
-    found = texts.mapInArrow(find, "gram long, around int, doc_id long, at int")
+    found = texts.mapInArrow(find, "gram long, around long, doc_id long, at int")
     # Where the whole passage occurs earlier, nothing is left to compare.
     earlier = F.row_number().over(Window.partitionBy("gram", "around").orderBy("doc_id", "at")) > 1
     found = found.withColumn("known", earlier).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("n > 1")

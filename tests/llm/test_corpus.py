@@ -79,6 +79,12 @@ def test_repeated_strings_match_brute_force(spark, docs, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_surroundings_with_half_a_hash_in_common_are_no_repeat(spark):
+    # The texts share 99 bytes; these two numbers make the upper 32 bits of their passages' hashes equal.
+    rows = [(i, f"{i:06d}{prose(3, 60)[:99]}", None, None) for i in (70626, 100928)]
+    assert [r.n_removed for r in repeats.without_repeats(spark.createDataFrame(rows, DOCS)).collect()] == [0, 0]
+
+
 def test_benchmark_items_are_found_where_they_stand(spark, docs, empty):
     item = prose(9, 30)
     items = spark.createDataFrame([(1, item), (2, prose(10, 20)), (3, None), (4, "too short")], "item_id long, text string")
