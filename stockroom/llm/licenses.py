@@ -26,14 +26,11 @@ TEMPLATES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("MIT", "This project is licensed under the terms of the MIT license"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -51,6 +48,23 @@ TEMPLATES = [
     ("all-rights-reserved", "All rights reserved"),
 ]
 
+#: Licences whose file headers differ only in the name and version.
+GNU = [
+    ("GPL-1.0", "General", "1"),
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+]
+# The program's name comes before "is free software".
+HEADER = "is free software: you can redistribute it and/or modify it under the terms of the GNU"
+TEMPLATES += [(name, f"{HEADER} {kind} Public License as published by the Free Software Foundation, either version {version} of the License") for name, kind, version in GNU]
+TEMPLATES += [(name, f"{HEADER} {kind} Public License version {version} as published by the Free Software Foundation") for name, kind, version in GNU]
+# The other two names aren't SPDX identifiers.
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in TEMPLATES} - {"BSD", "all-rights-reserved"})]
+
 
 def band_keys(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """The MinHash bands of the windows of ``size`` shingles at ``starts``."""

@@ -101,6 +101,26 @@ def test_license_notices(spark, docs):
     assert sorted((r.doc_id, r.license, r.first_word) for r in found) == [(30, "Apache-2.0", 50), (30, "CC-BY-NC-4.0", 67)]
 
 
+GNU_HEADERS = [
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+]
+
+
+def test_file_headers_name_their_licence(spark):
+    names = sorted({name for name, _ in licenses.TEMPLATES} - {"BSD", "all-rights-reserved"})
+    assert {"BSD-2-Clause", "BSD-3-Clause", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "MPL-2.0"} <= set(names)
+    notices = GNU_HEADERS + [(name, f"# SPDX-License-Identifier: {name}") for name in names]
+    rows = [(i, f"{prose(i, 20)}\n{text}\n{prose(i + 99, 20)}", None, None) for i, (_, text) in enumerate(notices)]
+    found = licenses.license_notices(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     kinds = {"ab": "aeioulnrst", "cd": "bcdfghkmpuy"}
     rows = [(i, prose(i, 40, letters), None, lang) for lang, letters in kinds.items() for i in range(100)]
