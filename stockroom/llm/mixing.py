@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.llm.textbuffer import document_id
 from stockroom.session import materialize
 
 BLOCKS = 4096  # over all sources; each has one at least
@@ -44,14 +45,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
 def planned(docs: DataFrame, shards: int = 32, seed: int = 11, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """How often the mix takes each document (doc_id, text, source), and into which output shards.
 
-    Sizes are words; null and empty texts have none.  Returns doc_id, source,
+    Sizes are words; null and empty texts have none.  Returns doc_id, id (for
+    a row without doc_id, a number made from its text), source,
     size, source_size, target, times (0 to ``MOST``), taken (words) and
     output_shards (one per time).  What a source yields stays within its
     smallest untaken documents of its target.  ``seed`` and the ids decide
     everything, so reruns agree; rows with equal ids are taken alike.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    rows = materialize(rows.withColumn("key", F.xxhash64("doc_id", F.lit(seed))), "sized")
+    rows = docs.select(F.col("doc_id").cast("long"), document_id().alias("id"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    rows = materialize(rows.withColumn("key", F.xxhash64("id", F.lit(seed))), "sized")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     every = F.sum("source_size").over(Window.partitionBy())
     targets = targets.withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.lit(BLOCKS) * F.col("source_size") / F.greatest(every, F.lit(1)))))
@@ -96,14 +98,14 @@ def planned(docs: DataFrame, shards: int = 32, seed: int = 11, weights: tuple[in
         quota = quota.withColumn("node", F.col("node") * 2 + (2 * rank > F.count(F.lit(1)).over(node)).cast("int"))
     places = quota.groupBy("no", "block").agg(F.transform(F.sort_array(F.collect_list(F.struct("pass", "node"))), lambda x: F.pmod(x["node"], F.lit(shards))).alias("places"))
     return dealt.join(places, ["no", "block"]).select(
-        "doc_id", "source", "size", "source_size", "target", "times", (F.col("times") * F.col("size")).alias("taken"),
+        "doc_id", "id", "source", "size", "source_size", "target", "times", (F.col("times") * F.col("size")).alias("taken"),
         F.slice("places", F.lit(1), F.col("times")).alias("output_shards"),
     )
 
 
 def mixed(docs: DataFrame, shards: int = 32, seed: int = 11) -> DataFrame:
     """The documents as often as the mix takes them, with their own columns, grouped by output shard and shuffled in each."""
-    plan = planned(docs, shards, seed).select(F.col("doc_id").alias("_id"), F.posexplode("output_shards").alias("_time", "_shard")).distinct()
-    out = docs.join(plan, F.col("doc_id") == F.col("_id"))
+    plan = planned(docs, shards, seed).select(F.col("id").alias("_id"), F.col("source").alias("_source"), F.posexplode("output_shards").alias("_time", "_shard")).distinct()
+    out = docs.join(plan, (document_id() == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
     out = out.repartition(shards, "_shard").sortWithinPartitions("_shard", F.xxhash64("_id", "_time", F.lit(seed)))
-    return out.drop("_id", "_time", "_shard")
+    return out.drop("_id", "_source", "_time", "_shard")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.components import components, near_components
-from stockroom.llm.textbuffer import mix, pieces, powers, shingles, with_line_end, words
+from stockroom.llm.textbuffer import document_id, mix, pieces, powers, shingles, with_line_end, words
 from stockroom.session import materialize
 
 WORDS = 5
@@ -98,7 +98,7 @@ def sketched(docs: DataFrame) -> DataFrame:
                     keys.append(sketches(values[at[d] : at[d + 1]]).view(np.int64) if len(word) else [])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(short, pa.binary())], ["doc_id", "same", "keys", "words"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), with_line_end("text", lower=True).alias("text"))
+    texts = docs.select(document_id().alias("doc_id"), with_line_end("text", lower=True).alias("text"))
     return texts.mapInArrow(sketch, "doc_id long, same binary, keys array<long>, words binary")
 
 
@@ -222,7 +222,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     punctuation; their shingles matched in order must be ``threshold`` of all
     shingles of either text.  Texts with equal words always share a class.
     Null texts and texts without words stand alone.  Rows with equal ids give
-    equal rows.
+    equal rows; a row without an id has one made from its text.
 
     A document is first compared with one other, the same for most of a group,
     so a large group of copies costs no more than its size.  Where that leaves
@@ -251,6 +251,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One document of each class of near copies, with all its columns."""
-    gone = duplicate_classes(docs, threshold).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """One document of each class of near copies, with all its columns; a row repeated with its id counts once."""
+    found = duplicate_classes(docs, threshold).groupBy(F.col("doc_id").alias("_id")).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    special = materialize(found.where("not kept or rows > 1"), "special")
+    # Usually few or none; read from files of its own, so Spark knows it to be small.
+    repeated = materialize(special.where("kept").select("_id"), "repeated")
+    once = docs.join(special, document_id() == F.col("_id"), "left_anti")
+    return once.union(docs.join(repeated, document_id() == F.col("_id"), "left_semi").dropDuplicates(["doc_id", "text"]))

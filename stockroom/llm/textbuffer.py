@@ -26,6 +26,12 @@ def with_line_end(text: str | Column, lower: bool = False) -> Column:
     return F.concat(F.lower(text) if lower else text, F.lit("\n"))
 
 
+def document_id() -> Column:
+    """The doc_id; a row without one gets a large number made from its text."""
+    made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return F.coalesce(F.col("doc_id").cast("long"), made)
+
+
 def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Row slices of about ``limit`` text bytes, with their bytes and the offset of each row in them."""
     col = batch.column(batch.schema.get_field_index(column))

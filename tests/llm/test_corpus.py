@@ -183,6 +183,18 @@ def test_mixture_follows_targets(spark, docs, empty):
     assert mixing.mixed(docs).columns == docs.columns and mixing.planned(empty).count() == 0
 
 
+def test_rows_without_id_and_repeated_rows(spark):
+    texts = [prose(i, 100) for i in range(40, 44)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (3, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3])]
+    own = spark.createDataFrame([(i, t, "s", None) for i, t in rows], DOCS)
+    kept = near_duplicates.without_near_copies(own).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, texts[0]), (2, texts[1]), (0, texts[2]), (0, texts[3])])
+    items = spark.createDataFrame([(1, texts[3])], "item_id long, text string")
+    assert sorted(r.text for r in decontaminate.without_benchmark(own, items).collect()) == sorted(t for _, t in rows[:-1])
+    # One source fills its own target, so the mix takes every row once.
+    assert sorted(r.text for r in mixing.mixed(spark.createDataFrame(kept, DOCS)).collect()) == sorted(texts)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = random.Random(3)
     base = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(30)]
