@@ -45,24 +45,30 @@ class ItemIndex:
     def __init__(self, ids: list[int], texts: list[str]):
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
         self.by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
+        self.short: dict[int, list[tuple[int, int]]] = {}  # items and their words, by the hash of all words
         for rows, data, offsets in pieces(batch, "text"):
             hashes, first = words(data, offsets)
             values, at = shingles(hashes, first, WORDS)
             for i, item in enumerate(ids[rows]):
-                if first[i + 1] - first[i] >= WORDS:
-                    own = values[at[i] : at[i + 1]]
+                own, n = values[at[i] : at[i + 1]], int(first[i + 1] - first[i])
+                if n >= WORDS:
                     self.by_size.setdefault(len(own), []).append((item, own))
-        self.known = ShingleSet([v for items in self.by_size.values() for _, v in items])
+                elif n:
+                    self.short.setdefault(int(own[0]), []).append((item, n))
+        self.known = ShingleSet([v for items in self.by_size.values() for _, v in items] + [np.array(list(self.short), np.uint64)])
         near = np.array([[bin(a ^ b).count("1") <= 1 for b in range(256)] for a in range(256)])
         self.prints = {n: np.concatenate([simhashes(v, np.zeros(1, np.int64), n) for _, v in items]) for n, items in self.by_size.items()}
         self.blocks = {n: near[p].transpose(1, 2, 0) for n, p in self.prints.items()}  # block, byte seen, item
 
     def matches(self, values: np.ndarray, known: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, float]]:
-        """(item, first word, shingles, similarity) of the best window for each item that a document holds.
+        """(item, first word, words, similarity) of the best window for each item that a document holds.
 
         A window can only reach the threshold if that share of its shingles
-        occurs in items, so others need no fingerprint.
+        occurs in items, so others need no fingerprint.  An item too short for
+        a shingle must be the whole document.
         """
+        if len(values) == 1:
+            yield from ((item, 0, n, 1.0) for item, n in self.short.get(int(values[0]), ()))
         total = np.concatenate(([0], np.cumsum(known)))
         for n, items in self.by_size.items():
             if len(values) < n or total[-1] < threshold * n:
@@ -81,7 +87,7 @@ class ItemIndex:
                     if s >= threshold and s > best.get(i, (0.0, 0))[0]:
                         best[i] = s, int(some[w])
             for i, (s, start) in best.items():
-                yield items[i][0], start, n, s
+                yield items[i][0], start, n + WORDS - 1, s
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, items_at_once: int = 20_000) -> DataFrame:
@@ -90,8 +96,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Texts are
     compared in lower case by their five-word shingles.  Returns doc_id,
     item_id, first_word (from 0), n_words and similarity (``threshold`` to
-    1).  Null and empty texts match nothing, nor do items of fewer than five
-    words, which identify no source.  Rows with equal ids give equal rows.
+    1).  Null and empty texts match nothing.  Items of fewer than five words
+    identify no source within a text, so they only match a document that
+    consists of the same words.  Rows with equal ids give equal rows.
     The benchmark is a stated query set: it is broadcast ``items_at_once``
     items at a time, each time against all documents.
     """
@@ -114,7 +121,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
                     for d in np.flatnonzero(hits[at[1:]] > hits[at[:-1]]):
                         own = slice(at[d], at[d + 1])
                         doc = batch.column(0)[rows.start + d].as_py()
-                        found += [(doc, i, start, n + WORDS - 1, s) for i, start, n, s in index.matches(values[own], known[own], threshold)]
+                        found += [(doc, *match) for match in index.matches(values[own], known[own], threshold)]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["doc_id", "item_id", "first_word", "n_words", "similarity"])
 

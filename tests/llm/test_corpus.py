@@ -95,6 +95,13 @@ def test_benchmark_items_are_found_where_they_stand(spark, docs, empty):
     assert decontaminate.benchmark_matches(empty, items).count() == decontaminate.benchmark_matches(leaky, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_match_whole_documents(spark):
+    items = spark.createDataFrame([(1, "What is pi?"), (2, "Yes"), (3, "?")], "item_id long, text string")
+    texts = ["what is PI", "What is pi? It is a number.", "yes.", "yes yes", "?", "is pi what"]
+    found = decontaminate.benchmark_matches(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS), items).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0, 3, 1.0), (2, 2, 0, 1, 1.0)]
+
+
 def test_license_notices(spark, docs):
     text = f"{prose(4, 50)}\nLicensed under the Apache License, Version 2.0.\n{prose(5, 9)} Licensed under CC BY-NC 4.0."
     found = licenses.license_notices(docs.union(spark.createDataFrame([(30, text, None, None)], DOCS))).collect()
