@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import decontaminate, language, licenses, mixing, near_duplicates, near_vectors, quality, repeats, sharding, tokens
+from stockroom.llm import decontaminate, language, licenses, mixing, near_duplicates, near_vectors, passages, quality, repeats, sharding, tokens, whitening
 from stockroom.session import materialize
 
 
@@ -87,3 +87,13 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats strings of 100 bytes from earlier ones, and a digest of the rest."""
     return repeats.without_repeats(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def documents_without_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages that occur elsewhere too, and a digest of the rest."""
+    return passages.without_shared_passages(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to variance one."""
+    return whitening.whitened(table(spark, tables_dir, "embeddings"))

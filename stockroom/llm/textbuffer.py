@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 2 << 20  # text handled at once; arrays take about 60 times as much
+PIECE_BYTES = 2 << 20  # texts handled at once; a longer text is a piece of its own
+PART_BYTES = 1 << 20  # bytes hashed at once, which takes about 60 times as much memory
 BASE = 0x9E3779B97F4A7C15
 #: Letters, digits, underscore and every byte of a non-ASCII character.
 WORD_BYTES = np.array([chr(b).isalnum() or b == 95 or b >= 128 for b in range(256)])
@@ -63,19 +64,47 @@ def powers(n: int, base: int = BASE, kept: dict = {}) -> np.ndarray:
     return kept[base][:n]
 
 
+def span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASE) -> np.ndarray:
+    """64-bit sums that are equal for equal runs ``values[start:end]``; :func:`mix` makes hashes of them."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers(len(values), base), out=total[1:])
+    return (total[ends] - total[starts]) * powers(len(values) + 1, pow(base, -1, 2**64))[starts]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte strings ``data[start:end]``, equal for equal strings."""
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(len(data)), out=total[1:])
-    return mix((total[ends] - total[starts]) * powers(len(data) + 1, pow(BASE, -1, 2**64))[starts])
+    return mix(span_sums(data, starts, ends))
+
+
+def word_spans(data: np.ndarray, inside: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every longest run of bytes that ``inside`` marks.
+
+    The buffer is read in parts, so the memory for a long text is that of its
+    words; a word may span parts.
+    """
+    starts, ends, sums = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for begin in range(0, len(data), PART_BYTES):
+        part = data[begin : begin + PART_BYTES]
+        marked = np.concatenate(([False], inside[part], [False]))
+        edges = np.flatnonzero(marked[1:] != marked[:-1])
+        start, end = edges[::2], edges[1::2]
+        own = span_sums(part, start, end)
+        if len(start) and start[0] == 0 and len(ends[-1]) and ends[-1][-1] == begin:
+            before = pow(BASE, begin - int(starts[-1][-1]), 2**64)
+            sums[-1][-1:] += own[:1] * np.uint64(before)
+            ends[-1][-1] += end[0]
+            start, end, own = start[1:], end[1:], own[1:]
+        if len(start):
+            starts.append(start + begin)
+            ends.append(end + begin)
+            sums.append(own)
+    return np.concatenate(starts), np.concatenate(ends), mix(np.concatenate(sums))
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the index of each document's first word (one more entry at the end)."""
-    inside = np.concatenate(([False], WORD_BYTES[data], [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+    starts, _, hashes = word_spans(data)
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
