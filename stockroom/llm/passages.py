@@ -11,8 +11,8 @@ are repeated at one length are extended to twice that length:
 3. The whole window, at every start that such a repeated stretch belongs to.
 
 Most copies are longer than a window.  Anchors with equal surroundings are
-therefore recognised together: all of that text is repeated, and one of them
-stands for the others in the later steps.
+therefore recognised first: all of that text is repeated, and one of them
+stands for the others in these steps.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def anchors(words: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def anchored(texts: DataFrame) -> DataFrame:
-    """Every anchor's text and place, with hashes of its words, its two extensions and all words within reach."""
+    """Every anchor's text and place, with hashes of its words, as many before and after them, and all words within reach."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,17 +66,17 @@ def anchored(texts: DataFrame) -> DataFrame:
                 at = anchors(words, first)
                 doc = np.searchsorted(first, at, "right") - 1
                 low, high = first[doc], first[doc + 1]
-                start, end = np.maximum(at - REACH, low), np.minimum(at + WINDOW, high)
-                left, right = at - SHORT, at + 2 * SHORT
+                start, left, right, end = at - REACH, at - SHORT, at + 2 * SHORT, at + WINDOW
                 columns = [batch.column(c).slice(rows.start, rows.stop - rows.start).take(pa.array(doc)) for c in (0, 1)]
-                columns += [pa.array(x.astype(np.int32)) for x in (at - low, start - low, end - low)]
-                columns.append(pa.array(hashed(words, at, at + SHORT)))
-                columns.append(pa.array(hashed(words, np.maximum(left, 0), at + SHORT), mask=left < low))
-                columns.append(pa.array(hashed(words, at, np.minimum(right, len(words))), mask=right > high))
-                columns += [pa.array(hashed(words, start, end, base) + (at - start)) for base in (BASE, OTHER_BASE)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "at", "from", "to", "short", "left", "right", "near", "near2"])
+                columns += [pa.array((at - low).astype(np.int32)), pa.array(hashed(words, at, at + SHORT))]
+                # These only tell apart anchors with equal words, so half a hash will do.
+                columns.append(pa.array((hashed(words, np.maximum(left, 0), at) >> 32).astype(np.int32), mask=left < low))
+                columns.append(pa.array((hashed(words, at + SHORT, np.minimum(right, len(words))) >> 32).astype(np.int32), mask=right > high))
+                start = np.maximum(start, low)
+                columns.append(pa.array(hashed(words, start, np.minimum(end, high)) + (at - start)))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "at", "short", "before", "after", "near"])
 
-    return texts.mapInArrow(find, "doc_id long, copy long, at int, from int, to int, short long, left long, right long, near long, near2 long")
+    return texts.mapInArrow(find, "doc_id long, copy int, at int, short long, before int, after int, near long")
 
 
 def repeated(rows: DataFrame, *key: str) -> DataFrame:
@@ -112,22 +112,26 @@ def windows(texts: DataFrame, marks: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "from", "whole", "whole2"])
 
     marks = marks.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("low", "high")).alias("marks"))
-    return texts.join(marks, ["doc_id", "copy"]).mapInArrow(cut, "doc_id long, copy long, from int, whole long, whole2 long")
+    return texts.join(marks, ["doc_id", "copy"]).mapInArrow(cut, "doc_id long, copy int, from int, whole long, whole2 long")
 
 
 def repeated_words(texts: DataFrame) -> DataFrame:
-    """Ranges (from, to) of words in each text that repeated windows cover, overlapping and unordered."""
-    found = materialize(anchored(texts), "anchors")
-    place = F.struct("doc_id", "copy", "at", "left", "right")
-    alike = repeated(found, "short").groupBy("near", "near2").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one"))
-    alike = materialize(alike, "surroundings")
-    known = found.join(alike.where("n > 1").select("near", "near2"), ["near", "near2"], "left_semi").select("doc_id", "copy", "from", "to")
+    """Ranges (from, to) of words in each text that repeated windows cover, overlapping and unordered.
+
+    A range may begin before its text or end beyond it.
+    """
+    found = anchored(texts)  # read twice; hashing again takes less than keeping all anchors, and so for windows below
+    place = F.struct("doc_id", "copy", "at", "before", "after")
+    alike = materialize(found.groupBy("short", "near").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one")), "surroundings")
+    known = found.join(alike.where("n > 1").select("short", "near"), ["short", "near"], "left_semi")
+    known = known.select("doc_id", "copy", (F.col("at") - REACH).alias("from"), (F.col("at") + WINDOW).alias("to"))
     # A window reaches far to the right of its anchor, or else far to the left.
-    right = F.struct(F.col("one.right").alias("long"), (F.col("one.at") - (WINDOW - 2 * SHORT)).alias("low"), (F.col("one.at") + 1).alias("high"))
-    left = F.struct(F.col("one.left").alias("long"), (F.col("one.at") - REACH).alias("low"), (F.col("one.at") - (WINDOW - 2 * SHORT)).alias("high"))
-    longer = alike.select("one.doc_id", "one.copy", F.explode(F.array(right, left)).alias("x")).select("doc_id", "copy", "x.*")
-    marks = repeated(longer.where("long is not null"), "long")
-    whole = repeated(materialize(windows(texts, marks), "windows"), "whole", "whole2")
+    middle = F.col("one.at") - (WINDOW - 2 * SHORT)
+    after = F.struct(F.lit(1).alias("side"), F.col("one.after").alias("more"), middle.alias("low"), (F.col("one.at") + 1).alias("high"))
+    before = F.struct(F.lit(0).alias("side"), F.col("one.before").alias("more"), (F.col("one.at") - REACH).alias("low"), middle.alias("high"))
+    longer = repeated(alike, "short").select("one.doc_id", "one.copy", "short", F.explode(F.array(after, before)).alias("x"))
+    marks = repeated(longer.select("doc_id", "copy", "short", "x.*").where("more is not null"), "short", "side", "more")
+    whole = repeated(windows(texts, materialize(marks, "marks")), "whole", "whole2")
     return known.union(whole.select("doc_id", "copy", "from", (F.col("from") + WINDOW).alias("to")))
 
 
@@ -142,7 +146,7 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     # No column can be null, so both joins with the texts read one shuffle of them.
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64(text).alias("copy"), with_line_end("text").alias("text"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.hash(text).alias("copy"), with_line_end("text").alias("text"))
     ranges = repeated_words(texts).groupBy("doc_id", "copy").agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +158,8 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
                 edges = np.zeros(len(starts) + 1, np.int64)
                 for d, ranges in enumerate(own.column(3)):
                     if ranges.is_valid:
-                        np.add.at(edges, first[d] + ranges.values.field("from").to_numpy(), 1)
-                        np.add.at(edges, first[d] + ranges.values.field("to").to_numpy(), -1)
+                        for end, step in (("from", 1), ("to", -1)):
+                            np.add.at(edges, np.clip(first[d] + ranges.values.field(end).to_numpy(), first[d], first[d + 1]), step)
                 stays = np.cumsum(edges[:-1]) == 0
                 # Each remaining word keeps the blank after it, as a space.
                 text = data.copy()
