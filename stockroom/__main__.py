@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     from stockroom.session import RECOMMENDED_CONF, build_session
-    from stockroom.sources.csv_io import write_fact_csv
+    from stockroom.sources.csv_io import write_csv
 
     if args.master:
         spark = build_session(args.master)
@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> None:
         df.show(20, truncate=False)
     elif args.format == "csv":
         # Spreadsheets would read sizes such as 38/40 as dates.
-        write_fact_csv(df, args.out, guarded=[c for c in df.columns if c == "size"])
+        write_csv(df, args.out, guarded=[c for c in df.columns if c == "size"])
     else:
         df.write.parquet(args.out)
 

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.jobs import inputs
 from stockroom.plans import catalog, stock
+from stockroom.session import checkpoint_root
+from stockroom.sources.csv_io import write_fact_csv
 
 
-def product_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Implied quantity, retail value and purchase status per product, by product id."""
-    return catalog.product_valuation(inputs.products(spark, tables_dir)).orderBy("product_id")
+def product_valuation(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Implied quantity, retail value and purchase status per product, by product id.
+
+    Also written as CSV to ``csv_path``, by default a folder beside the jobs'
+    other state, in place of the last one.
+    """
+    valued = catalog.product_valuation(inputs.products(spark, tables_dir)).orderBy("product_id")
+    write_fact_csv(valued, csv_path or f"{checkpoint_root(spark)}/product-valuation")
+    return valued
 
 
 def product_valuation_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:

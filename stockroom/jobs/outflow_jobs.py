@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockroom.jobs import inputs
 from stockroom.operators.ledger import cancelled_order_numbers
-from stockroom.plans import outflow, stock
+from stockroom.plans import baskets, outflow, stock
 
 
 def outflow_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,3 +117,8 @@ def cancelled_order_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def brand_net_sales_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly units, revenue and gross profit per brand, net of returns."""
     return outflow.brand_net_sales_month(outflow_by_variant(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products sold in the same order, and how much more often than by chance."""
+    return baskets.bought_together(outflow.movements(inputs.ledger(spark, tables_dir)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.jobs import inputs
-from stockroom.plans import stock
+from stockroom.plans import outflow, stock
 
 
 def stock_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +75,14 @@ def month_end_stock_by_variant(spark: SparkSession, tables_dir: str) -> DataFram
 def ledger_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows affected by each cleaning and classification rule."""
     return stock.ledger_audit(inputs.ledger(spark, tables_dir))
+
+
+def stock_age_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which receipts the units in stock came from, first in, first out, and how old they are."""
+    return stock.age_layers(inputs.ledger(spark, tables_dir))
+
+
+def stock_turnover_by_group_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of goods sold over average stock value per product group and month."""
+    ledger, dim = inputs.ledger(spark, tables_dir), inputs.dimension(spark, tables_dir)
+    return stock.turnover_by_group(ledger, dim, outflow.outflow_report(ledger, dim))

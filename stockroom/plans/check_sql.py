@@ -203,13 +203,13 @@ SELECT variant_code, min(seq) AS start_seq, max(seq) AS end_seq,
   count(*) AS movements, min(rb) AS min_balance
 FROM runs WHERE rb <= 0 GROUP BY variant_code, run"""
 
-MONTH_END_STOCK_BY_VARIANT = _with(FLAGGED, CLEANED) + """,
-moves AS (
+MONTH_ENDS = """
+dated AS (
   SELECT variant AS variant_code, CAST(date_trunc('month', movement_date) AS DATE) AS m,
-    coalesce(CAST(qty_in AS DOUBLE), 0.0) - coalesce(CAST(qty_out AS DOUBLE), 0.0) AS d
+    coalesce(qty_in, 0) - coalesce(qty_out, 0) AS d
   FROM cleaned WHERE movement_date IS NOT NULL
 ),
-monthly AS (SELECT variant_code, m, count(*) AS n, sum(d) AS net FROM moves GROUP BY variant_code, m),
+monthly AS (SELECT variant_code, m, count(*) AS n, sum(d) AS net FROM dated GROUP BY variant_code, m),
 firsts AS (SELECT variant_code, min(m) AS f FROM monthly GROUP BY variant_code),
 grid AS (
   SELECT variant_code, CAST(unnest(generate_series(CAST(f AS TIMESTAMP), (SELECT CAST(max(m) AS TIMESTAMP) FROM monthly), INTERVAL 1 MONTH)) AS DATE) AS month_start
@@ -217,11 +217,71 @@ grid AS (
 ),
 filled AS (
   SELECT g.variant_code, g.month_start, coalesce(mo.n, 0) AS movements,
-    sum(coalesce(mo.net, 0.0)) OVER (PARTITION BY g.variant_code ORDER BY g.month_start
-      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS raw_balance
+    CAST(sum(coalesce(mo.net, 0)) OVER (PARTITION BY g.variant_code ORDER BY g.month_start
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS raw_balance
   FROM grid g LEFT JOIN monthly mo ON g.variant_code = mo.variant_code AND g.month_start = mo.m
+),
+month_ends AS (SELECT variant_code, month_start, movements, raw_balance, greatest(raw_balance, 0.0) AS balance FROM filled)"""
+
+MONTH_END_STOCK_BY_VARIANT = _with(FLAGGED, CLEANED, MONTH_ENDS) + " SELECT * FROM month_ends"
+
+STOCK_AGE_LAYERS = _with(FLAGGED, CLEANED) + """,
+stock AS (
+  SELECT variant, coalesce(sum(qty_in), 0) - coalesce(sum(qty_out), 0) AS on_hand,
+    coalesce(sum(qty_in) FILTER (WHERE qty_in > 0), 0) AS received
+  FROM cleaned GROUP BY variant HAVING on_hand > 0
+),
+receipts AS (
+  SELECT c.variant, c.seq, c.movement_date, c.qty_in, s.on_hand,
+    coalesce(sum(c.qty_in) OVER (PARTITION BY c.variant ORDER BY c.seq DESC
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS later
+  FROM cleaned c JOIN stock s USING (variant) WHERE c.qty_in > 0
+),
+layers AS (
+  SELECT variant, seq, movement_date, least(qty_in, on_hand - later) AS units FROM receipts WHERE on_hand > later
+  UNION ALL
+  SELECT variant, NULL, NULL, on_hand - received FROM stock WHERE on_hand > received
+)
+SELECT variant AS variant_code, seq, movement_date AS received_on, CAST(units AS DOUBLE) AS units,
+  date_diff('day', movement_date, (SELECT max(movement_date) FROM ledger)) AS age_days
+FROM layers"""
+
+PRODUCTS_BOUGHT_TOGETHER = _with(FLAGGED, MOVES) + """,
+items AS (
+  SELECT DISTINCT order_no, product_code FROM moves
+  WHERE movement_type = 'VENDA' AND order_no IS NOT NULL AND product_code IS NOT NULL
+),
+pairs AS (
+  SELECT a.product_code AS product_a, b.product_code AS product_b, count(*) AS baskets
+  FROM items a JOIN items b ON a.order_no = b.order_no AND a.product_code < b.product_code GROUP BY ALL
+),
+counts AS (SELECT product_code, count(*) AS n FROM items GROUP BY product_code)
+SELECT product_a, product_b, baskets, a.n AS baskets_a, b.n AS baskets_b,
+  CAST(baskets AS DOUBLE) * (SELECT count(DISTINCT order_no) FROM items) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN counts a ON a.product_code = product_a JOIN counts b ON b.product_code = product_b"""
+
+STOCK_TURNOVER_BY_GROUP_MONTH = _with(FLAGGED, CLEANED, MONTH_ENDS, MOVES, GROUPS, DIM, OUTFLOW_ROWS) + """,
+codes AS (SELECT variant AS variant_code, arg_min(product_code, seq) FILTER (WHERE product_code IS NOT NULL) AS product_code FROM cleaned GROUP BY variant),
+closing AS (
+  SELECT m.month_start, d.group_name, sum(m.balance * coalesce(d.cost, 0)) AS v
+  FROM month_ends m JOIN codes USING (variant_code) LEFT JOIN dim d ON codes.product_code = d.product_code GROUP BY ALL
+),
+cogs AS (
+  SELECT CAST(date_trunc('month', movement_date) AS DATE) AS month_start, group_name,
+    sum(CASE movement_type WHEN 'VENDA' THEN total_cost ELSE -total_cost END) AS c
+  FROM outflow GROUP BY ALL
+),
+keys AS (SELECT month_start, group_name FROM closing UNION SELECT month_start, group_name FROM cogs),
+valued AS (
+  SELECT k.month_start, k.group_name, coalesce(c, 0.0) AS cogs, coalesce(o.v, 0.0) AS opening_value, coalesce(e.v, 0.0) AS closing_value
+  FROM keys k
+  LEFT JOIN cogs s ON s.month_start = k.month_start AND s.group_name IS NOT DISTINCT FROM k.group_name
+  LEFT JOIN closing e ON e.month_start = k.month_start AND e.group_name IS NOT DISTINCT FROM k.group_name
+  LEFT JOIN closing o ON o.month_start = k.month_start - INTERVAL 1 MONTH AND o.group_name IS NOT DISTINCT FROM k.group_name
 )
-SELECT variant_code, month_start, movements, raw_balance, greatest(raw_balance, 0.0) AS balance FROM filled"""
+SELECT *, (opening_value + closing_value) / 2 AS average_value,
+  CASE WHEN opening_value + closing_value > 0 THEN cogs / ((opening_value + closing_value) / 2) END AS turnover
+FROM valued"""
 
 CANCELLED_ORDERS = _with(FLAGGED) + """
 SELECT order_no, count(*) AS cancel_rows FROM flagged WHERE is_cancel GROUP BY order_no"""
@@ -656,6 +716,9 @@ STATEMENTS: dict[str, str] = {
     "running_balance_by_variant": RUNNING_BALANCE_BY_VARIANT,
     "stockout_intervals": STOCKOUT_INTERVALS,
     "month_end_stock_by_variant": MONTH_END_STOCK_BY_VARIANT,
+    "stock_age_layers": STOCK_AGE_LAYERS,
+    "stock_turnover_by_group_month": STOCK_TURNOVER_BY_GROUP_MONTH,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "ledger_cleaning_audit": LEDGER_CLEANING_AUDIT,
     "cancelled_orders": CANCELLED_ORDERS,
     "sale_and_return_movements": SALE_AND_RETURN_MOVEMENTS,

@@ -26,6 +26,7 @@ from stockroom.operators.ledger import (
     superseded_inclusions,
     with_markers,
 )
+from stockroom.session import materialize
 from stockroom.settings import DEFAULT, Vocabulary
 
 STOCK_COLUMNS = (
@@ -291,30 +292,96 @@ def stockout_intervals(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFr
 def month_end_balances(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Month-end balance of every variant from its first movement month to the ledger's last.
 
-    Monthly net movements are aggregated first (partial aggregation), then
-    the missing months are generated per variant with ``sequence`` and a
-    running sum over the (small) variant x month grid gives the balances.
+    Monthly net movements are aggregated first, in exact decimals, then the
+    missing months are generated per variant with ``sequence`` and a running
+    sum over the (small) variant x month grid gives the balances.
     """
-    rows = cleaned_movements(ledger, vocab).where(F.col("movement_date").isNotNull())
-    delta = F.coalesce(F.col("qty_in"), F.lit(0.0)) - F.coalesce(F.col("qty_out"), F.lit(0.0))
-    monthly = rows.groupBy("variant_code", month_start("movement_date").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("movements"), F.sum(delta).alias("net")
+    return month_ends(monthly_movements(ledger, vocab)).drop("product_code")
+
+
+def monthly_movements(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Counted movements and their net units per variant and month (null without a date), and the first product code.
+
+    Written once, since its readers need it several times.
+    """
+    delta = F.coalesce(F.col("qty_in"), F.lit(0)) - F.coalesce(F.col("qty_out"), F.lit(0))
+    monthly = stock_movements(ledger, vocab).groupBy("variant_code", month_start("movement_date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.sum(delta).alias("net"),
+        first_by_seq("product_code").alias("product_code"),
+        F.min(_seq_if("product_code")).alias("product_seq"),
     )
-    last_month = monthly.agg(F.max("month_start")).scalar()
-    first = monthly.groupBy("variant_code").agg(F.min("month_start").alias("first_month"))
-    grid = first.select(
+    return materialize(monthly, "monthly-movements")
+
+
+def month_ends(monthly: DataFrame) -> DataFrame:
+    """Month-end balances from :func:`monthly_movements`, with each variant's first product code."""
+    dated = monthly.where(F.col("month_start").isNotNull())
+    last_month = dated.agg(F.max("month_start")).scalar()
+    first = monthly.groupBy("variant_code").agg(F.min("month_start").alias("first_month"), F.min_by("product_code", "product_seq").alias("product_code"))
+    grid = first.where(F.col("first_month").isNotNull()).select(
         "variant_code",
+        "product_code",
         F.explode(F.sequence("first_month", last_month, F.expr("interval 1 month"))).alias("month_start"),
     )
-    filled = grid.join(monthly, ["variant_code", "month_start"], "left")
+    filled = grid.join(dated.drop("product_code", "product_seq"), ["variant_code", "month_start"], "left")
     w = Window.partitionBy("variant_code").orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    raw = F.sum(F.coalesce(F.col("net"), F.lit(0.0))).over(w)
+    raw = F.sum(F.coalesce(F.col("net"), F.lit(0))).over(w)
     return filled.select(
         "variant_code",
         "month_start",
         F.coalesce(F.col("movements"), F.lit(0)).cast("bigint").alias("movements"),
-        raw.alias("raw_balance"),
-    ).withColumn("balance", F.greatest(F.col("raw_balance"), F.lit(0.0)))
+        raw.cast("double").alias("raw_balance"),
+        "product_code",
+    ).select("variant_code", "month_start", "movements", "raw_balance", F.greatest("raw_balance", F.lit(0.0)).alias("balance"), "product_code")
+
+
+def turnover_by_group(ledger: DataFrame, dim: DataFrame, outflow: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Cost of goods sold over average stock value per product group and month.
+
+    ``outflow`` is the outflow table of ``ledger``.  A month's stock value is
+    the average of its opening and closing value at today's cost.  Balances
+    are added up per product before they meet the catalog.
+    """
+    units = month_ends(monthly_movements(ledger, vocab)).groupBy("month_start", "product_code").agg(F.sum("balance").alias("balance"))
+    valued = enrich_with_products(units, dim, ["group_name", "cost"])
+    value = F.col("balance") * F.coalesce(F.col("cost").cast("double"), F.lit(0.0))
+    closing = valued.groupBy("month_start", "group_name").agg(F.sum(value).alias("closing_value"))
+    cost = F.when(F.col("movement_type") == vocab.return_type, -F.col("total_cost")).otherwise(F.col("total_cost"))
+    sold = outflow.groupBy(month_start("movement_date").alias("month_start"), "group_name").agg(F.sum(cost).alias("cogs"))
+    # A closing value also opens the next month, if that month has rows of its own.
+    zero = F.lit(0.0)
+    parts = closing.select("month_start", "group_name", zero.alias("cogs"), zero.alias("opening_value"), "closing_value", F.lit(True).alias("own"))
+    parts = parts.union(closing.select(F.add_months("month_start", 1), "group_name", zero, "closing_value", zero, F.lit(False)))
+    parts = parts.union(sold.select("month_start", "group_name", "cogs", zero, zero, F.lit(True)))
+    sums = [F.sum(c).alias(c) for c in ("cogs", "opening_value", "closing_value")]
+    out = parts.groupBy("month_start", "group_name").agg(*sums, F.max("own").alias("own")).where("own").drop("own")
+    out = out.withColumn("average_value", (F.col("opening_value") + F.col("closing_value")) / 2)
+    return out.withColumn("turnover", F.when(F.col("average_value") > 0, F.col("cogs") / F.col("average_value")))
+
+
+def age_layers(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """The receipts that the units in stock came from, first in, first out.
+
+    What is left came in last: a receipt keeps the part of the stock that the
+    receipts after it don't cover.  Those are the variant's total less a
+    running sum, which splits hot variants across tasks.  Stock beyond all
+    receipts (from negative issues) has a row without a receipt.  Units add
+    up to the variant's stock exactly.
+    """
+    moves = stock_movements(ledger, vocab).select("seq", "variant_code", "movement_date", "qty_in", "qty_out")
+    moves = materialize(moves, "counted-movements")
+    received, issued = (F.coalesce(F.sum(c), F.lit(0)) for c in ("qty_in", "qty_out"))
+    receipts = moves.where(F.col("qty_in") > 0)
+    on_hand = moves.groupBy("variant_code").agg((received - issued).alias("on_hand"), F.coalesce(F.sum(F.when(F.col("qty_in") > 0, F.col("qty_in"))), F.lit(0)).alias("received"))
+    on_hand = on_hand.where(F.col("on_hand") > 0)
+    summed = running_sums_by_key(receipts.select("seq", "variant_code", "movement_date", "qty_in"), "variant_code", "seq", {"so_far": F.col("qty_in")})
+    left = F.least(F.col("qty_in"), F.col("on_hand") - (F.col("received") - F.col("so_far")))
+    layers = summed.join(on_hand, "variant_code").select("variant_code", "seq", F.col("movement_date").alias("received_on"), left.alias("units"))
+    rest = on_hand.select("variant_code", F.lit(None).cast("long").alias("seq"), F.lit(None).cast("date").alias("received_on"), (F.col("on_hand") - F.col("received")).alias("units"))
+    today = ledger.agg(F.max("movement_date")).scalar()
+    out = layers.where(F.col("units") > 0).union(rest.where(F.col("units") > 0))
+    return out.select("variant_code", "seq", "received_on", F.col("units").cast("double").alias("units"), F.datediff(today, "received_on").alias("age_days"))
 
 
 def ledger_audit(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:

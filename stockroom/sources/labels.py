@@ -74,6 +74,28 @@ DAILY_DETAIL_LABELS = {
     "credit": "Crédito Cliente",
 }
 
+# Weekday summary headers: those of the daily detail.
+WEEKDAY_LABELS = {column: title for column, title in DAILY_DETAIL_LABELS.items() if column != "day"}
+
+# Product valuation headers, in report order.
+VALUATION_LABELS = {
+    "product_id": "CODIGO",
+    "product_code": "REFERENCIA",
+    "name": "NOME",
+    "unit": "UNIDADE",
+    "qty": "QUANTIDADE_PRODUTO",
+    "cost": "PRECO_CUSTO",
+    "price": "PRECO_VAREJO",
+    "stock_value": "Tot. Custo",
+    "retail_value": "Tot. Varejo",
+    "registered_on": "DATA_CADASTRO",
+    "status": "STATUS",
+    "level": "NIVEL",
+}
+
+# Seller ranking headers.
+SELLER_LABELS = {"seller": "Vendedor", "net_sales": "Venda Líquida"}
+
 
 def select_labelled(df: DataFrame, labels: dict[str, str]) -> DataFrame:
     """Select, order and rename columns by ``labels``; columns the frame lacks are skipped."""

@@ -89,3 +89,24 @@ def test_forecast_job_shape(spark):
     rows = quality_jobs.daily_net_sales_forecast(spark, data_dir("sf0.001")).orderBy("horizon").collect()
     assert [r.horizon for r in rows] == list(range(1, 29))
     assert all(r.lower <= r.forecast_net <= r.upper for r in rows)
+
+
+@pytest.mark.parametrize("folder,most", [("sf0.1", 0.5), ("sf0.01", 0.9), ("sf0.001", 1.1)])
+def test_weekly_demand_beats_the_recent_mean(spark, folder, most):
+    rows = quality_jobs.weekly_demand_forecast_by_group(spark, data_dir(folder)).collect()
+    assert len(rows) == 8 * len({r.group_name for r in rows}) and None in {r.group_name for r in rows}
+    assert all(math.isfinite(r.forecast) and r.forecast >= 0 for r in rows)
+    assert sum(abs(r.forecast - r.units) for r in rows) <= most * sum(abs(r.plain - r.units) for r in rows)
+
+
+def test_weekly_demand_learns_the_season_from_the_past_only(spark):
+    cutoff = dt.date(2024, 1, 1)
+    # Two groups with a threefold season in the same weeks of every year, one that sells more from the cutoff on only.
+    weeks = [(g, cutoff - dt.timedelta(weeks=w), share * (3.0 if w % 52 in (50, 51) else 1.0)) for w in range(1, 120) for g, share in (("A", 4.0), (None, 1.0))]
+    history = spark.createDataFrame([*weeks, ("gone", weeks[0][1], -1.0)], "group_name string, week_start date, units double")
+    later = spark.createDataFrame([("A", cutoff, 50.0), ("new", cutoff, 9.0)], history.schema)
+    found = {(r.group_name, r.week_start): r for r in forecast.forecast_weekly_units(history.union(later), history, cutoff).collect()}
+    assert len(found) == 16 and found["A", cutoff].units == 50 and found[None, cutoff].units == 0
+    for w in range(8):
+        r = found["A", cutoff + dt.timedelta(weeks=w)]
+        assert r.plain == 4 and r.forecast == pytest.approx(12 if w in (1, 2) else 4, rel=0.05)

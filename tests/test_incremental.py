@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockroom.jobs import inputs
 from stockroom.plans import outflow, refresh, sales
+from stockroom.sources.csv_io import read_fact_csv
 from stockroom.sources.fact_store import RunRecord, VersionedTable
 from tests.conftest import data_dir
 
@@ -120,7 +122,9 @@ def test_daily_fact_refresh(spark, tables, tmp_path):
     expected = refresh.daily_fact_rows(o, c, end=d1).unionByName(refresh.daily_fact_rows(o, c, start=d2))
     assert _bag(fact) == _bag(expected)
     assert fact.groupBy("day").count().where("count > 1").count() == 0
-    csv = spark.read.option("header", True).csv(str(tmp_path / "csv" / "20240302T*"))
+    text = T.StructType([T.StructField(c, T.StringType()) for c in fact.columns])
+    csv = read_fact_csv(spark, str(tmp_path / "csv"), text)  # the second run's export
+    assert csv.count() == fact.count()
     sample = csv.where(F.col("net") != "0.00").first()
     assert len(sample.day) == 10 and len(sample.net.split(".")[1]) == 2
     # Replacing days: a rerun of run 2 over a wider window wins for every day it recomputes.
