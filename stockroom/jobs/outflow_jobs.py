@@ -18,7 +18,7 @@ def outflow_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _groups(spark, tables_dir):
-    return outflow.outflow_groups(outflow.movements(inputs.ledger(spark, tables_dir)))
+    return outflow.outflow_groups(inputs.ledger(spark, tables_dir))
 
 
 def sale_and_return_movements(spark: SparkSession, tables_dir: str) -> DataFrame:

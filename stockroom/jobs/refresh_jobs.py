@@ -119,9 +119,21 @@ def load_window_movements(
     return out.withColumns({"qty_in": F.col("qty_in").cast("double"), "qty_out": F.col("qty_out").cast("double")})
 
 
+def _replay(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    root = new_work_dir(spark, "replay")
+    now = dt.datetime.now().replace(microsecond=0)
+    refresh.replay_outflow(spark, inputs.ledger(spark, tables_dir), inputs.dimension(spark, tables_dir), f"{root}/target", f"{root}/log", now)
+    return f"{root}/target", f"{root}/log"
+
+
 def outflow_daily_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What nightly incremental loads over the whole span leave in the target."""
-    return refresh.replay_groups(inputs.ledger(spark, tables_dir), inputs.dimension(spark, tables_dir))
+    return refresh.outflow_table(spark, _replay(spark, tables_dir)[0]).read()
+
+
+def outflow_replay_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of these nightly loads processed, updated and inserted."""
+    return spark.read.parquet(_replay(spark, tables_dir)[1])
 
 
 # Default fact runs, relative to the last order day: run 1 ends 240 days

@@ -8,7 +8,7 @@ scan feeds them without a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import filled_variant, has_marker
@@ -42,10 +42,6 @@ def with_markers(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     )
 
 
-def drop_markers(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in MARKER_FLAGS if c in df.columns])
-
-
 def drop_stocktakes(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Remove stocktake rows (history contains BALAN); null history stays."""
     return ledger.where(~has_marker("history", vocab.stocktake_marker))
@@ -100,12 +96,42 @@ def cancelled_order_numbers(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> D
     return ledger.where(has_marker("history", vocab.cancel_marker)).select("order_no").distinct()
 
 
-def classify_movements(
-    ledger: DataFrame,
-    vocab: Vocabulary = DEFAULT,
-    cancelled: DataFrame | None = None,
-    scope: tuple[str, ...] = (),
-) -> DataFrame:
+def typed_movements(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Candidate sales and returns before the cancellation check, from one scan.
+
+    Adds ``movement_type``, ``qty`` and ``needs_check``.  A row meeting both
+    rules yields two rows.
+    """
+    flagged = with_markers(ledger, vocab)
+    sale_candidate = F.col("is_pos_sale") | (F.col("is_pickup") & ~F.col("is_cancel"))
+    return_candidate = F.col("is_return") & ~F.col("is_cancel")
+    sale = F.struct(F.lit(vocab.sale_type).alias("movement_type"), F.col("qty_out").alias("qty"), (~F.col("is_pos_sale")).alias("needs_check"))
+    returned = F.struct(F.lit(vocab.return_type).alias("movement_type"), F.col("qty_in").alias("qty"), F.lit(True).alias("needs_check"))
+    types = F.array_compact(F.array(F.when(sale_candidate, sale), F.when(return_candidate, returned)))
+    return flagged.where(sale_candidate | return_candidate).select(*ledger.columns, F.inline(types))
+
+
+NULL_ORDERS = 64  # keys that share the rows without an order number
+
+
+def order_key(spread_by: Column) -> Column:
+    """A join key for :func:`cancelled_keys`, never null.
+
+    Rows without an order number, and those that need no check, are spread by
+    ``spread_by`` instead of meeting in one task.
+    """
+    without_order = F.concat(F.lit("?"), F.pmod(spread_by, F.lit(NULL_ORDERS)).cast("string"))
+    return F.when(~F.col("needs_check"), F.concat(F.lit("-"), spread_by.cast("string"))).otherwise(F.coalesce(F.concat(F.lit("="), F.col("order_no")), without_order))
+
+
+def cancelled_keys(cancelled: DataFrame) -> DataFrame:
+    """The :func:`order_key` values that cancelled orders take; a null order number cancels null ones."""
+    nulls = F.array(*[F.lit(f"?{i}") for i in range(NULL_ORDERS)])
+    keys = F.when(F.col("order_no").isNull(), nulls).otherwise(F.array(F.concat(F.lit("="), F.col("order_no"))))
+    return cancelled.select(F.explode(keys).alias("order_key"), *[c for c in cancelled.columns if c != "order_no"])
+
+
+def classify_movements(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Row-level sales and returns after the cancellation rules.
 
     * sale (``VENDA``, qty = qty_out): history contains VENDA PDV (even if
@@ -114,54 +140,14 @@ def classify_movements(
     * return (``DEVOLUCAO``, qty = qty_in): contains DEVOLUÇÃO (accented
       only) without CANC and its order is not cancelled.
 
-    A row meeting both rules yields two rows.  Cancelled orders default to
-    those of ``ledger`` itself; a null order number cancels null ones.
-    ``scope`` names extra columns that ``cancelled`` carries and that must
-    also match (for cancellations seen only within a load window).
-
-    One scan of the ledger produces both types (``explode``); only the
-    pickup and return candidates go through the anti-join against
-    the cancelled orders, so point-of-sale sales are never shuffled.
+    A row meeting both rules yields two rows.  Only the pickup and return
+    candidates go through the anti-join against the cancelled orders, so
+    point-of-sale sales are never shuffled.
     """
-    if cancelled is None:
-        cancelled = cancelled_order_numbers(ledger, vocab)
-    flagged = with_markers(ledger, vocab)
-    is_pos = F.col("is_pos_sale")
-    sale_candidate = is_pos | (F.col("is_pickup") & ~F.col("is_cancel"))
-    return_candidate = F.col("is_return") & ~F.col("is_cancel")
-    typed = flagged.withColumn(
-        "_types",
-        F.array_compact(
-            F.array(
-                F.when(sale_candidate, F.lit(vocab.sale_type)),
-                F.when(return_candidate, F.lit(vocab.return_type)),
-            )
-        ),
-    ).where(F.size("_types") > 0)
-    exploded = typed.select(*ledger.columns, "is_pos_sale", F.explode("_types").alias("movement_type"))
-    exploded = exploded.withColumn(
-        "qty",
-        F.when(F.col("movement_type") == vocab.sale_type, F.col("qty_out")).otherwise(F.col("qty_in")),
-    )
-    needs_check = (F.col("movement_type") == vocab.return_type) | ~F.col("is_pos_sale")
-    cancelled_keys = cancelled.select(
-        F.col("order_no").alias("_cancelled_no"), *[F.col(c).alias(f"_cancelled_{c}") for c in scope]
-    )
-    checked = exploded.where(needs_check)
-    if scope:
-        cond = checked["order_no"].eqNullSafe(cancelled_keys["_cancelled_no"])
-        for c in scope:
-            cond = cond & (checked[c] == cancelled_keys[f"_cancelled_{c}"])
-        checked = checked.join(cancelled_keys, cond, "left_anti")
-    else:
-        # One value decides about all null order numbers; in the join they are
-        # spread by a key that matches nothing instead of meeting in one task.
-        null_cancelled = cancelled_keys.agg(F.count_if(F.col("_cancelled_no").isNull()).alias("n")).scalar() > 0
-        spread = F.coalesce(F.col("order_no"), F.concat(F.lit("\0"), F.col("seq").cast("string")))
-        checked = checked.where(F.col("order_no").isNotNull() | ~null_cancelled).withColumn("_order", spread)
-        checked = checked.join(cancelled_keys, F.col("_order") == F.col("_cancelled_no"), "left_anti").drop("_order")
-    free = exploded.where(~needs_check)
-    return free.unionByName(checked).drop("is_pos_sale")
+    typed = typed_movements(ledger, vocab)
+    checked = typed.where("needs_check").withColumn("order_key", order_key(F.xxhash64("seq")))
+    checked = checked.join(cancelled_keys(cancelled_order_numbers(ledger, vocab)), "order_key", "left_anti").drop("order_key")
+    return typed.where(~F.col("needs_check")).unionByName(checked).drop("needs_check")
 
 
 def select_sales(moves: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
@@ -179,9 +165,3 @@ def drop_empty_placeholders(per_variant: DataFrame, vocab: Vocabulary = DEFAULT)
     return per_variant.where(
         ~(F.col("variant_code").contains(vocab.placeholder_suffix) & (F.col("balance") == 0))
     )
-
-
-def sale_and_return_movements(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """Classified movements with the filled variant, one row per row and rule met."""
-    moves = classify_movements(fill_variant_code(ledger, vocab), vocab)
-    return moves

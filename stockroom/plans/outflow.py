@@ -1,11 +1,10 @@
 """Outflow: cancellation-aware sales and returns per variant, day, user and type.
 
-Plan shape: one ledger scan classifies rows (``explode`` of the rules a
-row meets); only pickup and return candidates are anti-joined
-(null-safe) with the cancelled order numbers; the classified rows are
-aggregated per (variant, date, user, type) with map-side partial
-aggregation; the aggregate, far smaller than the ledger, is joined with
-the product dimension.  Money is computed on doubles and rounded half to
+Plan shape: one ledger scan classifies rows (``inline`` of the rules a row
+meets) and aggregates them per (variant, date, user, type) with map-side
+partial aggregation, keeping the order number only where a cancellation
+could take a row out; the cancelled order numbers take out such groups;
+the rest combine and are joined with the product dimension.  Money is computed on doubles and rounded half to
 even at 2 decimals on the scaled value.
 """
 
@@ -16,9 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.columns import first_by_seq, month_start, ratio_or_null, round2
+from stockroom.functions.columns import month_start, ratio_or_null, round2
 from stockroom.operators.dimension import enrich_with_products
-from stockroom.operators.ledger import classify_movements, fill_variant_code, with_markers
+from stockroom.operators.ledger import (
+    cancelled_keys,
+    cancelled_order_numbers,
+    classify_movements,
+    fill_variant_code,
+    order_key,
+    typed_movements,
+    with_markers,
+)
 from stockroom.operators.ordering import rank_with_running_total
 from stockroom.settings import DEFAULT, Vocabulary
 
@@ -50,24 +57,46 @@ OUTFLOW_COLUMNS = (
 )
 
 
-def movements(ledger: DataFrame, vocab: Vocabulary = DEFAULT, cancelled: DataFrame | None = None, scope=()) -> DataFrame:
+def movements(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Classified sale/return rows with the filled variant (one row per rule met)."""
-    return classify_movements(fill_variant_code(ledger, vocab), vocab, cancelled, scope)
-
-
-def outflow_groups(moves: DataFrame) -> DataFrame:
-    """Aggregate classified rows per (variant, date, user, type); null date or user drop."""
-    kept = moves.where(F.col("movement_date").isNotNull() & F.col("user_name").isNotNull())
-    g = kept.groupBy(*GROUP_KEYS).agg(
-        F.coalesce(F.sum("qty"), F.lit(0)).cast("double").alias("qty"),
-        first_by_seq("store").alias("store"),
-        first_by_seq("product_code").alias("product_code"),
-        first_by_seq("description").alias("description"),
-        first_by_seq("color").alias("color"),
-        first_by_seq("size").alias("size"),
-        first_by_seq("movement_time").alias("movement_time"),
-    )
-    return g
+    return classify_movements(fill_variant_code(ledger, vocab), vocab)
+
+
+# Columns whose first non-null value in arrival order a group reports.
+FIRSTS = ("store", "product_code", "description", "color", "size", "movement_time")
+
+
+def order_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Candidate sales and returns per (variant, date, user, type) and order to check, from one scan.
+
+    Rows that need no cancellation check combine whatever their order.  First
+    values keep the ``seq`` they came from, so groups combine in arrival
+    order.  A null date or user drops.
+    """
+    typed = typed_movements(fill_variant_code(ledger, vocab), vocab)
+    typed = typed.where(F.col("movement_date").isNotNull() & F.col("user_name").isNotNull())
+    spread = F.xxhash64("variant_code", "movement_date", "user_name")
+    aggs = [F.sum("qty").alias("qty")]
+    for c in FIRSTS:
+        seq = F.when(F.col(c).isNotNull(), F.col("seq"))
+        aggs += [F.min_by(c, seq).alias(c), F.min(seq).alias(f"{c}_seq")]
+    return typed.groupBy(*GROUP_KEYS, order_key(spread).alias("order_key")).agg(*aggs)
+
+
+def combined_groups(groups: DataFrame, *extra_keys: str) -> DataFrame:
+    """One row per (variant, date, user, type) from :func:`order_groups`."""
+    firsts = [F.min_by(c, f"{c}_seq").alias(c) for c in FIRSTS]
+    return groups.groupBy(*extra_keys, *GROUP_KEYS).agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("double").alias("qty"), *firsts)
+
+
+def outflow_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Sales and returns per (variant, date, user, type) after the cancellation rules.
+
+    The ledger is aggregated first; the cancelled order numbers, from a scan
+    of two columns, then take out groups instead of rows.
+    """
+    cancelled = cancelled_keys(cancelled_order_numbers(ledger, vocab))
+    return combined_groups(order_groups(ledger, vocab).join(cancelled, "order_key", "left_anti"))
 
 
 def with_money(groups: DataFrame, dim: DataFrame | None) -> DataFrame:
@@ -102,7 +131,7 @@ def with_money(groups: DataFrame, dim: DataFrame | None) -> DataFrame:
 
 def outflow_report(ledger: DataFrame, dim: DataFrame | None, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Outflow table of the given ledger rows (cancellations seen among those rows)."""
-    return with_money(outflow_groups(movements(ledger, vocab)), dim)
+    return with_money(outflow_groups(ledger, vocab), dim)
 
 
 def summary_stats(outflow: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from stockroom.functions.columns import has_marker, month_start, round2
 from stockroom.operators.dimension import DIMENSION_COLUMNS
+from stockroom.operators.ledger import cancelled_keys
 from stockroom.plans import outflow as outflow_plan
 from stockroom.plans import sales as sales_plan
 from stockroom.session import materialize
@@ -258,20 +259,77 @@ def replay_groups(ledger: DataFrame, dim: DataFrame | None, vocab: Vocabulary =
     Both versions are computed for all days at once by scoping the
     cancelled-order anti-join to (order number, day), then merged by key.
     """
-    dated = ledger.where(F.col("movement_date").isNotNull())
-    cancels = cancelled_order_numbers_by_day(dated, vocab)
-    # Version A: cancellations dated d or d + 1 apply to day d.
-    late = cancels.select("order_no", F.col("movement_date")).unionByName(
-        cancels.select("order_no", F.date_sub("movement_date", 1).alias("movement_date"))
-    ).distinct()
-    # Version B: cancellations dated d - 1 or d apply to day d.
-    early = cancels.select("order_no", F.col("movement_date")).unionByName(
-        cancels.select("order_no", F.date_add("movement_date", 1).alias("movement_date"))
-    ).distinct()
-    a = outflow_plan.outflow_groups(outflow_plan.movements(dated, vocab, late, ("movement_date",)))
-    b = outflow_plan.outflow_groups(outflow_plan.movements(dated, vocab, early, ("movement_date",)))
-    merged = upsert_by_key(b, a, OUTFLOW_KEYS)
-    return outflow_plan.with_money(merged, dim)
+    return replayed_rows(loaded_groups(ledger, vocab), dim)
+
+
+def replayed_rows(loads: DataFrame, dim: DataFrame | None) -> DataFrame:
+    """The outflow rows left when each day's late load is upserted over its early one."""
+    late, early = (loads.where(F.col("load") == load).drop("load") for load in (LATE, EARLY))
+    return outflow_plan.with_money(upsert_by_key(early, late, OUTFLOW_KEYS), dim)
+
+
+NIGHT_COUNTS = ("records_processed", "updates", "inserts", "grown")
+
+
+def replay_log(ledger: DataFrame, loads: DataFrame, dim: DataFrame) -> DataFrame:
+    """What each nightly load processed, updated and inserted, and the rows of the target after it.
+
+    A load holds the early groups of the day before and the late groups of
+    the day before that; only the latter can update.  Catalog codes that
+    repeat multiply rows, as in the target.
+    """
+    codes = dim.where(F.col("product_code").isNotNull()).groupBy("product_code").agg(F.count(F.lit(1)).alias("copies"))
+    rows = loads.join(codes, "product_code", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    early, late = F.col("early"), F.col("late")
+    keys = rows.groupBy(*OUTFLOW_KEYS).agg(*[F.max(F.when(F.col("load") == load, F.col("copies"))).alias(name) for load, name in ((EARLY, "early"), (LATE, "late"))])
+    known = early.isNotNull()
+
+    def night(day, *counts):
+        """What a key adds to a night's counts, and by how many rows the target grows."""
+        return F.struct(day.alias("run_date"), *[c.cast("long").alias(name) for c, name in zip(counts, NIGHT_COUNTS)])
+
+    none = F.lit(0)
+    first = night(F.date_add("movement_date", EARLY), F.coalesce(early, none), none, known, F.coalesce(early, none))
+    second = night(F.date_add("movement_date", LATE), F.coalesce(late, none), late.isNotNull() & known, late.isNotNull() & ~known, F.coalesce(late, early) - F.coalesce(early, none))
+    days = ledger.agg(F.min("movement_date").alias("first"), F.max("movement_date").alias("last")).where("first is not null")
+    nights = days.select(F.explode(F.sequence(F.date_add("first", EARLY), F.date_add("last", LATE))).alias("run_date"), *[F.lit(0).alias(c) for c in NIGHT_COUNTS])
+    counts = keys.select(first.alias("x")).union(keys.select(second)).select("x.*").union(nights)
+    counts = counts.groupBy("run_date").agg(*[F.sum(c).alias(c) for c in NIGHT_COUNTS])
+    # One row per night, as many as the calendar has days.
+    so_far = Window.orderBy("run_date")
+    mode = F.when(F.row_number().over(so_far) == 1, "full").otherwise("incremental")
+    return counts.select("run_date", mode.alias("mode"), "records_processed", "updates", "inserts", F.sum("grown").over(so_far).alias("total_records"))
+
+
+def replay_outflow(spark: SparkSession, ledger: DataFrame, dim: DataFrame, target_path: str, log_path: str, now: dt.datetime, vocab: Vocabulary = DEFAULT) -> None:
+    """Write what nightly loads over the whole ledger leave in the target, and their log with one row per night."""
+    clock = time.monotonic()
+    loads = loaded_groups(ledger, vocab)
+    log = materialize(replay_log(ledger, loads, dim), "replay-log")
+    total = log.agg(F.sum("records_processed"), F.max_by("total_records", "run_date")).first()
+    record = RunRecord(started_at=now, mode="replay", records_processed=total[0] or 0, total_records=total[1] or 0, clock_start=clock)
+    outflow_table(spark, target_path).write(replayed_rows(loads, dim), record, replace_all=True)
+    log.coalesce(1).write.mode("append").parquet(log_path)
+
+
+EARLY, LATE = 1, 2  # days after a movement's day on which a nightly load reads it
+
+
+def loaded_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """The outflow groups that each nightly load computes: ``load`` is EARLY or LATE; null dates never load.
+
+    The load ``n`` days after day d knows the cancellations dated from d + n -
+    2 to d + n - 1.  One wide scan serves both loads.
+    """
+    cancels = cancelled_keys(cancelled_order_numbers_by_day(ledger, vocab))
+    days = F.inline(F.array(*[
+        F.struct(F.date_add("movement_date", shift).alias("movement_date"), F.lit(early).alias("in_early"), F.lit(late).alias("in_late"))
+        for shift, early, late in ((1, True, False), (0, True, True), (-1, False, True))
+    ]))
+    known = cancels.select("order_key", days).groupBy("order_key", "movement_date").agg(F.max("in_early").alias("in_early"), F.max("in_late").alias("in_late"))
+    groups = outflow_plan.order_groups(ledger, vocab).join(known, ["order_key", "movement_date"], "left")
+    loads = [F.when(~F.coalesce(F.col(flag), F.lit(False)), F.lit(load)) for flag, load in (("in_early", EARLY), ("in_late", LATE))]
+    return materialize(outflow_plan.combined_groups(groups.withColumn("load", F.explode(F.array_compact(F.array(*loads)))), "load"), "nightly-groups")
 
 
 def cancelled_order_numbers_by_day(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:

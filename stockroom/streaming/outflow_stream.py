@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stockroom.plans import outflow as outflow_plan
 from stockroom.plans import refresh
+from stockroom.session import materialize
 from stockroom.settings import DEFAULT, Vocabulary
 from stockroom.streaming.archive import ARCHIVE_SCHEMA, read_archive
 from stockroom.streaming.sources import run_until_caught_up
@@ -48,13 +49,12 @@ def run_outflow_stream(
         rows = read_archive(spark, archive_path).where(
             F.col("month_start").isin(months) & F.col("movement_date").isin(days)
         ).drop("month_start")
-        new = outflow_plan.outflow_report(rows, dim, vocab).persist()
+        new = materialize(outflow_plan.outflow_report(rows, dim, vocab), "stream-batch")
         parts = {r[0] for r in new.select(F.trunc("movement_date", "month").cast("string")).distinct().collect()}
         old = target.read(only_parts=parts)
         merged = new if old is None else refresh.upsert_by_key(old, new, refresh.OUTFLOW_KEYS)
         now = dt.datetime(2000, 1, 1) + dt.timedelta(seconds=batch_id)
         target.write(merged, refresh.RunRecord(started_at=now, mode="stream", records_processed=0), replace_all=False)
-        new.unpersist()
 
     reader = spark.readStream.schema(ARCHIVE_SCHEMA)
     if max_files_per_trigger:

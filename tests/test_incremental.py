@@ -110,6 +110,16 @@ def test_replay_matches_nightly_loop(spark, tables, tmp_path):
                                            dt.date(2023, 3, 2), dt.date(2023, 3, 10))
     assert len(records) == 9 and records[0].mode == "full" and all(r.mode == "incremental" for r in records[1:])
     assert _bag(refresh.outflow_table(spark, target).read()) == _bag(refresh.replay_groups(led, dim))
+    # The one-pass replay writes the same target, and one log row per night.
+    replayed, log = str(tmp_path / "replayed"), str(tmp_path / "log")
+    refresh.replay_outflow(spark, led, dim, replayed, log, dt.datetime(2023, 3, 11))
+    assert _bag(refresh.outflow_table(spark, replayed).read()) == _bag(refresh.outflow_table(spark, target).read())
+    nights = [(r.run_date, r.records_processed, r.updates, r.inserts, r.total_records) for r in spark.read.parquet(log).orderBy("run_date").collect()]
+    run = {r.started_at.date(): (r.started_at.date(), r.records_processed, r.updates or 0, r.inserts or 0, r.total_records) for r in records}
+    days = led.agg(F.min("movement_date"), F.max("movement_date")).first()
+    assert (nights[0][0], nights[-1][0]) == (days[0] + dt.timedelta(days=1), days[1] + dt.timedelta(days=2))
+    assert nights == [run[n[0]] for n in nights]
+    assert sum(n[3] for n in nights) == refresh.outflow_table(spark, replayed).read().select(*refresh.OUTFLOW_KEYS).distinct().count()
 
 
 def test_daily_fact_refresh(spark, tables, tmp_path):

@@ -73,3 +73,11 @@ def test_stock_reads_the_ledger_once(spark):
     df.collect()
     final = plan(df).split("Initial Plan")[0]
     assert final.count("/ledger.parquet]") == 1
+
+
+def test_outflow_reads_the_ledger_once_and_its_cancellations_from_two_columns(spark):
+    df = outflow_jobs.outflow_by_variant(spark, data_dir("sf0.001"))
+    df.collect()
+    final = plan(df).split("Initial Plan")[0]
+    read = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*/ledger\.parquet\]", final)
+    assert sorted(len(columns.split(",")) for columns in read) == [2, 14]

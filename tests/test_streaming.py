@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockroom.jobs import inputs
+from stockroom.operators.ledger import cancelled_keys
 from stockroom.plans import outflow, sales, stock
 from stockroom.streaming import archive, outflow_stream, sales_stream, stock_stream, watch
 from stockroom.streaming.sources import read_stream
@@ -140,9 +141,8 @@ def test_outflow_stream_recomputes_touched_days(spark, src, tmp_path):
     # Cancellations count within the days a batch recomputes: between the
     # whole-ledger rule (all cancellations) and a same-day-only rule.
     led = inputs.ledger(spark, src)
-    same_day = outflow.outflow_groups(
-        outflow.movements(led, cancelled=refresh.cancelled_order_numbers_by_day(led), scope=("movement_date",))
-    )
+    cancelled = cancelled_keys(refresh.cancelled_order_numbers_by_day(led))
+    same_day = outflow.combined_groups(outflow.order_groups(led).join(cancelled, ["order_key", "movement_date"], "left_anti"))
     got_keys = got.select(*keys).distinct()
     assert full.select(*keys).distinct().join(got_keys, keys, "left_anti").count() == 0
     assert got_keys.join(same_day.select(*keys), keys, "left_anti").count() == 0
