@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.textbuffer import ShingleSet, document_id, mix, pieces, shingles, with_line_end, words
+from stockroom.llm.textbuffer import ShingleSet, document_id, mix, pieces, shingles, unused_name, with_line_end, words
 
 WORDS = 5  # words in a shingle
 BLOCKS = 16  # of 8 bits each
@@ -134,5 +134,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    held = benchmark_matches(docs.select(document_id().alias("doc_id"), "text"), benchmark, threshold).select(F.col("doc_id").alias("_held")).distinct()
-    return docs.join(held, document_id() == F.col("_held"), "left_anti")
+    key = unused_name(docs, "held")
+    held = benchmark_matches(docs.select(document_id().alias("doc_id"), "text"), benchmark, threshold).select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(held, document_id() == F.col(key), "left_anti")

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.textbuffer import document_id
+from stockroom.llm.textbuffer import document_id, unused_name
 from stockroom.session import materialize
 
 BLOCKS = 4096  # over all sources; each has one at least
 WORD = r"[^\x20\x09-\x0D]+"
 MOST = 3  # times that a document may be taken
+SPLITS = 64  # tasks that may write one output shard
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = MOST) -> DataFrame:
@@ -104,8 +105,12 @@ def planned(docs: DataFrame, shards: int = 32, seed: int = 11, weights: tuple[in
 
 
 def mixed(docs: DataFrame, shards: int = 32, seed: int = 11) -> DataFrame:
-    """The documents as often as the mix takes them, with their own columns, grouped by output shard and shuffled in each."""
-    plan = planned(docs, shards, seed).select(F.col("id").alias("_id"), F.col("source").alias("_source"), F.posexplode("output_shards").alias("_time", "_shard")).distinct()
-    out = docs.join(plan, (document_id() == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
-    out = out.repartition(shards, "_shard").sortWithinPartitions("_shard", F.xxhash64("_id", "_time", F.lit(seed)))
-    return out.drop("_id", "_source", "_time", "_shard")
+    """The documents as often as the mix takes them, with their own columns, grouped by output shard and shuffled in each.
+
+    A shard is written by up to ``SPLITS`` tasks, fewer if it is small.
+    """
+    key, source, time, shard = (unused_name(docs, name) for name in ("mix_id", "mix_source", "mix_time", "mix_shard"))
+    plan = planned(docs, shards, seed).select(F.col("id").alias(key), F.col("source").alias(source), F.posexplode("output_shards").alias(time, shard)).distinct()
+    out = docs.join(plan, (document_id() == F.col(key)) & F.col("source").eqNullSafe(F.col(source)))
+    order = F.xxhash64(key, time, F.lit(seed))
+    return out.repartition(shard, F.pmod(order, F.lit(SPLITS))).sortWithinPartitions(shard, order).drop(key, source, time, shard)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.components import components, near_components
-from stockroom.llm.textbuffer import document_id, mix, pieces, powers, shingles, with_line_end, words
+from stockroom.llm.textbuffer import document_id, mix, pieces, powers, shingles, unused_name, with_line_end, words
 from stockroom.session import materialize
 
 WORDS = 5
@@ -51,16 +51,20 @@ def aligned(a: list[int], b: list[int], band: int) -> int:
     """Length of the longest common subsequence whose matches lie at most ``band`` places apart.
 
     Bit i of the state is clear if one more shingle of ``a`` is matched at i;
-    each shingle of ``b`` updates all places at once.
+    each shingle of ``b`` updates all places at once.  Only places are kept
+    for each shingle, so memory grows with the texts and not their square.
     """
-    places: dict[int, int] = {}
+    places: dict[int, list[int]] = {}
     for i, x in enumerate(a):
-        places[x] = places.get(x, 0) | 1 << i
+        places.setdefault(x, []).append(i)
     full = (1 << len(a)) - 1
-    state, near = full, (1 << 2 * band + 1) - 1
+    state = full
     for j, x in enumerate(b):
-        if (match := places.get(x)) is not None:
-            match &= near << j - band if j >= band else near >> band - j
+        match = 0
+        for i in places.get(x, ()):
+            if abs(i - j) <= band:
+                match |= 1 << i
+        if match:
             match &= state
             state = (state + match | state - match) & full
     return len(a) - state.bit_count()
@@ -252,9 +256,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def without_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each class of near copies, with all its columns; a row repeated with its id counts once."""
-    found = duplicate_classes(docs, threshold).groupBy(F.col("doc_id").alias("_id")).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    key = unused_name(docs, "id")
+    found = duplicate_classes(docs, threshold).groupBy(F.col("doc_id").alias(key)).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
     special = materialize(found.where("not kept or rows > 1"), "special")
     # Usually few or none; read from files of its own, so Spark knows it to be small.
-    repeated = materialize(special.where("kept").select("_id"), "repeated")
-    once = docs.join(special, document_id() == F.col("_id"), "left_anti")
-    return once.union(docs.join(repeated, document_id() == F.col("_id"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    repeated = materialize(special.where("kept").select(key), "repeated")
+    once = docs.join(special, document_id() == F.col(key), "left_anti")
+    return once.union(docs.join(repeated, document_id() == F.col(key), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.language import sampled
-from stockroom.llm.textbuffer import mix, pieces, span_hashes, with_line_end
+from stockroom.llm.textbuffer import mix, pieces, span_hashes, unused_name, with_line_end
 
 BITS = 18
 GRAMS = (3, 4, 5)
@@ -140,6 +140,7 @@ def keep(docs: DataFrame, model: QualityModel, least: float = 0.7) -> DataFrame:
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.select(range(batch.num_columns - 1))
-            yield own.filter(pa.array(probabilities(batch, "_line", *sent.value) >= least))
+            yield own.filter(pa.array(probabilities(batch, line, *sent.value) >= least))
 
-    return docs.withColumn("_line", with_line_end("text")).mapInArrow(good, docs.schema)
+    line = unused_name(docs, "line")
+    return docs.withColumn(line, with_line_end("text")).mapInArrow(good, docs.schema)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockroom.llm.textbuffer import unused_name
 from stockroom.session import materialize
 
 SLOTS = 4096
@@ -123,14 +124,15 @@ def load(spark: SparkSession, folder: str, version: int) -> SlotMap:
     return SlotMap(version, rows[0]["shards"] if rows else 1, {r["slot"]: list(r["parts"]) for r in rows})
 
 
-def place(docs: DataFrame, slots: SlotMap, slot: Column, part_by: str = "doc_id") -> DataFrame:
-    """Add ``shard`` and ``slot_part`` to all rows; a slot that the map lacks goes to shard ``slot modulo shards``."""
-    table = as_table(docs.sparkSession, slots).select(F.col("slot").alias("_slot"), F.col("parts").alias("_parts"))
+def place(docs: DataFrame, slots: SlotMap, slot: Column, part_by: str = "doc_id", part_name: str = "slot_part") -> DataFrame:
+    """Add ``shard`` and the part of its slot (``part_name``) to all rows; a slot that the map lacks goes to shard ``slot modulo shards``."""
+    key, parts = unused_name(docs, "slot_key"), unused_name(docs, "slot_shards")
+    table = as_table(docs.sparkSession, slots).select(F.col("slot").alias(key), F.col("parts").alias(parts))
     # The map has at most SLOTS rows.
-    out = docs.withColumn("_slot", slot).join(F.broadcast(table), "_slot", "left")
-    part = F.coalesce(F.pmod(F.xxhash64(part_by), F.size("_parts")), F.lit(0)).cast("int")
-    shard = F.coalesce(F.get("_parts", part), F.pmod("_slot", F.lit(slots.shards))).cast("int")
-    return out.withColumns({"shard": shard, "slot_part": F.struct(F.col("_slot").alias("slot"), part.alias("part"))}).drop("_slot", "_parts")
+    out = docs.withColumn(key, slot).join(F.broadcast(table), key, "left")
+    part = F.coalesce(F.pmod(F.xxhash64(part_by), F.size(parts)), F.lit(0)).cast("int")
+    shard = F.coalesce(F.get(parts, part), F.pmod(key, F.lit(slots.shards))).cast("int")
+    return out.withColumns({"shard": shard, part_name: F.struct(F.col(key).alias("slot"), part.alias("part"))}).drop(key, parts)
 
 
 def shard_report(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -155,4 +157,5 @@ def shard_report(docs: DataFrame, shards: int = 24) -> DataFrame:
 def sharded(docs: DataFrame, shards: int = 24) -> DataFrame:
     """All documents and columns with ``shard`` (0 to ``shards`` - 1), which replaces a column of that name."""
     rows = docs.select(text_size().alias("size"), slot_of().alias("slot"))
-    return place(docs, assign(slot_sizes(rows), shards), slot_of()).drop("slot_part")
+    part = unused_name(docs, "slot_part")
+    return place(docs, assign(slot_sizes(rows), shards), slot_of(), part_name=part).drop(part)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 2 << 20  # texts handled at once; a longer text is a piece of its own
@@ -33,6 +33,14 @@ def document_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), made)
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Row slices of about ``limit`` text bytes, with their bytes and the offset of each row in them."""
     col = batch.column(batch.schema.get_field_index(column))

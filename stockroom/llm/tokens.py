@@ -9,6 +9,7 @@ cut off.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of blanks (as ``\\s`` above matches them) too long for that pattern.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
+
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
     """Byte strings and their ranks from a local file of lines ``<base64> <rank>``."""
@@ -25,16 +29,26 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
         return {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
 
 
-def document_lengths(docs: DataFrame, vocabulary: dict[bytes, int], split: str = SPLIT) -> DataFrame:
+def token_count(encoding, text: str) -> int:
+    """Number of tokens of a text.  A long run of blanks is one piece, except for its last blank if a word follows."""
+    n = start = 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        n += len(encoding.encode_ordinary(text[start : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    return n + len(encoding.encode_ordinary(text[start:]))
+
+
+def document_lengths(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
     """doc_id and n_tokens of each whole text; null and empty texts have none."""
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encoding = tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=sent.value, special_tokens={})
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=sent.value, special_tokens={})
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text.as_py())) for text in batch.column(1)]
+            lengths = [token_count(encoding, text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, "doc_id long, n_tokens long")

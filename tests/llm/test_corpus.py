@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import re
+import tracemalloc
 
 import pytest
 
@@ -158,6 +160,54 @@ def test_token_report_answers_every_limit(docs):
         assert r.tokens_truncated == sum(min(n, r.n_tokens) for n in each) == sum(each) - r.tokens_lost
 
 
+def test_long_runs_of_blanks_count_as_the_tokenizer_splits_them(spark, monkeypatch):
+    ranks = tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    blanks = [" " * 300, "\n" * 300, " \t\u3000" * 90 + "\n", "\r\n" * 150 + " ", " " * 12, " ", "\x1c" * 300]
+    rows = [(i, f"{a}word{b}it's, 12{c}", None, None) for i, (a, b, c) in enumerate((a, b, c) for a in ["", *blanks] for b in blanks for c in ("", *blanks[:4]))]
+    frame = spark.createDataFrame(rows, DOCS)
+    whole = sorted(map(tuple, tokens.document_lengths(frame, ranks).collect()))
+    monkeypatch.setattr(tokens, "LONG_BLANKS", re.compile(tokens.LONG_BLANKS.pattern.replace("4096", "100")))
+    assert sorted(map(tuple, tokens.document_lengths(frame, ranks).collect())) == whole
+    monkeypatch.undo()
+    long = spark.createDataFrame([(1, "a" + " " * 10**6 + "b", None, None)], DOCS)
+    assert tokens.document_lengths(long, ranks).first().n_tokens == 10**6 + 1
+
+
+def test_alignment_of_long_texts_takes_little_memory():
+    rng = random.Random(6)
+    a = [rng.randrange(10**9) for _ in range(60_000)]
+    b = [x if i % 20 else -i for i, x in enumerate(a)]
+    tracemalloc.start()
+    assert near_duplicates.aligned(a, b, 15_000) == 57_000
+    assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    tracemalloc.stop()
+
+
+def test_alignment_matches_the_longest_common_subsequence_in_a_band():
+    rng = random.Random(7)
+    for _ in range(200):
+        a, b = ([rng.randrange(6) for _ in range(rng.randrange(15))] for _ in "ab")
+        band = rng.randrange(1, 16)
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y and abs(i - j) <= band else max(best[i][j + 1], best[i + 1][j])
+        assert near_duplicates.aligned(a, b, band) == best[-1][-1]
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark):
+    names = ["line", "id", "held", "mix_id", "mix_source", "mix_time", "mix_shard", "slot_key", "slot_shards", "slot_part", "_id", "_slot"]
+    rows = [(i, prose(i % 15, 60), "s", None, *range(len(names))) for i in range(30)]
+    own = spark.createDataFrame(rows, ", ".join([DOCS, *(f"{name} int" for name in names)]))
+    items = spark.createDataFrame([(1, prose(3, 60))], "item_id long, text string")
+    untrained = quality.train(spark.createDataFrame([], "text string, quality int"))
+    for stage, n in ((lambda d: quality.keep(d, untrained, 0.5), 30), (near_duplicates.without_near_copies, 15), (lambda d: decontaminate.without_benchmark(d, items), 28), (mixing.mixed, 30), (sharding.sharded, 30)):
+        out = stage(own)
+        found = out.collect()
+        assert out.columns[: len(own.columns)] == own.columns and len(found) == n
+        assert all([r[name] for name in names] == list(range(len(names))) for r in found)
+
+
 def test_shards_are_even_and_numbered_without_gaps(spark, docs, empty):
     many = docs.union(spark.createDataFrame([(100 + i, prose(i % 1500, 20), None, None) for i in range(2000)], DOCS))
     rows = sharding.shard_report(many, 4).collect()
