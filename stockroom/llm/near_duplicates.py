@@ -51,19 +51,28 @@ def aligned(a: list[int], b: list[int], band: int) -> int:
     """Length of the longest common subsequence whose matches lie at most ``band`` places apart.
 
     Bit i of the state is clear if one more shingle of ``a`` is matched at i;
-    each shingle of ``b`` updates all places at once.  Only places are kept
-    for each shingle, so memory grows with the texts and not their square.
+    each shingle of ``b`` updates all places at once.  Only a shingle with
+    many places keeps a bit for each of ``a``, so long texts take little memory.
     """
     places: dict[int, list[int]] = {}
     for i, x in enumerate(a):
         places.setdefault(x, []).append(i)
+    often = {}
+    for x, at in places.items():
+        if len(at) > 64:
+            bits = np.zeros(len(a), bool)
+            bits[at] = True
+            often[x] = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
     full = (1 << len(a)) - 1
-    state = full
+    state, near = full, (1 << 2 * band + 1) - 1
     for j, x in enumerate(b):
-        match = 0
-        for i in places.get(x, ()):
-            if abs(i - j) <= band:
-                match |= 1 << i
+        if x in often:
+            match = often[x] & (near << j - band if j >= band else near >> band - j)
+        else:
+            match = 0
+            for i in places.get(x, ()):
+                if abs(i - j) <= band:
+                    match |= 1 << i
         if match:
             match &= state
             state = (state + match | state - match) & full

@@ -181,13 +181,14 @@ def test_alignment_of_long_texts_takes_little_memory():
     assert near_duplicates.aligned(a, b, 15_000) == 57_000
     assert tracemalloc.get_traced_memory()[1] < 50_000_000
     tracemalloc.stop()
+    assert near_duplicates.aligned([1] * 30_000, [1] * 29_000, 5_000) == 29_000  # takes long if places are gone through one by one
 
 
 def test_alignment_matches_the_longest_common_subsequence_in_a_band():
     rng = random.Random(7)
-    for _ in range(200):
-        a, b = ([rng.randrange(6) for _ in range(rng.randrange(15))] for _ in "ab")
-        band = rng.randrange(1, 16)
+    for n in [15] * 200 + [300] * 5:  # the long ones repeat each number often
+        a, b = ([rng.randrange(3 if n > 15 else 6) for _ in range(rng.randrange(n // 2, n))] for _ in "ab")
+        band = rng.randrange(1, n)
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
         for i, x in enumerate(a):
             for j, y in enumerate(b):
