@@ -59,7 +59,7 @@ def aligned(a: list[int], b: list[int], band: int) -> int:
         places.setdefault(x, []).append(i)
     often = {}
     for x, at in places.items():
-        if len(at) > 64:
+        if len(at) > 4:
             bits = np.zeros(len(a), bool)
             bits[at] = True
             often[x] = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
