@@ -8,6 +8,8 @@ import tracemalloc
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from stockroom.llm import decontaminate, language, licenses, mixing, near_duplicates, near_vectors, quality, repeats, sharding, tokens
 
 DOCS = "doc_id long, text string, source string, lang string"
@@ -220,6 +222,23 @@ def test_shards_are_even_and_numbered_without_gaps(spark, docs, empty):
     assert sharding.shard_report(empty, 4).count() == 0
 
 
+def test_only_a_text_heavier_than_a_shard_is_divided(spark, docs):
+    heavy = prose(9, 40)
+    slot = F.pmod(sharding.text_key(), F.lit(sharding.SLOTS))
+    same = spark.createDataFrame([(heavy,)], "text string").select(slot).first()[0]
+    names = spark.range(30000).select(F.concat(F.lit("word "), "id").alias("text")).where(slot == same).limit(3).collect()
+    texts = [heavy] * 3000 + [r.text for r in names for _ in range(30)] + [prose(i, 40) for i in range(1500)] + [None] * 5
+    many = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    rows = sharding.shard_report(many, 8).collect()
+    loads = [sum(r["size"] for r in rows if r.shard == s) for s in range(8)]
+    assert len(names) == 3 and len(rows) == len(texts) and max(loads) < 1.02 * min(loads)
+    placed = {}
+    for r in rows:
+        placed.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert {t for t, shards in placed.items() if len(shards) > 1} == {heavy}
+    assert {r.doc_id: r.shard for r in rows} == {r.doc_id: r.shard for r in sharding.sharded(many, 8).collect()}
+
+
 def test_slot_map_versions_move_little(spark, tmp_path):
     sizes = {slot: (100 + slot % 7, 10) for slot in range(1000)}
     first = sharding.assign(sizes, 4)
