@@ -211,6 +211,56 @@ def test_stages_keep_columns_with_names_of_their_own(spark):
         assert all([r[name] for name in names] == list(range(len(names))) for r in found)
 
 
+VERSIONS = [
+    ("GPL-1.0", "This file is licensed under the GNU General Public License, version 1."),
+    ("LGPL-2.0", "This file is licensed under the GNU Lesser General Public License, version 2."),
+    ("LGPL-2.1", "This file is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-1.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation; either version 1 of the License, or any later version."),
+    ("Apache-2.0", "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nEveryone is permitted to copy and distribute verbatim copies"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0\n\n1. Definitions"),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-3.0", "This work is licensed under CC BY 3.0."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file)"),
+    (None, "Licensed under the Apache License, Version 1.1"),
+]
+
+
+def test_versions_and_variants_of_licences_are_told_apart(spark):
+    found = licenses.license_notices(spark.createDataFrame([(i, text, None, None) for i, (_, text) in enumerate(VERSIONS)], DOCS)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(VERSIONS) if name]
+
+
+def test_license_notices_equal_a_search_of_all_windows(spark):
+    def runs(tokens):
+        return [tuple(tokens[i : i + 3]) for i in range(len(tokens) - 2)]
+
+    def told(tokens):
+        return [w for w in tokens if w in licenses.TELLING]
+
+    rng, texts = random.Random(5), []
+    for _, text in licenses.TEMPLATES:
+        tokens = re.findall(r"\w+", text.lower())
+        if len(tokens) > 8:
+            tokens[rng.randrange(len(tokens))] = "changed"
+        texts.append(prose(len(texts), 12).split() + tokens + prose(-len(texts), 12).split())
+    templates = [(name, re.findall(r"\w+", text.lower())) for name, text in licenses.TEMPLATES]
+    expected = set()
+    for i, tokens in enumerate(texts):
+        best = []
+        for name, own in templates:
+            for at in range(len(tokens) - len(own) + 1):
+                window = tokens[at : at + len(own)]
+                held = len({*runs(own)} & {*runs(window)}) / len({*runs(own)})
+                if held >= 0.8 and told(own) in ([], told(window)):
+                    best.append((-held * len({*runs(own)}), -held, at, name))
+        if best:
+            expected.add((i, min(best)[3]))
+    found = licenses.license_notices(spark.createDataFrame([(i, " ".join(t), None, None) for i, t in enumerate(texts)], DOCS)).collect()
+    assert len(expected) > 60 and {(r.doc_id, r.license) for r in found} == expected
+
+
 def test_shards_are_even_and_numbered_without_gaps(spark, docs, empty):
     many = docs.union(spark.createDataFrame([(100 + i, prose(i % 1500, 20), None, None) for i in range(2000)], DOCS))
     rows = sharding.shard_report(many, 4).collect()
