@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.jobs import inputs
-from stockroom.plans import outflow, stock
+from stockroom.plans import goods_flow, outflow, stock
 
 
 def stock_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +86,13 @@ def stock_turnover_by_group_month(spark: SparkSession, tables_dir: str) -> DataF
     """Cost of goods sold over average stock value per product group and month."""
     ledger, dim = inputs.ledger(spark, tables_dir), inputs.dimension(spark, tables_dir)
     return stock.turnover_by_group(ledger, dim, outflow.outflow_report(ledger, dim))
+
+
+def stock_bridge_by_group_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening units, what each kind of movement added or took, and closing units per group and month."""
+    return goods_flow.stock_bridge(inputs.ledger(spark, tables_dir), inputs.dimension(spark, tables_dir))
+
+
+def sell_through_by_arrival_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the goods received that was sold one, two, three and more months after products arrived."""
+    return goods_flow.sell_through(inputs.ledger(spark, tables_dir))

@@ -286,6 +286,52 @@ FROM valued"""
 CANCELLED_ORDERS = _with(FLAGGED) + """
 SELECT order_no, count(*) AS cancel_rows FROM flagged WHERE is_cancel GROUP BY order_no"""
 
+PURCHASE = "coalesce(regexp_matches(upper(history), 'ENTRADA NF.*COMPRA', 's'), false)"
+
+STOCK_BRIDGE_BY_GROUP_MONTH = _with(FLAGGED, CLEANED, DIM) + f""",
+names AS (SELECT product_code, arg_min(struct_pack(g := group_name), product_id).g AS group_name FROM dim WHERE product_code IS NOT NULL GROUP BY 1),
+rows_ AS (
+  SELECT n.group_name, CAST(date_trunc('month', movement_date) AS DATE) AS month_start, coalesce(qty_in, 0) - coalesce(qty_out, 0) AS units,
+    CASE WHEN is_cancel THEN 'cancelled' WHEN is_return THEN 'returned' WHEN is_pos OR is_pickup THEN 'sold' WHEN {PURCHASE} THEN 'purchased'
+      WHEN contains(upper(history), 'TRANSFERENCIA') THEN 'transferred' ELSE 'other' END AS kind
+  FROM cleaned c LEFT JOIN names n ON c.product_code = n.product_code WHERE movement_date IS NOT NULL
+),
+grid AS (
+  SELECT group_name, CAST(unnest(generate_series(min(month_start), date_trunc('month', {LAST_MOVEMENT_DAY}), INTERVAL 1 MONTH)) AS DATE) AS month_start
+  FROM rows_ GROUP BY group_name
+)
+SELECT g.group_name, g.month_start,
+  CAST(coalesce(sum(units) FILTER (WHERE r.month_start < g.month_start), 0) AS DOUBLE) AS opening_units,
+""" + "\n".join(
+    f"  CAST(coalesce(sum(units) FILTER (WHERE r.month_start = g.month_start AND kind = '{kind}'), 0) AS DOUBLE) AS {kind},"
+    for kind in ("cancelled", "returned", "sold", "purchased", "transferred", "other")
+) + """
+  CAST(sum(units) AS DOUBLE) AS closing_units
+FROM grid g JOIN rows_ r ON r.group_name IS NOT DISTINCT FROM g.group_name AND r.month_start <= g.month_start GROUP BY ALL"""
+
+SELL_THROUGH_BY_ARRIVAL_MONTH = _with(FLAGGED, MOVES) + f""",
+receipts AS (
+  SELECT product_code, CAST(date_trunc('month', movement_date) AS DATE) AS month_start, qty_in FROM ledger
+  WHERE {PURCHASE} AND product_code IS NOT NULL AND movement_date IS NOT NULL
+),
+arrivals AS (SELECT product_code, min(month_start) AS arrival_month FROM receipts GROUP BY 1),
+cohorts AS (SELECT arrival_month, count(*) AS products FROM arrivals GROUP BY 1),
+grid AS (
+  SELECT *, CAST(unnest(generate_series(arrival_month, date_trunc('month', {LAST_MOVEMENT_DAY}), INTERVAL 1 MONTH)) AS DATE) AS month_start FROM cohorts
+),
+flows AS (
+  SELECT arrival_month, month_start, qty_in AS received, 0 AS sold FROM receipts JOIN arrivals USING (product_code)
+  UNION ALL
+  SELECT arrival_month, CAST(date_trunc('month', movement_date) AS DATE), 0, CASE movement_type WHEN 'VENDA' THEN qty ELSE -qty END
+  FROM moves JOIN arrivals USING (product_code) WHERE movement_date >= arrival_month
+),
+summed AS (
+  SELECT g.arrival_month, CAST(date_diff('month', g.arrival_month, g.month_start) AS INTEGER) AS months_after, g.products,
+    CAST(coalesce(sum(received), 0) AS DOUBLE) AS received_units, CAST(coalesce(sum(sold), 0) AS DOUBLE) AS sold_units
+  FROM grid g JOIN flows f ON f.arrival_month = g.arrival_month AND f.month_start <= g.month_start GROUP BY ALL
+)
+SELECT *, CASE WHEN received_units > 0 THEN sold_units / received_units END AS sell_through FROM summed"""
+
 SALE_AND_RETURN_MOVEMENTS = _with(FLAGGED, MOVES) + """
 SELECT seq, movement_type, variant AS variant_code, product_code, CAST(qty AS DOUBLE) AS qty,
   movement_date, user_name, order_no FROM moves"""
@@ -718,6 +764,8 @@ STATEMENTS: dict[str, str] = {
     "month_end_stock_by_variant": MONTH_END_STOCK_BY_VARIANT,
     "stock_age_layers": STOCK_AGE_LAYERS,
     "stock_turnover_by_group_month": STOCK_TURNOVER_BY_GROUP_MONTH,
+    "stock_bridge_by_group_month": STOCK_BRIDGE_BY_GROUP_MONTH,
+    "sell_through_by_arrival_month": SELL_THROUGH_BY_ARRIVAL_MONTH,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "ledger_cleaning_audit": LEDGER_CLEANING_AUDIT,
     "cancelled_orders": CANCELLED_ORDERS,

@@ -75,11 +75,21 @@ def unit_costs(products: DataFrame) -> DataFrame:
     return known.groupBy("product_code").agg(F.min_by("cost", "product_id").alias("cost"))
 
 
-def purchase_receipts(ledger: DataFrame, products: DataFrame, receipt: str = "ENTRADA NF", purchase: str = "COMPRA") -> DataFrame:
+def after_receipt(receipt: str = "ENTRADA NF") -> F.Column:
+    """The history text in upper case from the receipt's invoice number on; null for other rows."""
+    return F.get(F.split(F.upper("history"), receipt, 2), F.lit(1))
+
+
+def is_purchase(purchase: str = "COMPRA") -> F.Column:
+    """Whether a ledger row receives purchased goods."""
+    return F.coalesce(after_receipt().contains(purchase), F.lit(False))
+
+
+def purchase_receipts(ledger: DataFrame, products: DataFrame) -> DataFrame:
     """Units and value received per purchase invoice and month; the invoice number stands in the history text."""
-    after = F.get(F.split(F.upper("history"), receipt, 2), F.lit(1))
+    after = after_receipt()
     number = F.regexp_extract(after, "^ *([0-9]+)", 1)
-    rows = ledger.where(after.contains(purchase)).select(
+    rows = ledger.where(is_purchase()).select(
         month_start("movement_date").alias("month_start"), F.when(number != "", number).alias("invoice_no"), "product_code", "qty_in"
     )
     # Few rows per invoice and product are left to join with the catalog.
