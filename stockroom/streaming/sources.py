@@ -28,9 +28,21 @@ def read_stream(
     return reader.parquet(location)
 
 
-def run_until_caught_up(writer, checkpoint: str) -> None:
-    """Start a query that processes everything available, in as many batches as its limits allow, then stops."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def run_until_caught_up(writer, checkpoint: str, settings: dict[str, int] | None = None) -> None:
+    """Start a query that processes everything available, in as many batches as its limits allow, then stops.
+
+    ``settings`` are Spark settings that hold while the query runs; sinks read
+    them from the session.
+    """
+    conf = SparkSession.active().conf
+    before = {k: conf.get(k, None) for k in settings or {}}
+    try:
+        for k, v in (settings or {}).items():
+            conf.set(k, v)
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        for k, v in before.items():
+            conf.unset(k) if v is None else conf.set(k, v)
     if q.exception() is not None:
         raise q.exception()

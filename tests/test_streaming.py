@@ -16,7 +16,7 @@ from stockroom.jobs import inputs
 from stockroom.operators.ledger import cancelled_keys
 from stockroom.plans import outflow, sales, stock
 from stockroom.streaming import archive, outflow_stream, sales_stream, stock_stream, watch
-from stockroom.streaming.sources import read_stream
+from stockroom.streaming.sources import read_stream, run_until_caught_up
 from tests import frames
 from tests.conftest import data_dir
 
@@ -131,6 +131,16 @@ def test_cancellation_watch_counts_rows_that_land_late(spark, tmp_path):
     assert [tuple(r) for r in watch.read_watch(spark, out).collect()] == [(5, "1", None, 7, None)]
 
 
+def test_settings_of_a_stream_hold_while_it_runs(spark, tmp_path):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(key)
+    frames.ledger(spark, [dict(seq=1)]).write.parquet(str(tmp_path / "ledger"))
+    stream = read_stream(spark, str(tmp_path / "ledger"), "ledger")
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: seen.append(spark.conf.get(key)))
+    run_until_caught_up(writer, str(tmp_path / "ck"), {key: 7})
+    assert seen == ["7"] and spark.conf.get(key) == before
+
+
 def test_outflow_stream_recomputes_touched_days(spark, src, tmp_path):
     arch, target = str(tmp_path / "archive"), str(tmp_path / "target")
 
