@@ -11,6 +11,7 @@ even at 2 decimals on the scaled value.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,12 +67,14 @@ def movements(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
 FIRSTS = ("store", "product_code", "description", "color", "size", "movement_time")
 
 
-def order_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+def order_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT, meet_by: Sequence[str] = ("order_key",)) -> DataFrame:
     """Candidate sales and returns per (variant, date, user, type) and order to check, from one scan.
 
     Rows that need no cancellation check combine whatever their order.  First
     values keep the ``seq`` they came from, so groups combine in arrival
-    order.  A null date or user drops.
+    order.  A null date or user drops.  Rows are shuffled by ``meet_by``, the
+    columns on which cancellations are joined next: the join then moves only
+    the cancellations.
     """
     typed = typed_movements(fill_variant_code(ledger, vocab), vocab)
     typed = typed.where(F.col("movement_date").isNotNull() & F.col("user_name").isNotNull())
@@ -80,13 +83,14 @@ def order_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     for c in FIRSTS:
         seq = F.when(F.col(c).isNotNull(), F.col("seq"))
         aggs += [F.min_by(c, seq).alias(c), F.min(seq).alias(f"{c}_seq")]
-    return typed.groupBy(*GROUP_KEYS, order_key(spread).alias("order_key")).agg(*aggs)
+    rows = typed.select(*GROUP_KEYS, order_key(spread).alias("order_key"), "seq", "qty", *FIRSTS)
+    return rows.repartition(*meet_by).groupBy(*GROUP_KEYS, "order_key").agg(*aggs)
 
 
-def combined_groups(groups: DataFrame, *extra_keys: str) -> DataFrame:
+def combined_groups(groups: DataFrame) -> DataFrame:
     """One row per (variant, date, user, type) from :func:`order_groups`."""
     firsts = [F.min_by(c, f"{c}_seq").alias(c) for c in FIRSTS]
-    return groups.groupBy(*extra_keys, *GROUP_KEYS).agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("double").alias("qty"), *firsts)
+    return groups.groupBy(*GROUP_KEYS).agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("double").alias("qty"), *firsts)
 
 
 def outflow_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:

@@ -257,15 +257,9 @@ def replay_groups(ledger: DataFrame, dim: DataFrame | None, vocab: Vocabulary =
     (rows of d, cancellations seen on d and d+1); groups that run does not
     produce survive from the run of d+1 (cancellations seen on d-1 and d).
     Both versions are computed for all days at once by scoping the
-    cancelled-order anti-join to (order number, day), then merged by key.
+    cancelled orders to (order number, day), and meet in one row per key.
     """
-    return replayed_rows(loaded_groups(ledger, vocab), dim)
-
-
-def replayed_rows(loads: DataFrame, dim: DataFrame | None) -> DataFrame:
-    """The outflow rows left when each day's late load is upserted over its early one."""
-    late, early = (loads.where(F.col("load") == load).drop("load") for load in (LATE, EARLY))
-    return outflow_plan.with_money(upsert_by_key(early, late, OUTFLOW_KEYS), dim)
+    return outflow_plan.with_money(loaded_groups(ledger, vocab), dim)
 
 
 NIGHT_COUNTS = ("records_processed", "updates", "inserts", "grown")
@@ -278,10 +272,12 @@ def replay_log(ledger: DataFrame, loads: DataFrame, dim: DataFrame) -> DataFrame
     the day before that; only the latter can update.  Catalog codes that
     repeat multiply rows, as in the target.
     """
-    codes = dim.where(F.col("product_code").isNotNull()).groupBy("product_code").agg(F.count(F.lit(1)).alias("copies"))
-    rows = loads.join(codes, "product_code", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    repeated = dim.where(F.col("product_code").isNotNull()).groupBy("product_code").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    keys = loads.select("movement_date", "in_early", "in_late", "early_code", F.col("product_code").alias("late_code"))
+    for load in ("early", "late"):
+        codes = repeated.select(F.col("product_code").alias(f"{load}_code"), F.col("copies").alias(load))
+        keys = keys.join(codes, f"{load}_code", "left").withColumn(load, F.when(F.col(f"in_{load}"), F.coalesce(load, F.lit(1))))
     early, late = F.col("early"), F.col("late")
-    keys = rows.groupBy(*OUTFLOW_KEYS).agg(*[F.max(F.when(F.col("load") == load, F.col("copies"))).alias(name) for load, name in ((EARLY, "early"), (LATE, "late"))])
     known = early.isNotNull()
 
     def night(day, *counts):
@@ -293,7 +289,7 @@ def replay_log(ledger: DataFrame, loads: DataFrame, dim: DataFrame) -> DataFrame
     second = night(F.date_add("movement_date", LATE), F.coalesce(late, none), late.isNotNull() & known, late.isNotNull() & ~known, F.coalesce(late, early) - F.coalesce(early, none))
     days = ledger.agg(F.min("movement_date").alias("first"), F.max("movement_date").alias("last")).where("first is not null")
     nights = days.select(F.explode(F.sequence(F.date_add("first", EARLY), F.date_add("last", LATE))).alias("run_date"), *[F.lit(0).alias(c) for c in NIGHT_COUNTS])
-    counts = keys.select(first.alias("x")).union(keys.select(second)).select("x.*").union(nights)
+    counts = keys.select(F.inline(F.array(first, second))).union(nights)
     counts = counts.groupBy("run_date").agg(*[F.sum(c).alias(c) for c in NIGHT_COUNTS])
     # One row per night, as many as the calendar has days.
     so_far = Window.orderBy("run_date")
@@ -308,7 +304,7 @@ def replay_outflow(spark: SparkSession, ledger: DataFrame, dim: DataFrame, targe
     log = materialize(replay_log(ledger, loads, dim), "replay-log")
     total = log.agg(F.sum("records_processed"), F.max_by("total_records", "run_date")).first()
     record = RunRecord(started_at=now, mode="replay", records_processed=total[0] or 0, total_records=total[1] or 0, clock_start=clock)
-    outflow_table(spark, target_path).write(replayed_rows(loads, dim), record, replace_all=True)
+    outflow_table(spark, target_path).write(outflow_plan.with_money(loads, dim), record, replace_all=True)
     log.coalesce(1).write.mode("append").parquet(log_path)
 
 
@@ -316,20 +312,37 @@ EARLY, LATE = 1, 2  # days after a movement's day on which a nightly load reads
 
 
 def loaded_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """The outflow groups that each nightly load computes: ``load`` is EARLY or LATE; null dates never load.
+    """The outflow groups that the nightly loads leave, one row per key; null dates never load.
 
     The load ``n`` days after day d knows the cancellations dated from d + n -
-    2 to d + n - 1.  One wide scan serves both loads.
+    2 to d + n - 1.  A key holds its late group, or its early one where the
+    late load has none.  ``in_early`` and ``in_late`` say which loads had the
+    key, ``early_code`` the product code of its early group.  One wide scan
+    serves both loads, and its rows move twice: to meet the cancellations of
+    their order and day, then the others of their key.
     """
     cancels = cancelled_keys(cancelled_order_numbers_by_day(ledger, vocab))
     days = F.inline(F.array(*[
-        F.struct(F.date_add("movement_date", shift).alias("movement_date"), F.lit(early).alias("in_early"), F.lit(late).alias("in_late"))
+        F.struct(F.date_add("movement_date", shift).alias("movement_date"), F.lit(early).alias("not_early"), F.lit(late).alias("not_late"))
         for shift, early, late in ((1, True, False), (0, True, True), (-1, False, True))
     ]))
-    known = cancels.select("order_key", days).groupBy("order_key", "movement_date").agg(F.max("in_early").alias("in_early"), F.max("in_late").alias("in_late"))
-    groups = outflow_plan.order_groups(ledger, vocab).join(known, ["order_key", "movement_date"], "left")
-    loads = [F.when(~F.coalesce(F.col(flag), F.lit(False)), F.lit(load)) for flag, load in (("in_early", EARLY), ("in_late", LATE))]
-    return materialize(outflow_plan.combined_groups(groups.withColumn("load", F.explode(F.array_compact(F.array(*loads)))), "load"), "nightly-groups")
+    meet_by = ["order_key", "movement_date"]
+    known = cancels.select("order_key", days).groupBy(*meet_by).agg(F.max("not_early").alias("not_early"), F.max("not_late").alias("not_late"))
+    groups = outflow_plan.order_groups(ledger, vocab, meet_by).join(known, meet_by, "left")
+    in_early, in_late = (~F.coalesce(F.col(c), F.lit(False)) for c in ("not_early", "not_late"))
+    groups = groups.withColumns({"in_early": in_early, "in_late": in_late}).where("in_early or in_late")
+
+    def load(flag):
+        """The group that a load makes of the key's rows."""
+        firsts = [F.min_by(c, F.when(F.col(flag), F.col(f"{c}_seq"))).alias(c) for c in outflow_plan.FIRSTS]
+        return F.struct(F.coalesce(F.sum(F.when(F.col(flag), F.col("qty"))), F.lit(0)).cast("double").alias("qty"), *firsts)
+
+    both = groups.repartition(*OUTFLOW_KEYS).groupBy(*OUTFLOW_KEYS).agg(
+        F.max("in_early").alias("in_early"), F.max("in_late").alias("in_late"), load("in_early").alias("early"), load("in_late").alias("late")
+    )
+    left = F.when(F.col("in_late"), F.col("late")).otherwise(F.col("early"))
+    both = both.select(*OUTFLOW_KEYS, "in_early", "in_late", F.col("early.product_code").alias("early_code"), left.alias("left"))
+    return materialize(both.select(*OUTFLOW_KEYS, "in_early", "in_late", "early_code", "left.*"), "nightly-groups")
 
 
 def cancelled_order_numbers_by_day(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:

@@ -122,6 +122,11 @@ def test_replay_matches_nightly_loop(spark, tables, tmp_path):
     assert sum(n[3] for n in nights) == refresh.outflow_table(spark, replayed).read().select(*refresh.OUTFLOW_KEYS).distinct().count()
 
 
+def test_replay_keeps_one_row_per_key(spark, tables):
+    loads = refresh.loaded_groups(inputs.ledger(spark, tables))
+    assert loads.count() == loads.select(*refresh.OUTFLOW_KEYS).distinct().count() > 0
+
+
 def test_daily_fact_refresh(spark, tables, tmp_path):
     o, c = inputs.orders(spark, tables), inputs.cash(spark, tables)
     d1, d2 = dt.date(2023, 6, 30), dt.date(2024, 3, 1)
