@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 250_000
+
 
 def double_entered(ledger: DataFrame) -> DataFrame:
     """Groups of rows equal in every column but ``seq`` (nulls equal), with two or more rows.
 
-    One aggregate keyed by all the other columns; ``count`` and ``min`` are
-    combined map-side, so even a group holding a large share of the
-    ledger is reduced before the shuffle.
+    Nearly every row is a group of its own, so an aggregate holds as many
+    wide keys as its task has rows.  Rows are therefore dealt out by their
+    content to as many tasks as their number asks for, and not combined
+    before that; copies of one row take no memory.
     """
     keys = [c for c in ledger.columns if c != "seq"]
-    g = ledger.groupBy(*keys).agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
+    tasks = 1 + ledger.count() // ROWS_PER_TASK  # from the files' footers
+    g = ledger.repartition(tasks, *keys).groupBy(*keys).agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") >= 2).select(
         "first_seq",
         "copies",

@@ -9,7 +9,9 @@ import re
 
 import pytest
 
-from stockroom.jobs import catalog_jobs, outflow_jobs, sales_jobs, stock_jobs
+from stockroom.jobs import catalog_jobs, inputs, outflow_jobs, sales_jobs, stock_jobs
+from stockroom.plans import outflow, quality
+from tests import frames
 from tests.conftest import data_dir
 
 
@@ -81,3 +83,11 @@ def test_outflow_reads_the_ledger_once_and_its_cancellations_from_two_columns(sp
     final = plan(df).split("Initial Plan")[0]
     read = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*/ledger\.parquet\]", final)
     assert sorted(len(columns.split(",")) for columns in read) == [2, 14]
+
+
+def test_double_entries_are_dealt_out_by_row_count(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    rows = frames.ledger(spark, [dict(seq=i, product_code=str(i // 2)) for i in range(100)])
+    found = quality.double_entered(rows)
+    assert "REPARTITION_BY_NUM, " in plan(found) and re.search(r"hashpartitioning\([^\n]*, 11\)", plan(found))
+    assert sorted((r.first_seq, r.copies) for r in found.collect()) == [(i, 2) for i in range(0, 100, 2)]
