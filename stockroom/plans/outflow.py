@@ -1,9 +1,8 @@
 """Outflow: cancellation-aware sales and returns per variant, day, user and type.
 
 Plan shape: one ledger scan classifies rows (``inline`` of the rules a row
-meets) and aggregates them per (variant, date, user, type) with map-side
-partial aggregation, keeping the order number only where a cancellation
-could take a row out; the cancelled order numbers take out such groups;
+meets), shuffles them by order and aggregates them per (variant, date, user,
+type), keeping the order number only where a cancellation could take a row out; the cancelled order numbers take out such groups;
 the rest combine and are joined with the product dimension.  Money is computed on doubles and rounded half to
 even at 2 decimals on the scaled value.
 """

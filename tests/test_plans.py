@@ -85,6 +85,18 @@ def test_outflow_reads_the_ledger_once_and_its_cancellations_from_two_columns(sp
     assert sorted(len(columns.split(",")) for columns in read) == [2, 14]
 
 
+def test_cancelled_orders_join_without_moving_the_ledger_again(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        text = plan(outflow.outflow_groups(inputs.ledger(spark, data_dir("sf0.001"))))
+    finally:
+        spark.conf.set(threshold, before)
+    # Of movements: by order, then by group; of cancelled orders: distinct ones, then their keys.
+    assert text.count("Exchange hashpartitioning") == 4
+
+
 def test_double_entries_are_dealt_out_by_row_count(spark, monkeypatch):
     monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
     rows = frames.ledger(spark, [dict(seq=i, product_code=str(i // 2)) for i in range(100)])
