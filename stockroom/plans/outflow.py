@@ -73,7 +73,8 @@ def order_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT, meet_by: Sequen
     values keep the ``seq`` they came from, so groups combine in arrival
     order.  A null date or user drops.  Rows are shuffled by ``meet_by``, the
     columns on which cancellations are joined next: the join then moves only
-    the cancellations.
+    the cancellations.  Groups start with these columns too, so the join finds
+    them in its order and needn't sort them again.
     """
     typed = typed_movements(fill_variant_code(ledger, vocab), vocab)
     typed = typed.where(F.col("movement_date").isNotNull() & F.col("user_name").isNotNull())
@@ -83,7 +84,8 @@ def order_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT, meet_by: Sequen
         seq = F.when(F.col(c).isNotNull(), F.col("seq"))
         aggs += [F.min_by(c, seq).alias(c), F.min(seq).alias(f"{c}_seq")]
     rows = typed.select(*GROUP_KEYS, order_key(spread).alias("order_key"), "seq", "qty", *FIRSTS)
-    return rows.repartition(*meet_by).groupBy(*GROUP_KEYS, "order_key").agg(*aggs)
+    keys = dict.fromkeys([*meet_by, *GROUP_KEYS, "order_key"])
+    return rows.repartition(*meet_by).groupBy(*keys).agg(*aggs)
 
 
 def combined_groups(groups: DataFrame) -> DataFrame:

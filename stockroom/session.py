@@ -9,7 +9,9 @@ the session's warehouse folder.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# A task writes the partitions of a table side by side, up to so many files at
+# once; to write one after the other it would first sort, and so hold, its rows.
+SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": 60}
+
 
 def build_session(master: str = "local[*]", app_name: str = "stockroom", shuffle_partitions: int = 8, **conf) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF`; for command-line runs and tests."""
@@ -35,6 +41,19 @@ def build_session(master: str = "local[*]", app_name: str = "stockroom", shuffle
     return b.getOrCreate()
 
 
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
+    """Spark settings that hold inside a ``with`` block, for what Spark reads from the session only."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

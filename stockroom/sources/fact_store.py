@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockroom.session import SIDE_BY_SIDE, session_settings
+
 PART = "_part"
 
 LOG_SCHEMA = T.StructType(
@@ -129,7 +131,8 @@ class VersionedTable:
         run_id = f"{record.started_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         run_dir = f"{self.path}/data/{run_id}"
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(PART, self.part_key())
-        out.write.partitionBy(PART).parquet(run_dir)
+        with session_settings(out.sparkSession, SIDE_BY_SIDE):
+            out.write.partitionBy(PART).parquet(run_dir)
         # The partitions written are read back from the folder names (file
         # listing and footers only), not by recomputing the rows.
         listing_schema = T.StructType(self.schema.fields + [T.StructField(PART, T.StringType())])

@@ -13,22 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.functions.columns import month_start
+from stockroom.session import SIDE_BY_SIDE
 from stockroom.sources import schemas
 from stockroom.streaming.sources import run_until_caught_up
 
 ARCHIVE_SCHEMA = T.StructType(schemas.LEDGER.fields + [T.StructField("month_start", T.DateType())])
-OPEN_MONTHS = 60  # files that a task writes at once; rows of further months are sorted
 
 
 def archive_ledger_stream(ledger_stream: DataFrame, archive_path: str, checkpoint: str) -> None:
-    """Append every ledger row, plus ``month_start``, to a month-partitioned Parquet folder.
-
-    A task writes its months side by side; to write one after the other it
-    would first sort, and so hold, all its rows.
-    """
+    """Append every ledger row, plus ``month_start``, to a month-partitioned Parquet folder."""
     rows = ledger_stream.withColumn("month_start", month_start("movement_date"))
     writer = rows.writeStream.format("parquet").partitionBy("month_start").option("path", archive_path)
-    run_until_caught_up(writer, checkpoint, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_MONTHS})
+    run_until_caught_up(writer, checkpoint, SIDE_BY_SIDE)
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockroom.session import session_settings
 from stockroom.sources import schemas
 
 
@@ -34,15 +35,8 @@ def run_until_caught_up(writer, checkpoint: str, settings: dict[str, int] | None
     ``settings`` are Spark settings that hold while the query runs; sinks read
     them from the session.
     """
-    conf = SparkSession.active().conf
-    before = {k: conf.get(k, None) for k in settings or {}}
-    try:
-        for k, v in (settings or {}).items():
-            conf.set(k, v)
+    with session_settings(SparkSession.active(), settings or {}):
         q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         q.awaitTermination()
-    finally:
-        for k, v in before.items():
-            conf.unset(k) if v is None else conf.set(k, v)
     if q.exception() is not None:
         raise q.exception()

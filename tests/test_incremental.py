@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +123,19 @@ def test_replay_matches_nightly_loop(spark, tables, tmp_path):
     assert sum(n[3] for n in nights) == refresh.outflow_table(spark, replayed).read().select(*refresh.OUTFLOW_KEYS).distinct().count()
 
 
+def test_tables_write_their_months_side_by_side(spark, tmp_path, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (seen.append(int(spark.conf.get(key))), write(self, *a, **b))[1])
+    before = spark.conf.get(key)
+    table = VersionedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("month", T.IntegerType()), T.StructField("n", T.LongType())]), partition_by="month")
+    # More months than a task has open at once.
+    rows = spark.range(200).coalesce(1).select((F.col("id") % 70).cast("int").alias("month"), F.col("id").alias("n"))
+    table.write(rows, RunRecord(started_at=dt.datetime(2024, 1, 1), mode="full"), replace_all=True)
+    assert seen and min(seen) >= 24 and spark.conf.get(key) == before
+    assert _bag(table.read()) == _bag(rows) and len(table.current_parts()) == 70
+
+
 def test_replay_keeps_one_row_per_key(spark, tables):
     loads = refresh.loaded_groups(inputs.ledger(spark, tables))
     assert loads.count() == loads.select(*refresh.OUTFLOW_KEYS).distinct().count() > 0

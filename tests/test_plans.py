@@ -11,6 +11,7 @@ import pytest
 
 from stockroom.jobs import catalog_jobs, inputs, outflow_jobs, sales_jobs, stock_jobs
 from stockroom.plans import outflow, quality
+from stockroom.session import session_settings
 from tests import frames
 from tests.conftest import data_dir
 
@@ -97,6 +98,23 @@ def test_cancelled_orders_join_without_moving_the_ledger_again(spark):
     assert text.count("Exchange hashpartitioning") == 4
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins planned as for tables too large to broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@pytest.mark.parametrize("meet_by", [["order_key"], ["order_key", "movement_date"]])
+def test_movements_meet_cancellations_in_the_order_they_were_grouped(spark, no_broadcast, meet_by):
+    groups = outflow.order_groups(inputs.ledger(spark, data_dir("sf0.001")), meet_by=meet_by)
+    cancelled = groups.select(*meet_by).distinct()
+    text = plan(groups.join(cancelled, meet_by, "left_anti"))
+    # The join's first input is the groups themselves, not a sort of them.
+    joined = text[text.index("SortMergeJoin"):]
+    assert re.match(r"[^\n]*\n[\s:+|-]*(?:Project[^\n]*\n[\s:+|-]*)?(?:Filter[^\n]*\n[\s:+|-]*)?SortAggregate", joined)
+
+
 def test_double_entries_are_dealt_out_by_row_count(spark, monkeypatch):
     monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
     rows = frames.ledger(spark, [dict(seq=i, product_code=str(i // 2)) for i in range(100)])
