@@ -89,9 +89,13 @@ def order_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT, meet_by: Sequen
 
 
 def combined_groups(groups: DataFrame) -> DataFrame:
-    """One row per (variant, date, user, type) from :func:`order_groups`."""
+    """One row per (variant, date, user, type) from :func:`order_groups`.
+
+    Few groups span orders, so they move before they are combined; to combine
+    them on both sides of the shuffle would sort them twice.
+    """
     firsts = [F.min_by(c, f"{c}_seq").alias(c) for c in FIRSTS]
-    return groups.groupBy(*GROUP_KEYS).agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("double").alias("qty"), *firsts)
+    return groups.repartition(*GROUP_KEYS).groupBy(*GROUP_KEYS).agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("double").alias("qty"), *firsts)
 
 
 def outflow_groups(ledger: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:

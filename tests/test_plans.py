@@ -115,6 +115,12 @@ def test_movements_meet_cancellations_in_the_order_they_were_grouped(spark, no_b
     assert re.match(r"[^\n]*\n[\s:+|-]*(?:Project[^\n]*\n[\s:+|-]*)?(?:Filter[^\n]*\n[\s:+|-]*)?SortAggregate", joined)
 
 
+def test_outflow_groups_are_sorted_once_per_shuffle(spark, no_broadcast):
+    text = plan(outflow.outflow_groups(inputs.ledger(spark, data_dir("sf0.001"))))
+    # Movements by order and by group, and the cancelled keys.
+    assert len(re.findall(r"[ -]Sort \[", text)) == 3
+
+
 def test_double_entries_are_dealt_out_by_row_count(spark, monkeypatch):
     monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
     rows = frames.ledger(spark, [dict(seq=i, product_code=str(i // 2)) for i in range(100)])
